@@ -15,11 +15,6 @@ from pyspark.sql import types as T
 GZIP_BASE64_PREFIX = "H4sI"
 
 
-def inflate_text(text):
-    """Python form of the decoder: UTF-8 text inside base64 of gzip, else None."""
-    return _make_inflater()(text)
-
-
 def _make_inflater():
     import base64
     import binascii
@@ -37,12 +32,17 @@ def _make_inflater():
     return inflate
 
 
+def inflate_text(text):
+    """Python form of the decoder: UTF-8 text inside base64 of gzip, else None."""
+    return _make_inflater()(text)
+
+
 def _make_udf():
+    inflate = _make_inflater()
+
     def inflate_batch(texts):
-        inflate = _make_inflater_local()
         return texts.map(inflate)
 
-    _make_inflater_local = _make_inflater
     return F.pandas_udf(inflate_batch, T.StringType())
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.numbers import decimal_text_to_long
+from fleetlens.functions.numeric_text import decimal_text_to_long
 from fleetlens.params import APP_TYPE_HIVE, APP_TYPE_HIVE_ON_TEZ, APP_TYPE_MR
 
 DOC_COLUMNS = [

@@ -105,13 +105,8 @@ def _first_non_empty(value: Column) -> Column:
     return F.coalesce(F.min_by(F.when(present, value), F.when(present, F.struct("created_at", "seq"))), F.lit("-"))
 
 
-def apps_from_events(events: DataFrame) -> DataFrame:
-    """Fold events into one row per app: user, queue and all recommendations, newest first.
-
-    Each event contributes its ``cf`` entries in payload order; events are ordered by
-    (created_at, seq) descending. Aggregation is partial on the map side; the final
-    array of an app is built once, in the task that owns the app.
-    """
+def app_event_rows(events: DataFrame) -> DataFrame:
+    """One row per event: app id, user and queue texts, and its entries (null when it has none)."""
     parsed = parse_payload(events)
     entries = F.transform(
         F.map_entries("p.cf"),
@@ -120,16 +115,28 @@ def apps_from_events(events: DataFrame) -> DataFrame:
             e["value"]["cset"].alias("currentValue"), e["value"]["nset"].alias("recommendedValue"),
         ),
     )
-    per_event = parsed.select(
+    return parsed.select(
         F.col("entity_id").alias("id"), "created_at", "seq",
         F.col("p.usr").alias("usr"), F.col("p.q").alias("q"),
         F.when(F.size(F.map_entries("p.cf")) > 0, F.struct(F.col("created_at"), F.col("seq"), entries.alias("recs"))).alias("ev"),
     )
-    folded = per_event.groupBy("id").agg(
+
+
+def fold_app_events(rows: DataFrame) -> DataFrame:
+    """Group event rows by app: oldest non-empty user and queue, and the list of events with entries.
+
+    Every aggregate is order-independent, so the same fold serves batch runs and a
+    streaming aggregation whose events arrive in any order.
+    """
+    return rows.groupBy("id").agg(
         _first_non_empty(F.col("usr")).alias("user"),
         _first_non_empty(F.col("q")).alias("queue"),
         F.collect_list("ev").alias("evs"),
     )
+
+
+def finish_apps(folded: DataFrame) -> DataFrame:
+    """Order each app's events newest first and concatenate their entries in payload order."""
     ordered = F.array_sort(
         "evs",
         lambda a, b: F.when(a["created_at"] > b["created_at"], -1).when(a["created_at"] < b["created_at"], 1)
@@ -145,6 +152,16 @@ def apps_from_events(events: DataFrame) -> DataFrame:
     )
 
 
+def apps_from_events(events: DataFrame) -> DataFrame:
+    """Fold events into one row per app: user, queue and all recommendations, newest first.
+
+    Each event contributes its ``cf`` entries in payload order; events are ordered by
+    (created_at, seq) descending. Aggregation is partial on the map side; the final
+    array of an app is built once, in the task that owns the app.
+    """
+    return finish_apps(fold_app_events(app_event_rows(events)))
+
+
 # Envelope keys removed from an insight payload.
 INSIGHT_ENVELOPE_KEYS = ["@class", "vid", "va", "vt", "vn", "vi", "yg", "yt", "yid", "usr", "q", "cl", "sr", "dr", "tg", "cf", "aid"]
 
