@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.operators import documents as docs
 from fleetlens.operators import listing as ls
 from fleetlens.params import REPORT_AS_OF
+from fleetlens.plans.sqltext import decimal_text_ok, decimal_text_to_long
 from fleetlens.sources.files import write_snapshot
 from fleetlens.sources.tables import read_table
 
@@ -45,3 +46,39 @@ def time_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def cloud_instance_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cloud instance fleet and group documents."""
     return docs.cloud_instance_docs(read_table(spark, data_dir, "cluster_docs"))
+
+
+# Reference SQL (DuckDB, tables registered as views) for the default parameters.
+_SIZE_OK = decimal_text_ok('FileSize')
+_SNAPSHOT = (
+    f"SELECT Path, {decimal_text_to_long('FileSize')} AS FileSize, {decimal_text_to_long('NSQUOTA')} AS NSQUOTA, "
+    f"{decimal_text_to_long('DSQUOTA')} AS DSQUOTA, "
+    "len(list_filter(string_split(Path, '/'), lambda x: x <> '' AND x <> '.')) = 2 AS is_parent, "
+    "string_split(Path, '/')[2] AS project, "
+    "CASE WHEN len(string_split(Path, '/')) >= 3 THEN string_split(Path, '/')[3] END AS tenant, "
+    f"CAST({DEFAULT_RUN_TS} AS BIGINT) AS date FROM fs_listing WHERE {_SIZE_OK}"
+)
+
+FS_SNAPSHOT_SQL = _SNAPSHOT
+
+LISTING_REJECTS_SQL = f"SELECT Path, FileSize FROM fs_listing WHERE NOT {_SIZE_OK}"
+
+STORAGE_BY_TENANT_SQL = (
+    f"WITH s AS ({_SNAPSHOT}) SELECT project, tenant, count(*) AS paths, count(*) FILTER (WHERE FileSize > 0) AS files, "
+    "CAST(coalesce(sum(FileSize), 0) AS BIGINT) AS bytes FROM s GROUP BY project, tenant"
+)
+
+TENANT_QUOTA_USAGE_SQL = (
+    f"WITH s AS ({_SNAPSHOT}), t AS (SELECT project, tenant, count(*) AS names, CAST(coalesce(sum(FileSize), 0) AS BIGINT) AS bytes "
+    "FROM s GROUP BY project, tenant) "
+    "SELECT s.Path, s.project, s.tenant, s.NSQUOTA, s.DSQUOTA, coalesce(t.names, 0) AS names, coalesce(t.bytes, 0) AS bytes, "
+    "CASE WHEN s.DSQUOTA > 0 THEN t.bytes / s.DSQUOTA END AS space_share, "
+    "CASE WHEN s.NSQUOTA > 0 THEN t.names / s.NSQUOTA END AS name_share "
+    "FROM s LEFT JOIN t ON s.project = t.project AND s.tenant = t.tenant WHERE s.is_parent"
+)
+
+TIME_COVERAGE_SQL = (
+    "SELECT count(*) AS docs, min(startTime) AS earliest, max(startTime) AS latest FROM cluster_docs WHERE type = 'featureUsage'"
+)
+
+CLOUD_INSTANCE_DOCS_SQL = "SELECT * FROM cluster_docs WHERE type IN ('instanceFleets', 'instanceGroups')"
