@@ -25,6 +25,7 @@ from fleetlens.operators.scoring import tuning_candidates as _tuning_candidates
 from fleetlens.params import (
     APP_TYPE_HIVE, APP_TYPE_MR, APP_TYPE_SPARK, APP_TYPES, DEFAULT_MAX_EVENTS, EventSelection, TimeWindow,
 )
+from fleetlens.plans.sqltext import AS_OF, MONTH_BEFORE
 from fleetlens.session import run_folder
 from fleetlens.sources.files import read_extract_json, write_csv, write_extract_json
 from fleetlens.sources.tables import read_table
@@ -305,3 +306,33 @@ def extract_upsert(spark: SparkSession, data_dir: str, **opts) -> DataFrame:
     path = f"{run_folder(spark, 'app_table')}/table"
     upsert_extract(spark, path, extract_all_types(spark, data_dir, start=previous.start, end=previous.end, **opts))
     return upsert_extract(spark, path, extract_all_types(spark, data_dir, start=window.start, end=window.end, **opts))
+
+
+# Reference SQL (DuckDB, tables registered as views) for the default parameters:
+# Spark apps of cluster 'default' in the 30 days before the close of the reporting period.
+_SELECTED = (
+    "SELECT seq, entity_id, entity_type, event_type, event_name, created_at, latest, cluster, json FROM app_events "
+    f"WHERE entity_type = 2 AND latest = 1 AND cluster = 'default' AND created_at >= {MONTH_BEFORE} AND created_at < {AS_OF} "
+    "AND (event_type = 'SU' OR event_name IS NOT NULL)"
+)
+
+SUMMARY_EVENTS_SQL = _SELECTED
+
+LATEST_EVENTS_SQL = (
+    "SELECT position, seq, entity_id, created_at, json FROM (SELECT row_number() OVER "
+    f"(ORDER BY created_at DESC, seq DESC) AS position, * FROM ({_SELECTED})) WHERE position <= {DEFAULT_MAX_EVENTS}"
+)
+
+EVENT_COUNT_SQL = f"SELECT count(*) AS n FROM ({_SELECTED})"
+
+EVENT_NAMES_SQL = "SELECT DISTINCT event_name FROM app_events WHERE event_name IS NOT NULL"
+
+APP_DOC_DEDUP_SQL = "SELECT * FROM app_docs QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq) = 1"
+
+HIVE_MR_ROLLUP_SQL = (
+    "WITH d AS (SELECT * FROM app_docs QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq) = 1), "
+    "q AS (SELECT id, unnest(list_distinct(mrJobIds)) AS job FROM d WHERE len(mrJobIds) > 0) "
+    "SELECT q.id, CAST(count(*) AS INTEGER) AS jobs, CAST(count(j.id) AS INTEGER) AS found, "
+    "CAST(coalesce(sum(j.memorySeconds), 0) AS BIGINT) AS memorySeconds, "
+    "CAST(coalesce(sum(j.vcoreSeconds), 0) AS BIGINT) AS vcoreSeconds FROM q LEFT JOIN d j ON j.id = q.job GROUP BY q.id"
+)

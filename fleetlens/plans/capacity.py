@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators import capacity as cap
 from fleetlens.operators import reports as rep
 from fleetlens.params import DEFAULT_BUFFER, DEFAULT_ROLE, TimeWindow
+from fleetlens.plans.sqltext import AS_OF, MONTH_BEFORE, readable_size
 from fleetlens.sources.tables import read_table
 
 
@@ -180,3 +181,128 @@ def sizing_report(spark: SparkSession, data_dir: str, percentile: int = 100, rol
         "report_instance_id", "'series' as section", "host", "ts",
         "stack(2, concat(resource, ' capacity'), cast(capacity as string), concat(resource, ' used'), cast(used as string)) as (label, value)")
     return identity.unionByName(fleet_rows).unionByName(usage_rows).unionByName(series)
+
+
+# Reference SQL (DuckDB, tables registered as views) for the default parameters: the
+# 30 days before the close of the reporting period, edge-node role, 20% buffer.
+_IN_WINDOW = f"ts >= {MONTH_BEFORE} AND ts < {AS_OF}"
+_DISTINCT = f"SELECT DISTINCT host, resource, ts, capacity, used FROM host_samples WHERE {_IN_WINDOW}"
+_HEADROOM = (
+    f"SELECT host, resource, max(used) AS peak, avg(capacity) AS capacity, avg(capacity) - max(used) AS free, "
+    f"count(*) AS samples FROM ({_DISTINCT}) GROUP BY host, resource"
+)
+_ROLE = DEFAULT_ROLE
+
+HOSTS_WITHOUT_ROLE_SQL = f"SELECT host, roles FROM host_specs WHERE NOT coalesce(list_contains(roles, '{_ROLE}'), false)"
+
+HOSTS_NOT_ONLY_ROLE_SQL = (
+    f"SELECT host, roles FROM host_specs WHERE NOT coalesce(len(roles) = 1 AND roles[1] = '{_ROLE}', false)"
+)
+
+HOST_HEADROOM_SQL = _HEADROOM
+
+PEAK_TIME_SQL = (
+    f"WITH s AS (SELECT * FROM host_samples WHERE {_IN_WINDOW} AND used IS NOT NULL), "
+    "m AS (SELECT host, resource, max(used) AS peak FROM s GROUP BY host, resource) "
+    "SELECT m.host, m.resource, m.peak, min(s.ts) AS peak_time FROM m JOIN s "
+    "ON s.host = m.host AND s.resource = m.resource AND s.used = m.peak GROUP BY m.host, m.resource, m.peak"
+)
+
+BUFFERED_SAVINGS_SQL = (
+    f"SELECT resource, count(*) AS hosts, sum(free) AS total_free, sum(free) / count(*) AS mean_free, "
+    f"sum(free) / count(*) * (1 - {float(DEFAULT_BUFFER)} / 100) AS savings FROM ({_HEADROOM}) "
+    "WHERE free IS NOT NULL AND host IN (SELECT host FROM host_specs) GROUP BY resource"
+)
+
+CPU_PERCENT_SAVINGS_SQL = (
+    f"WITH p AS (SELECT host, max(CASE WHEN capacity <> 0 THEN 100.0 * used / capacity END) AS peak FROM host_samples "
+    f"WHERE {_IN_WINDOW} AND resource = 'CPU' AND host IN (SELECT host FROM host_specs) GROUP BY host), "
+    "h AS (SELECT 'host' AS row_kind, host, peak, CAST(round_even(100.0 - peak, 0) AS BIGINT) AS free FROM p WHERE peak IS NOT NULL) "
+    "SELECT * FROM h UNION ALL SELECT 'total', NULL, NULL, "
+    f"CAST(round_even((sum(free) - {float(DEFAULT_BUFFER)}) / count(*), 0) AS BIGINT) FROM h HAVING count(*) > 0"
+)
+
+MEMORY_SAVINGS_SQL = (
+    f"WITH f AS (SELECT free FROM ({_HEADROOM}) WHERE resource = 'RAM' AND free IS NOT NULL "
+    "AND host IN (SELECT host FROM host_specs)), "
+    "a AS (SELECT count(*) AS hosts, CASE WHEN count(*) > 0 THEN "
+    "CAST(round_even(sum(round_even(free, 0)) / count(*), 0) AS BIGINT) END AS savings FROM f) "
+    f"SELECT hosts, savings, {readable_size('savings')} AS savings_text FROM a"
+)
+
+USAGE_PERCENTILES_SQL = (
+    "SELECT host, resource, q[1] AS p80, q[2] AS p85, q[3] AS p90, q[4] AS p95, q[5] AS p99, q[6] AS p100 FROM ("
+    "SELECT host, resource, quantile_cont(used, [0.8, 0.85, 0.9, 0.95, 0.99, 1.0]) AS q "
+    f"FROM ({_DISTINCT}) WHERE used IS NOT NULL GROUP BY host, resource)"
+)
+
+HOURLY_ROLLUP_SQL = (
+    "SELECT host, resource, date_trunc('hour', ts) AS hour, avg(used) AS used, avg(capacity) AS capacity, "
+    "count(*) AS samples FROM (SELECT DISTINCT host, resource, ts, capacity, used FROM host_samples) "
+    "GROUP BY host, resource, date_trunc('hour', ts)"
+)
+
+USAGE_VS_SPEC_SQL = (
+    f"WITH u AS (SELECT host, max(CASE WHEN resource = 'CPU' THEN used END) AS cpu, "
+    f"max(CASE WHEN resource = 'RAM' THEN used END) AS ram FROM ({_DISTINCT}) WHERE used IS NOT NULL GROUP BY host) "
+    "SELECT h.host, h.cluster, h.roles, round_even(u.cpu, 0) AS cores_used, u.ram AS memory_used, "
+    "CAST(NULL AS DOUBLE) AS disk_used, h.cores AS spec_cores, h.memory_bytes AS spec_memory, h.disk_bytes AS spec_disk "
+    f"FROM host_specs h JOIN u ON h.host = u.host WHERE NOT coalesce(list_contains(h.roles, '{_ROLE}'), false)"
+)
+
+_POINTS = (
+    "WITH i AS (SELECT host, resource, unnest(items) AS item FROM metric_responses), "
+    "s AS (SELECT host, resource, item, unnest(range(len(item.timeSeries))) AS series FROM i), "
+    "p AS (SELECT host, resource, series, unnest(item.timeSeries[series + 1].data) AS d FROM s), "
+    "pts AS (SELECT host, resource, CAST(series AS INTEGER) AS series, TRY_CAST(d.timestamp AS TIMESTAMPTZ) AS ts, "
+    "d.value AS value FROM p WHERE TRY_CAST(d.timestamp AS TIMESTAMPTZ) IS NOT NULL)"
+)
+_PAIRS = (
+    ", pairs AS (SELECT host, ts, avg(value) FILTER (WHERE series = 0) AS used, avg(value) FILTER (WHERE series = 1) AS total "
+    "FROM pts WHERE resource = 'memory' GROUP BY host, ts "
+    "HAVING count(*) FILTER (WHERE series = 0) > 0 AND count(*) FILTER (WHERE series = 1) > 0)"
+)
+
+SERIES_POINTS_SQL = _POINTS + " SELECT host, resource, series, ts, value FROM pts"
+
+MEMORY_USED_AND_TOTAL_SQL = _POINTS + _PAIRS + " SELECT host, ts, used, total FROM pairs"
+
+UTILIZATION_REPORT_SQL = (
+    _POINTS + _PAIRS
+    + f", kept AS (SELECT host FROM host_specs WHERE NOT coalesce(list_contains(roles, '{_ROLE}'), false)), "
+    "c AS (SELECT host, max(value) AS peak FROM pts WHERE resource = 'cpu' AND host IN (SELECT host FROM kept) GROUP BY host "
+    "HAVING max(value) IS NOT NULL), "
+    "m AS (SELECT host, max(used) AS peak, avg(total) - max(used) AS free FROM pairs WHERE host IN (SELECT host FROM kept) "
+    "GROUP BY host HAVING avg(total) - max(used) IS NOT NULL) "
+    "SELECT 'cpu' AS resource, 'host' AS row_kind, host, peak, round_even(100.0 - peak, 0) AS free FROM c "
+    f"UNION ALL SELECT 'cpu', 'total', NULL, NULL, round_even((sum(round_even(100.0 - peak, 0)) - {float(DEFAULT_BUFFER)}) / count(*), 0) "
+    "FROM c HAVING count(*) > 0 "
+    "UNION ALL SELECT 'memory', 'host', host, peak, free FROM m "
+    "UNION ALL SELECT 'memory', 'total', NULL, NULL, round_even(sum(round_even(free, 0)) / count(*), 0) FROM m HAVING count(*) > 0"
+)
+
+_COMPLETED = (
+    "SELECT t.task_id, t.entity_id AS report_instance_id, t.created_at AS task_created_at, r.created_at AS report_created_at "
+    "FROM report_tasks t JOIN reports r ON t.entity_id = r.report_instance_id WHERE t.task_status = 'SUCCESS'"
+)
+_REPORT_HOSTS = (
+    f"WITH c AS ({_COMPLETED}), r AS (SELECT report_instance_id, output_json FROM reports "
+    "WHERE report_instance_id IN (SELECT report_instance_id FROM c) AND json_valid(output_json)), "
+    "h AS (SELECT report_instance_id, unnest(CAST(json_extract(output_json, '$.hosts') AS JSON[])) AS h FROM r), "
+    "rh AS (SELECT report_instance_id, json_extract_string(h, '$.instance_id') AS host, "
+    "coalesce(CAST(json_extract(h, '$.roles') AS VARCHAR[]), CAST([] AS VARCHAR[])) AS roles, "
+    "CAST(json_extract(h, '$.cores') AS DOUBLE) AS cores, CAST(json_extract(h, '$.memory_bytes') AS BIGINT) AS memory_bytes, "
+    "CAST(json_extract(h, '$.disk_bytes') AS BIGINT) AS disk_bytes FROM h)"
+)
+
+COMPLETED_REPORTS_SQL = _COMPLETED
+
+REPORT_HOSTS_SQL = _REPORT_HOSTS + " SELECT * FROM rh"
+
+FLEET_SUMMARY_SQL = (
+    _REPORT_HOSTS
+    + " SELECT report_instance_id, count(*) AS hosts, CAST(sum(cores) AS DOUBLE) AS total_cores, "
+    "CAST(sum(memory_bytes) AS BIGINT) AS total_memory, CAST(sum(disk_bytes) AS BIGINT) AS total_disk, "
+    "sum(cores) / count(*) AS avg_cores, sum(memory_bytes) / count(*) AS avg_memory, sum(disk_bytes) / count(*) AS avg_disk "
+    f"FROM rh WHERE NOT coalesce(list_contains(roles, '{_ROLE}'), false) GROUP BY report_instance_id"
+)
