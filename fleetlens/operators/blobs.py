@@ -19,9 +19,15 @@ SPARK_CONF_KEYS = [
 
 
 def decode_blobs(blobs: DataFrame) -> DataFrame:
-    """One row per blob: ``detail`` is the decoded text of base64-of-gzip blobs, else the stored text."""
+    """One row per blob: ``detail`` is the decoded text of base64-of-gzip blobs, else the stored text.
+
+    The decoded text comes out of a one-element ``explode``: predicates on it then
+    stay above the Python step instead of being pushed below it and evaluating the
+    decoder a second time. Predicates on the stored columns still reach the scan.
+    """
     inflated = inflate_base64_gzip(F.col("detail1"))
-    return blobs.select("seq", "entity_id", "entity_type", "d1", "detail1").withColumn("_t", inflated).select(
+    return blobs.select("seq", "entity_id", "entity_type", "d1", "detail1",
+                        F.explode(F.array(inflated)).alias("_t")).select(
         "seq", "entity_id", "entity_type", "d1",
         F.coalesce(F.col("_t"), F.col("detail1")).alias("detail"),
         F.col("_t").isNotNull().alias("encoded"),

@@ -14,15 +14,17 @@ DOC_COLUMNS = [
 ]
 
 
-def app_doc_dedup(docs: DataFrame) -> DataFrame:
-    """The document with the lowest ``seq`` for each id.
+def app_doc_dedup(docs: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """The document with the lowest ``seq`` for each id, restricted to ``fields`` (default all).
 
     ``min_by`` aggregates partially on the map side, so a repeated id never
-    shuffles more than one candidate per map task.
+    shuffles more than one candidate per map task. Naming the fields a caller needs
+    keeps long texts (SQL, extra) out of the scan and the shuffle.
     """
-    rest = [c for c in DOC_COLUMNS if c not in ("id",)]
+    cols = DOC_COLUMNS if fields is None else ["seq", "id", *[c for c in fields if c not in ("seq", "id")]]
+    rest = [c for c in cols if c != "id"]
     picked = docs.groupBy("id").agg(F.min_by(F.struct(*rest), F.col("seq")).alias("d"))
-    return picked.select(*[F.col("id") if c == "id" else F.col(f"d.{c}").alias(c) for c in DOC_COLUMNS])
+    return picked.select(*[F.col("id") if c == "id" else F.col(f"d.{c}").alias(c) for c in cols])
 
 
 def hive_mr_rollup(dedup: DataFrame, queries: DataFrame | None = None) -> DataFrame:

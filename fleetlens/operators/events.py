@@ -60,11 +60,12 @@ def latest_events(selected: DataFrame, max_events: int) -> DataFrame:
 def capped_events(selected: DataFrame, max_events: int) -> DataFrame:
     """The selected events that survive the cap, without numbering them.
 
-    The cap's cut-off key, the ``max_events``-th newest (created_at, seq), is computed
-    from the two narrow key columns only and applied as a scalar filter, so the
-    payload is never sorted.
+    A count of the selection (a scan of filtered key columns) decides whether the cap
+    bites at all. When it does, the cut-off key, the ``max_events``-th newest
+    (created_at, seq), is computed from the two narrow key columns only and applied as
+    a scalar filter, so the payload is never sorted.
     """
-    if max_events <= 0:
+    if max_events <= 0 or selected.select("seq").count() <= max_events:
         return selected
     keys = with_position(selected.select("created_at", "seq"), _newest_first())
     cutoff = keys.filter(F.col("position") == max_events).select(F.struct("created_at", "seq")).scalar()
