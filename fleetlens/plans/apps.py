@@ -20,7 +20,7 @@ from fleetlens.operators.docs import hive_tez_rollup as _hive_tez_rollup
 from fleetlens.operators.extracts import (
     ALL_TYPES_COLUMNS, COLUMN_TYPES, extract_for_type, order_extract, to_all_types_row,
 )
-from fleetlens.operators.scoring import SCORE_COLUMNS
+from fleetlens.operators.scoring import SCORE_COLUMNS, is_costly, scored_candidates
 from fleetlens.operators.scoring import tuning_candidates as _tuning_candidates
 from fleetlens.params import (
     APP_TYPE_HIVE, APP_TYPE_MR, APP_TYPE_SPARK, APP_TYPES, DEFAULT_MAX_EVENTS, EventSelection, TimeWindow,
@@ -121,12 +121,16 @@ def full_annotation(spark: SparkSession, data_dir: str, **opts) -> DataFrame:
     return _full_annotation(_dedup(spark, data_dir), _apps(spark, data_dir, sel), sel.app_type)
 
 
+def unordered_extract(spark: SparkSession, data_dir: str, **opts) -> DataFrame:
+    """The extract of one app type without its delivery order, for jobs that regroup or rank it."""
+    sel = selection(**opts)
+    return extract_for_type(sel.app_type, _apps(spark, data_dir, sel), _dedup(spark, data_dir), _decoded(spark, data_dir))
+
+
 def extract(spark: SparkSession, data_dir: str, out: str | None = None, overwrite: bool = False,
             flat_out: str | None = None, **opts) -> DataFrame:
     """The ordered extract of one app type; optionally written as JSON (and flat CSV)."""
-    sel = selection(**opts)
-    result = order_extract(extract_for_type(sel.app_type, _apps(spark, data_dir, sel), _dedup(spark, data_dir),
-                                            _decoded(spark, data_dir)))
+    result = order_extract(unordered_extract(spark, data_dir, **opts))
     if out is not None:
         write_extract_json(result.orderBy("position"), out, overwrite)
     if flat_out is not None:
@@ -152,7 +156,7 @@ def extract_hive_apps(spark: SparkSession, data_dir: str, **opts) -> DataFrame:
 
 def tuning_candidates(spark: SparkSession, data_dir: str, csv_out: str | None = None, **opts) -> DataFrame:
     """Costly apps of one type, scored and ranked; optionally written as a scores CSV."""
-    result = _tuning_candidates(extract(spark, data_dir, **opts))
+    result = _tuning_candidates(unordered_extract(spark, data_dir, **opts))
     if csv_out is not None:
         write_csv(result.orderBy("position"), csv_out)
     return result
@@ -205,7 +209,7 @@ def flatten_recommendations(extract_df: DataFrame) -> DataFrame:
 
 def flat_recommendations(spark: SparkSession, data_dir: str, csv_out: str | None = None, **opts) -> DataFrame:
     """The extract of one type flattened to one row per recommendation (optionally as CSV)."""
-    result = flatten_recommendations(extract(spark, data_dir, **opts))
+    result = flatten_recommendations(unordered_extract(spark, data_dir, **opts))
     if csv_out is not None:
         write_csv(result.select(*FLAT_COLUMNS[2:6], "id", *FLAT_COLUMNS[6:], "ordinal"), csv_out)
     return result
@@ -246,16 +250,18 @@ def tuning_candidates_all_types(spark: SparkSession, data_dir: str, **opts) -> D
 
 
 def queue_app_usage(spark: SparkSession, data_dir: str, **opts) -> DataFrame:
-    """Apps, recommendations, resource use and tuning candidates per app type and queue."""
+    """Apps, recommendations, resource use and tuning candidates per app type and queue.
+
+    A candidate is an app the costly-app filter keeps (scoring ranks candidates but
+    never removes one), so one aggregation over the extract gives every figure.
+    """
     apps = extract_all_types(spark, data_dir, **opts)
-    cands = _tuning_candidates(apps, by=["app_type"]).select("app_type", "id", F.lit(1).alias("_cand"))
-    joined = apps.join(cands, ["app_type", "id"], "left")
-    return joined.groupBy("app_type", "queue").agg(
+    return apps.groupBy("app_type", "queue").agg(
         F.count(F.lit(1)).alias("apps"),
-        F.sum(F.size("recommendations")).cast("bigint").alias("recommendations"),
+        F.coalesce(F.sum(F.size("recommendations")), F.lit(0)).cast("bigint").alias("recommendations"),
         F.sum("memorySeconds").cast("bigint").alias("memorySeconds"),
         F.sum("vcoreSeconds").cast("bigint").alias("vcoreSeconds"),
-        F.coalesce(F.sum("_cand"), F.lit(0)).cast("bigint").alias("candidates"),
+        F.count(F.when(is_costly(), F.lit(1))).cast("bigint").alias("candidates"),
     )
 
 
@@ -267,7 +273,7 @@ def top_candidates_per_user(spark: SparkSession, data_dir: str, k: int = 3, **op
     """
     from pyspark.sql import Window
 
-    scored = tuning_candidates_all_types(spark, data_dir, **opts)
+    scored = scored_candidates(extract_all_types(spark, data_dir, **opts), by=["app_type"])
     w = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("app_type").asc(), F.col("id").asc())
     return scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
         "user", F.col("rank").cast("int").alias("rank"), "app_type", "id", "score")
