@@ -10,13 +10,17 @@ from pyspark.sql import types as T
 
 # Placeholder the CSV reports print for a missing value.
 CSV_MISSING = "N/A"
+# Timestamp text of written extracts: ISO 8601 with microseconds and offset, so a
+# re-read extract keeps every time exactly.
+EXTRACT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # Columns of a file-system listing that the snapshot reads, by header name.
 LISTING_COLUMNS = ["Path", "FileSize", "NSQUOTA", "DSQUOTA"]
 
 
 def write_extract_json(extract: DataFrame, path: str, overwrite: bool = False, partition_by: list[str] | None = None) -> None:
     """Write nested app records as JSON lines; refuse to replace an existing extract unless asked."""
-    writer = extract.write.mode("overwrite" if overwrite else "errorifexists").option("ignoreNullFields", "false")
+    writer = (extract.write.mode("overwrite" if overwrite else "errorifexists").option("ignoreNullFields", "false")
+              .option("timestampFormat", EXTRACT_TIMESTAMP_FORMAT))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.json(path)
@@ -28,8 +32,9 @@ def read_extract_json(spark: SparkSession, path: str, schema: T.StructType) -> D
     A file whose text starts with ``[`` is read as one multi-line array; Spark's JSON
     reader then yields one row per element, so both layouts give the same rows.
     """
-    lines = spark.read.schema(schema).json(path)
-    arrays = spark.read.schema(schema).option("multiLine", "true").json(path)
+    reader = spark.read.schema(schema).option("timestampFormat", EXTRACT_TIMESTAMP_FORMAT)
+    lines = reader.json(path)
+    arrays = reader.option("multiLine", "true").json(path)
     starts = spark.read.text(path, wholetext=False).limit(1).collect()
     is_array = bool(starts) and starts[0][0].lstrip().startswith("[")
     return arrays if is_array else lines
