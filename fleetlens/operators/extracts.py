@@ -108,9 +108,15 @@ def extract_for_type(app_type: int, apps: DataFrame, dedup: DataFrame, decoded_b
     raise ValueError(f"unknown app type {app_type}")
 
 
-def order_extract(extract: DataFrame) -> DataFrame:
-    """Add ``position``: memorySeconds descending, then id, as the written extract is ordered."""
-    positioned = with_position(extract, [F.col("memorySeconds").desc(), F.col("id").asc()])
+# Integer columns an extract can be ordered by.
+SORTABLE_COLUMNS = ["memorySeconds", "vcoreSeconds", "duration", "totalMapSlotDuration", "totalReduceSlotDuration"]
+
+
+def order_extract(extract: DataFrame, sort_by: str = "memorySeconds") -> DataFrame:
+    """Add ``position``: ``sort_by`` descending (default memorySeconds), then id, as the written extract is ordered."""
+    if sort_by not in SORTABLE_COLUMNS or sort_by not in extract.columns:
+        raise ValueError(f"cannot order the extract by {sort_by!r}; choose one of {SORTABLE_COLUMNS}")
+    positioned = with_position(extract, [F.col(sort_by).desc(), F.col("id").asc()])
     return positioned.select("position", *extract.columns)
 
 

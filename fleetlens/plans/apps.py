@@ -128,9 +128,9 @@ def unordered_extract(spark: SparkSession, data_dir: str, **opts) -> DataFrame:
 
 
 def extract(spark: SparkSession, data_dir: str, out: str | None = None, overwrite: bool = False,
-            flat_out: str | None = None, **opts) -> DataFrame:
-    """The ordered extract of one app type; optionally written as JSON (and flat CSV)."""
-    result = order_extract(unordered_extract(spark, data_dir, **opts))
+            flat_out: str | None = None, sort_by: str = "memorySeconds", **opts) -> DataFrame:
+    """The extract of one app type ordered by ``sort_by`` descending, then id; optionally written as JSON (and flat CSV)."""
+    result = order_extract(unordered_extract(spark, data_dir, **opts), sort_by)
     if out is not None:
         write_extract_json(result.orderBy("position"), out, overwrite)
     if flat_out is not None:

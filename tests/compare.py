@@ -34,7 +34,7 @@ def _norm(v):
         f = float(v)
         if math.isnan(f):
             return "nan"
-        return round(f, 6) if abs(f) < 1e12 else float(f"{f:.12g}")
+        return float(f"{f:.11g}") if abs(f) >= 1 else round(f, 9)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)

@@ -1,11 +1,17 @@
-"""Every job that has reference SQL beside it returns the same rows as DuckDB at sf0.01."""
+"""Every job that has reference SQL beside it returns the same rows as DuckDB.
+
+Checked on the sf0.01 tables and on the dirty copy (nulls, repeated rows and keys).
+"""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from fleetlens.plans import apps, capacity, screening, storage
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
+from tests.conftest import data_root
 
 MODULES = [apps, capacity, screening, storage]
 
@@ -18,6 +24,8 @@ def _cases():
                 yield pytest.param(getattr(module, job), getattr(module, name), id=job)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job, sql", list(_cases()))
-def test_job_matches_reference_sql(spark, sf001, job, sql):
-    assert_same_rows(spark_rows(job(spark, sf001)), duckdb_rows(sf001, sql))
+def test_job_matches_reference_sql(spark, job, sql, folder):
+    path = os.path.join(data_root(), folder)
+    assert_same_rows(spark_rows(job(spark, path)), duckdb_rows(path, sql))

@@ -138,3 +138,46 @@ def test_streaming_hourly_rollup_matches_batch(spark, sf0001):
         assert g[:3] == w[:3] and g[5] == w[5]
         assert (g[3] is None and w[3] is None) or abs(g[3] - w[3]) <= 1e-6 * max(1.0, abs(w[3]))
         assert abs(g[4] - w[4]) <= 1e-6 * max(1.0, abs(w[4]))
+
+
+def test_extract_sorted_by_another_column(spark, sf0001):
+    rows = apps.extract_mr_apps(spark, sf0001, sort_by="vcoreSeconds").collect()
+    order = sorted(rows, key=lambda r: (-r["vcoreSeconds"], r["id"]))
+    assert [r["position"] for r in order] == list(range(1, len(rows) + 1))
+    with pytest.raises(ValueError):
+        apps.extract_mr_apps(spark, sf0001, sort_by="user")
+
+
+def test_listing_read_by_header_name(spark, scratch):
+    from fleetlens.operators.listing import fs_snapshot
+    from fleetlens.sources.files import read_listing_tsv
+
+    # A listing made up for the test, with columns in an unusual order and a bad size.
+    path = os.path.join(scratch, "listing.tsv")
+    with open(path, "w") as f:
+        f.write("Replication\tPath\tDSQUOTA\tFileSize\tNSQUOTA\n")
+        f.write("3\t/proj/ten\t1000\t0\t50\n")
+        f.write("3\t/proj/ten/a b/é.txt\t-1\t12.5\t-1\n")
+        f.write("3\t/proj/ten/bad\t-1\tabc\t-1\n")
+    snap = {r["Path"]: r for r in fs_snapshot(read_listing_tsv(spark, path), 1).collect()}
+    assert set(snap) == {"/proj/ten", "/proj/ten/a b/é.txt"}
+    assert snap["/proj/ten"]["is_parent"] and snap["/proj/ten"]["DSQUOTA"] == 1000
+    assert snap["/proj/ten/a b/é.txt"]["FileSize"] == 12 and snap["/proj/ten/a b/é.txt"]["tenant"] == "ten"
+
+
+def test_documents_read_from_a_glob(spark, scratch):
+    from fleetlens.operators.documents import cloud_instance_docs
+    from fleetlens.sources.files import scan_documents
+
+    # Index documents made up for the test, split over two export files.
+    folder = os.path.join(scratch, "docs")
+    os.makedirs(folder)
+    docs = [{"id": "1", "type": "instanceFleets", "startTime": "2026-12-01T00:00:00Z", "cluster": "c", "body": "{}"},
+            {"id": "2", "type": "featureUsage", "startTime": None, "cluster": "c", "body": "{}"},
+            {"id": "3", "type": "instanceGroups", "startTime": "2026-12-02T00:00:00Z", "cluster": "c", "body": "{}"}]
+    for i, d in enumerate(docs):
+        with open(os.path.join(folder, f"export-{i}.json"), "w") as f:
+            f.write(json.dumps(d) + "\n")
+    read = scan_documents(spark, os.path.join(folder, "export-*.json"),
+                          "id string, type string, startTime timestamp, cluster string, body string")
+    assert sorted(r["id"] for r in cloud_instance_docs(read).collect()) == ["1", "3"]
