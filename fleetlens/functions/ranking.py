@@ -1,12 +1,12 @@
 """Consecutive positions over a total order, computed without a single-partition window.
 
 The rows are range-partitioned on the order and sorted within each partition, so a
-partition holds one contiguous slice. The sliced rows are checkpointed to the
-cluster's shared checkpoint folder, so the rows are computed once, the numbering is
-fixed, and lineage is cut. A small table of per-partition counts (one row per
+partition holds one contiguous slice. The sliced rows are written once to the
+cluster's shared checkpoint folder and read back, so the rows are computed once, the
+numbering is fixed, and lineage is cut. A small table of per-partition counts (one row per
 partition and group) gives each slice its offset; a row's position is its offset
-plus its place inside the slice. The work is one shuffle, one checkpoint write and a
-broadcast of at most partitions x groups rows.
+plus its place inside the slice. The work is one shuffle, one write and a broadcast of
+at most partitions x groups rows.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.session import checkpoint_root
+from fleetlens.session import materialize
 
 
 def with_position(
@@ -32,13 +32,13 @@ def with_position(
     """
     within = list(within)
     keys = [F.col(c).asc() for c in within] + list(order)
-    checkpoint_root(df.sparkSession)
-    sliced = (
+    sliced = materialize(
         df.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .withColumn("_slice", F.spark_partition_id())
-        .withColumn("_rid", F.monotonically_increasing_id())
-    ).checkpoint(eager=True)
+        .withColumn("_rid", F.monotonically_increasing_id()),
+        "positions",
+    )
     counts = sliced.groupBy("_slice", *within).agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
     before = Window.partitionBy(*within).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")

@@ -17,7 +17,7 @@ header into its kind, key and index.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,66 +27,78 @@ SIMPLE_WORD = r"^[\w.\-]+$"
 HEADER_PATTERN = r"^(\*?)([A-Za-z0-9_]+)(\[([0-9]+)\])?$"
 
 
-def _element_text(element: Column, dtype: T.DataType) -> Column:
+def _quoted(name: str) -> str:
+    """``name`` as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _text_sql(expr: str, dtype: T.DataType) -> str:
+    """SQL for the text of ``expr``: JSON for nested values, a plain cast otherwise."""
     if isinstance(dtype, (T.ArrayType, T.MapType, T.StructType)):
-        return F.to_json(element)
-    return element.cast("string")
+        return f"to_json({expr})"
+    return f"cast({expr} as string)"
 
 
-def _is_simple(element: Column, dtype: T.DataType) -> Column:
+def _simple_sql(element: str, dtype: T.DataType) -> str:
+    """SQL testing that a list element is a number or a single word."""
     if isinstance(dtype, T.NumericType):
-        return F.lit(True)
+        return "true"
     if isinstance(dtype, T.StringType):
-        return F.coalesce(element.rlike(SIMPLE_WORD), F.lit(False))
-    return F.lit(False)
-
-
-def _simple_test(dtype: T.DataType):
-    return lambda x: _is_simple(x, dtype)
-
-
-def _text_of(dtype: T.DataType):
-    return lambda x: _element_text(x, dtype)
+        pattern = SIMPLE_WORD.replace("\\", "\\\\")
+        return f"coalesce({element} rlike '{pattern}', false)"
+    return "false"
 
 
 def nested_to_wide(df: DataFrame, id_column: str = "id") -> DataFrame:
-    """Flatten ``df`` to text columns (see the module notes); ``id_column`` stays first as ``row_id``."""
+    """Flatten ``df`` to text columns (see the module notes); ``id_column`` stays first as ``row_id``.
+
+    The projection is handed to Spark as one list of SQL expressions: a long list
+    becomes hundreds of columns, and building them one Column call at a time costs
+    more than running the job.
+    """
     lists = [f for f in df.schema.fields if isinstance(f.dataType, T.ArrayType)]
     facts = {}
     if lists:
-        row = df.agg(*[
-            agg for f in lists for agg in (
-                F.coalesce(F.max(F.size(F.col(f.name))), F.lit(0)).alias(f"{f.name}__len"),
-                F.coalesce(F.bool_and(F.forall(F.col(f.name), _simple_test(f.dataType.elementType))),
-                           F.lit(True)).alias(f"{f.name}__simple"),
-            )
-        ]).first()
-        facts = {f.name: (row[f"{f.name}__len"], row[f"{f.name}__simple"]) for f in lists}
-    out = [F.col(id_column).cast("string").alias("row_id")]
+        aggs = []
+        for f in lists:
+            name = _quoted(f.name)
+            aggs.append(f"coalesce(max(size({name})), 0)")
+            aggs.append(f"coalesce(bool_and(forall({name}, x -> {_simple_sql('x', f.dataType.elementType)})), true)")
+        row = df.selectExpr(*aggs).first()
+        facts = {f.name: (row[2 * i], row[2 * i + 1]) for i, f in enumerate(lists)}
+    out = [f"cast({_quoted(id_column)} as string) as row_id"]
     for f in df.schema.fields:
         if f.name == id_column:
             continue
+        name = _quoted(f.name)
         if isinstance(f.dataType, T.ArrayType):
             longest, simple = facts[f.name]
             et = f.dataType.elementType
             if simple:
-                out.append(F.array_join(F.transform(F.col(f.name), _text_of(et)), ";").alias(f"*{f.name}"))
+                out.append(f"array_join(transform({name}, x -> {_text_sql('x', et)}), ';') as {_quoted('*' + f.name)}")
             else:
-                out.extend(_element_text(F.get(F.col(f.name), i), et).alias(f"{f.name}[{i}]") for i in range(longest))
+                out.extend(f"{_text_sql(f'get({name}, {i})', et)} as {_quoted(f'{f.name}[{i}]')}" for i in range(longest))
         else:
-            out.append(_element_text(F.col(f.name), f.dataType).alias(f.name))
-    return df.select(*out)
+            out.append(f"{_text_sql(name, f.dataType)} as {name}")
+    return df.selectExpr(*out)
 
 
 def wide_to_long(wide: DataFrame, id_column: str = "row_id") -> DataFrame:
-    """One row per row and non-null cell: row_id, header, kind, key, idx and value."""
-    cells = [c for c in wide.columns if c != id_column]
+    """One row per row and non-null cell: row_id, header, kind, key, idx and value.
+
+    Each row's cells become one JSON object (nulls left out) read back as a map from
+    header to text, so the melt is three expressions however wide the table is.
+    """
+    cells = [f for f in wide.schema.fields if f.name != id_column]
     if not cells:
         return wide.sparkSession.createDataFrame([], "row_id string, header string, kind string, key string, idx int, value string")
+    if any(not isinstance(f.dataType, T.StringType) for f in wide.schema.fields):
+        wide = wide.selectExpr(*[f"cast({_quoted(f.name)} as string) as {_quoted(f.name)}" for f in wide.schema.fields])
+    as_map = F.from_json(F.to_json(F.struct(F.col("*")), {"ignoreNullFields": "true"}), "map<string,string>")
     melted = wide.select(
-        F.col(id_column).cast("string").alias("row_id"),
-        F.explode(F.array(*[F.struct(F.lit(c).alias("header"), F.col(f"`{c}`").cast("string").alias("value")) for c in cells])).alias("c"),
-    ).select("row_id", "c.header", "c.value").filter(F.col("value").isNotNull())
+        F.col(_quoted(id_column)).cast("string").alias("row_id"),
+        F.explode(F.map_filter(as_map, lambda k, v: k != F.lit(id_column))).alias("header", "value"),
+    ).filter(F.col("value").isNotNull())
     ok = F.col("header").rlike(HEADER_PATTERN)
     star = F.regexp_extract("header", HEADER_PATTERN, 1) == "*"
     indexed = F.regexp_extract("header", HEADER_PATTERN, 3) != ""

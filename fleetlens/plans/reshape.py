@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import reshape as rs
 from fleetlens.plans.apps import extract
+from fleetlens.session import materialize
 
 
 def nested_to_wide(spark: SparkSession, data_dir: str, **opts) -> DataFrame:
@@ -14,5 +15,10 @@ def nested_to_wide(spark: SparkSession, data_dir: str, **opts) -> DataFrame:
 
 
 def wide_to_long(spark: SparkSession, data_dir: str, **opts) -> DataFrame:
-    """The wide table of ``nested_to_wide`` melted back to one row per cell."""
-    return rs.wide_to_long(nested_to_wide(spark, data_dir, **opts))
+    """The wide table of ``nested_to_wide`` melted back to one row per cell.
+
+    The wide table is written to the shared folder first, as a delivered
+    spreadsheet would be stored: the melt then reads stored rows instead of
+    re-deriving hundreds of columns inside one projection.
+    """
+    return rs.wide_to_long(materialize(nested_to_wide(spark, data_dir, **opts), "wide_table"))

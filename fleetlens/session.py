@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -44,3 +44,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/fleetlens/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as Parquet under a fresh run folder of the shared root and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes the rows in one
+    job (an eager checkpoint computes them twice: once to count, once to save), and
+    later reads prune columns. The folder outlives the call because the returned
+    DataFrame reads it.
+    """
+    path = f"{run_folder(df.sparkSession, job)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
