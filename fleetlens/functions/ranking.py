@@ -5,8 +5,8 @@ partition holds one contiguous slice. The sliced rows are written once to the
 cluster's shared checkpoint folder and read back, so the rows are computed once, the
 numbering is fixed, and lineage is cut. A small table of per-partition counts (one row per
 partition and group) gives each slice its offset; a row's position is its offset
-plus its place inside the slice. The work is one shuffle, one write and a broadcast of
-at most partitions x groups rows.
+plus its place inside the slice. The work is one shuffle, one write and a join with
+about one row per partition and group.
 """
 
 from __future__ import annotations
@@ -42,7 +42,10 @@ def with_position(
     counts = sliced.groupBy("_slice", *within).agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
     before = Window.partitionBy(*within).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    joined = sliced.join(F.broadcast(offsets), ["_slice", *within])
+    # Without groups the offsets have one row per partition and are broadcast; with
+    # groups they have about one row per partition plus one per group (each range
+    # partition holds a contiguous run of groups), and the planner sizes the join.
+    joined = sliced.join(F.broadcast(offsets) if not within else offsets, ["_slice", *within])
     return joined.withColumn(name, (F.col("_offset") + F.col("_rid") - F.col("_first") + 1).cast("bigint")).drop(
         "_slice", "_rid", "_first", "_offset"
     )

@@ -3,7 +3,9 @@
 Samples are long rows (host, resource, ts, capacity, used). Identical repeated rows
 are removed by a shuffle on the whole row, which spreads even a host that owns a
 third of the samples; every per-host statistic after that aggregates partially on
-the map side, so the second shuffle carries one row per host and map task.
+the map side, so the second shuffle carries one row per host and map task. Exact
+percentiles rank values through a range-partitioned sort instead of gathering a
+host's values in one task.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.ranking import with_position
 from fleetlens.functions.sizes import readable_size
 from fleetlens.params import TimeWindow
 
@@ -116,13 +119,33 @@ def memory_savings(frees: DataFrame) -> DataFrame:
 def usage_percentiles(samples: DataFrame) -> DataFrame:
     """Exact percentiles of used (linear interpolation) per host and resource, over distinct samples.
 
-    Spark's exact percentile keeps a count per distinct value and merges those maps
-    across tasks, so a long series costs memory in distinct values, not in rows.
+    With n values of a series, percentile p lies at position (n - 1) * p / 100 of the
+    ascending values, between the values of rank floor + 1 and ceil + 1. Every value
+    gets its rank from a range-partitioned sort, which splits a host that owns a third
+    of all samples over many tasks; the two ranks each percentile needs (at most twelve
+    per series) are then picked by an equi-join on (host, resource, rank), so no task
+    ever holds a whole series.
     """
-    rows = distinct_samples(samples).filter(F.col("used").isNotNull())
-    agg = rows.groupBy("host", "resource").agg(
-        F.percentile("used", F.array(*[F.lit(p / 100.0) for p in PERCENTILES])).alias("_p"))
-    return agg.select("host", "resource", *[F.col("_p")[i].alias(f"p{p}") for i, p in enumerate(PERCENTILES)])
+    rows = distinct_samples(samples).filter(F.col("used").isNotNull()).select("host", "resource", "used")
+    ranked = with_position(rows, [F.col("used").asc()], name="rank", within=["host", "resource"])
+    sizes = rows.groupBy("host", "resource").agg(F.count(F.lit(1)).alias("n"))
+    wanted = sizes.select(
+        "host", "resource",
+        F.explode(F.array(*[
+            F.struct(F.lit(p).alias("p"), ((F.col("n") - 1) * F.lit(p / 100.0)).alias("at")) for p in PERCENTILES
+        ])).alias("w"),
+    ).select("host", "resource", F.col("w.p").alias("p"), F.col("w.at").alias("at"))
+    wanted = wanted.select(
+        "*", (F.floor("at") + 1).cast("bigint").alias("lo"), (F.ceil("at") + 1).cast("bigint").alias("hi"))
+    needed = wanted.select("host", "resource", F.explode(F.array_distinct(F.array("lo", "hi"))).alias("rank")).distinct()
+    values = ranked.join(needed, ["host", "resource", "rank"]).select("host", "resource", "rank", "used")
+    lo = values.select("host", "resource", F.col("rank").alias("lo"), F.col("used").alias("v_lo"))
+    hi = values.select("host", "resource", F.col("rank").alias("hi"), F.col("used").alias("v_hi"))
+    points = wanted.join(lo, ["host", "resource", "lo"]).join(hi, ["host", "resource", "hi"]).select(
+        "host", "resource", "p",
+        (F.col("v_lo") + (F.col("at") - F.floor("at")) * (F.col("v_hi") - F.col("v_lo"))).alias("v"))
+    return points.groupBy("host", "resource").agg(
+        *[F.max(F.when(F.col("p") == p, F.col("v"))).alias(f"p{p}") for p in PERCENTILES])
 
 
 def approx_usage_percentiles(samples: DataFrame, accuracy: int = 10_000) -> DataFrame:

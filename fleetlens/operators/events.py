@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +19,8 @@ TEZ_ALIAS_PREFIXES = ("dag_", "application_")
 EVENT_COLUMNS = ["seq", "entity_id", "entity_type", "event_type", "event_name", "created_at", "latest", "cluster", "json"]
 
 
-def summary_events(events: DataFrame, sel: EventSelection) -> DataFrame:
-    """Current summary events of one app type, cluster and half-open time window.
-
-    Spark apps also take every named event. Hive-on-Tez drops the alias copies of each
-    event (ids that literally begin with ``dag_`` or ``application_``). All predicates
-    are simple comparisons, so they reach the Parquet scan.
-    """
+def selection_condition(sel: EventSelection) -> Column:
+    """The predicate of ``sel``: simple comparisons that reach the Parquet scan."""
     cond = (
         (F.col("entity_type") == F.lit(sel.app_type))
         & (F.col("latest") == 1)
@@ -38,7 +35,28 @@ def summary_events(events: DataFrame, sel: EventSelection) -> DataFrame:
     if sel.app_type == APP_TYPE_HIVE_ON_TEZ:
         for prefix in TEZ_ALIAS_PREFIXES:
             cond &= ~F.startswith(F.col("entity_id"), F.lit(prefix))
-    return events.select(*EVENT_COLUMNS).filter(cond)
+    return cond
+
+
+def summary_events(events: DataFrame, sel: EventSelection) -> DataFrame:
+    """Current summary events of one app type, cluster and half-open time window.
+
+    Spark apps also take every named event. Hive-on-Tez drops the alias copies of each
+    event (ids that literally begin with ``dag_`` or ``application_``). All predicates
+    are simple comparisons, so they reach the Parquet scan.
+    """
+    return events.select(*EVENT_COLUMNS).filter(selection_condition(sel))
+
+
+def summary_events_of_types(events: DataFrame, sels: list[EventSelection]) -> DataFrame:
+    """The selected events of several app types in one scan, tagged with ``app_type``.
+
+    The types are distinct entity types, so an event matches at most one selection.
+    """
+    tag = F.lit(None).cast("int")
+    for sel in reversed(sels):
+        tag = F.when(selection_condition(sel), F.lit(sel.app_type)).otherwise(tag)
+    return events.select(*EVENT_COLUMNS).select("*", tag.alias("app_type")).filter(F.col("app_type").isNotNull())
 
 
 def _newest_first() -> list[Column]:
@@ -72,6 +90,29 @@ def capped_events(selected: DataFrame, max_events: int) -> DataFrame:
     return selected.filter(cutoff.isNull() | (F.struct("created_at", "seq") >= cutoff))
 
 
+def capped_events_of_types(selected: DataFrame, max_events: int) -> DataFrame:
+    """The events of each ``app_type`` that survive that type's cap.
+
+    One aggregation counts the events of every type (at most four rows reach the
+    driver); only the types over the cap get a cut-off key, computed from the narrow
+    key columns.
+    """
+    if max_events <= 0:
+        return selected
+    counts = selected.groupBy("app_type").agg(F.count(F.lit(1)).alias("n")).collect()
+    over = [r["app_type"] for r in counts if r["n"] > max_events]
+    if not over:
+        return selected
+    keys = with_position(selected.filter(F.col("app_type").isin(over)).select("app_type", "created_at", "seq"),
+                         _newest_first(), within=["app_type"])
+    cuts = keys.filter(F.col("position") == max_events).select("app_type", "created_at", "seq").collect()
+    keep = F.lit(True)
+    for cut in cuts:
+        bound = F.struct(F.lit(cut["created_at"]).alias("created_at"), F.lit(cut["seq"]).alias("seq"))
+        keep &= (F.col("app_type") != F.lit(cut["app_type"])) | (F.struct("created_at", "seq") >= bound)
+    return selected.filter(keep)
+
+
 def event_count(selected: DataFrame) -> DataFrame:
     """Number of selected events, before any cap."""
     return selected.agg(F.count(F.lit(1)).alias("n"))
@@ -106,8 +147,8 @@ def _first_non_empty(value: Column) -> Column:
     return F.coalesce(F.min_by(F.when(present, value), F.when(present, F.struct("created_at", "seq"))), F.lit("-"))
 
 
-def app_event_rows(events: DataFrame) -> DataFrame:
-    """One row per event: app id, user and queue texts, and its entries (null when it has none)."""
+def app_event_rows(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per event: ``by`` columns, app id, user and queue texts, and its entries (null when it has none)."""
     parsed = parse_payload(events)
     entries = F.transform(
         F.map_entries("p.cf"),
@@ -117,26 +158,26 @@ def app_event_rows(events: DataFrame) -> DataFrame:
         ),
     )
     return parsed.select(
-        F.col("entity_id").alias("id"), "created_at", "seq",
+        *by, F.col("entity_id").alias("id"), "created_at", "seq",
         F.col("p.usr").alias("usr"), F.col("p.q").alias("q"),
         F.when(F.size(F.map_entries("p.cf")) > 0, F.struct(F.col("created_at"), F.col("seq"), entries.alias("recs"))).alias("ev"),
     )
 
 
-def fold_app_events(rows: DataFrame) -> DataFrame:
+def fold_app_events(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Group event rows by app: oldest non-empty user and queue, and the list of events with entries.
 
     Every aggregate is order-independent, so the same fold serves batch runs and a
     streaming aggregation whose events arrive in any order.
     """
-    return rows.groupBy("id").agg(
+    return rows.groupBy(*by, "id").agg(
         _first_non_empty(F.col("usr")).alias("user"),
         _first_non_empty(F.col("q")).alias("queue"),
         F.collect_list("ev").alias("evs"),
     )
 
 
-def finish_apps(folded: DataFrame) -> DataFrame:
+def finish_apps(folded: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Order each app's events newest first and concatenate their entries in payload order."""
     ordered = F.array_sort(
         "evs",
@@ -148,19 +189,20 @@ def finish_apps(folded: DataFrame) -> DataFrame:
                                        r["currentValue"].alias("currentValue"),
                                        r["recommendedValue"].alias("recommendedValue")))))
     return folded.select(
-        "id", "user", "queue",
+        *by, "id", "user", "queue",
         F.coalesce(recs, F.array().cast(f"array<{RECOMMENDATION}>")).alias("recommendations"),
     )
 
 
-def apps_from_events(events: DataFrame) -> DataFrame:
+def apps_from_events(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Fold events into one row per app: user, queue and all recommendations, newest first.
 
     Each event contributes its ``cf`` entries in payload order; events are ordered by
     (created_at, seq) descending. Aggregation is partial on the map side; the final
     array of an app is built once, in the task that owns the app.
     """
-    return finish_apps(fold_app_events(app_event_rows(events)))
+    by = list(by)
+    return finish_apps(fold_app_events(app_event_rows(events, by), by), by)
 
 
 # Envelope keys removed from an insight payload.

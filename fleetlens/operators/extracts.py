@@ -32,80 +32,95 @@ COLUMN_TYPES = {
 }
 
 
+TYPE_COLUMNS = {
+    APP_TYPE_SPARK: SPARK_COLUMNS,
+    APP_TYPE_MR: MR_COLUMNS,
+    APP_TYPE_HIVE: HIVE_COLUMNS,
+    APP_TYPE_HIVE_ON_TEZ: HIVE_COLUMNS,
+}
+HIVE_TYPES = (APP_TYPE_HIVE, APP_TYPE_HIVE_ON_TEZ)
+# Document fields an extract reads.
+DOC_FIELDS = ["startTime", "duration", "memorySeconds", "vcoreSeconds", "totalMapSlotDuration",
+              "totalReduceSlotDuration", "appt", "user", "queryStringFull", "mrJobIds", "appid"]
+
+
 def _zero(name: str):
-    return F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name)
-
-
-def _with_docs(apps: DataFrame, dedup: DataFrame, fields: list[str]) -> DataFrame:
-    docs = dedup.select(F.col("id"), F.lit(True).alias("_has_doc"), *[F.col(f).alias(f"_d_{f}") for f in fields])
-    return apps.join(docs, "id", "left")
-
-
-def spark_extract(apps: DataFrame, dedup: DataFrame, decoded_blobs: DataFrame) -> DataFrame:
-    """Spark apps with their document's usage and their tuned settings."""
-    joined = _with_docs(apps, dedup, ["startTime", "duration", "memorySeconds", "vcoreSeconds"])
-    conf = spark_app_conf(decoded_blobs.join(apps.select(F.col("id").alias("entity_id")), "entity_id", "left_semi"))
-    joined = joined.join(conf, "id", "left")
-    return joined.select(
-        "id", "user", "queue", F.col("_d_startTime").alias("startTime"),
-        *[F.coalesce(F.col(f"_d_{f}"), F.lit(0)).cast("bigint").alias(f) for f in ("duration", "memorySeconds", "vcoreSeconds")],
-        F.coalesce(F.col("conf"), _empty_conf()).alias("conf"), "recommendations",
-    )
-
-
-def mr_extract(apps: DataFrame, dedup: DataFrame) -> DataFrame:
-    """MapReduce apps with their document's usage, slot durations and generating query type."""
-    figures = ["duration", "memorySeconds", "vcoreSeconds", "totalMapSlotDuration", "totalReduceSlotDuration"]
-    joined = _with_docs(apps, dedup, ["startTime", *figures, "appt"])
-    return joined.select(
-        "id", "user", "queue", F.col("_d_startTime").alias("startTime"),
-        *[F.coalesce(F.col(f"_d_{f}"), F.lit(0)).cast("bigint").alias(f) for f in figures],
-        F.coalesce(F.col("_d_appt"), F.lit("")).alias("generatingQueryType"),
-        _empty_conf().alias("conf"), "recommendations",
-    )
-
-
-def hive_extract(apps: DataFrame, dedup: DataFrame, decoded_blobs: DataFrame) -> DataFrame:
-    """Hive queries with their document's details and resource use rolled up from child jobs or Tez."""
-    query_docs = dedup.join(apps.select("id"), "id", "left_semi")
-    mr = hive_mr_rollup(dedup, query_docs).select(
-        "id", F.col("memorySeconds").alias("_mr_mem"), F.col("vcoreSeconds").alias("_mr_vcore"))
-    tez = hive_tez_rollup(query_docs, decoded_blobs).select(
-        "id", F.col("memorySeconds").alias("_tez_mem"), F.col("vcoreSeconds").alias("_tez_vcore"))
-    fields = ["user", "queryStringFull", "startTime", "duration", "totalMapSlotDuration", "totalReduceSlotDuration",
-              "mrJobIds", "appid"]
-    joined = _with_docs(apps, dedup, fields).join(mr, "id", "left").join(tez, "id", "left")
-    has_jobs = F.size(F.coalesce(F.col("_d_mrJobIds"), F.array())) > 0
-    tez_id = F.coalesce(F.col("_d_appid"), F.lit(""))
-
-    def rolled(mr_col, tez_col):
-        return F.when(has_jobs, F.coalesce(F.col(mr_col), F.lit(0))).when(
-            tez_id != "", F.coalesce(F.col(tez_col), F.lit(0))).otherwise(F.lit(0)).cast("bigint")
-
-    return joined.select(
-        "id", "user", "queue",
-        F.coalesce(F.col("_d_user"), F.lit("-")).alias("requestUser"),
-        F.when(F.col("_has_doc").isNull(), F.lit("-")).otherwise(F.coalesce(F.col("_d_queryStringFull"), F.lit(""))).alias("queryString"),
-        F.col("_d_startTime").alias("startTime"),
-        F.coalesce(F.col("_d_duration"), F.lit(0)).cast("bigint").alias("duration"),
-        rolled("_mr_mem", "_tez_mem").alias("memorySeconds"),
-        rolled("_mr_vcore", "_tez_vcore").alias("vcoreSeconds"),
-        F.coalesce(F.col("_d_totalMapSlotDuration"), F.lit(0)).cast("bigint").alias("totalMapSlotDuration"),
-        F.coalesce(F.col("_d_totalReduceSlotDuration"), F.lit(0)).cast("bigint").alias("totalReduceSlotDuration"),
-        F.coalesce(F.col("_d_mrJobIds"), F.array().cast("array<string>")).alias("mrJobIds"),
-        tez_id.alias("tezId"), _empty_conf().alias("conf"), "recommendations",
-    )
+    return F.coalesce(F.col(name), F.lit(0)).cast("bigint")
+
+
+def _of_types(types, value, otherwise=None):
+    """``value`` for rows whose app_type is in ``types``, else ``otherwise`` (null by default)."""
+    cond = F.col("app_type").isin(list(types))
+    return F.when(cond, value) if otherwise is None else F.when(cond, value).otherwise(otherwise)
+
+
+def extract_apps(apps: DataFrame, dedup: DataFrame, decoded_blobs: DataFrame, types) -> DataFrame:
+    """Apps of the given types (an ``app_type`` column) with every extract field, in the all-types columns.
+
+    Each app keeps the fields of its own type and nulls elsewhere. The document of an
+    app is joined once for all types; settings are merged only for Spark apps, and
+    child-job and Tez rollups are computed only for Hive queries, each restricted to
+    the ids that need them before any shuffle or decoding.
+    """
+    types = set(types)
+    docs = dedup.select("id", F.lit(True).alias("_has_doc"), *[F.col(f).alias(f"_d_{f}") for f in DOC_FIELDS])
+    joined = apps.join(docs, "id", "left")
+    if APP_TYPE_SPARK in types:
+        spark_ids = apps.filter(F.col("app_type") == APP_TYPE_SPARK).select(F.col("id").alias("entity_id"))
+        conf = spark_app_conf(decoded_blobs.join(spark_ids, "entity_id", "left_semi"))
+        joined = joined.join(conf.withColumnRenamed("conf", "_conf"), "id", "left")
+        conf_col = F.when(F.col("app_type") == APP_TYPE_SPARK, F.coalesce(F.col("_conf"), _empty_conf())).otherwise(_empty_conf())
+    else:
+        conf_col = _empty_conf()
+    if types & set(HIVE_TYPES):
+        query_docs = dedup.join(apps.filter(F.col("app_type").isin(list(HIVE_TYPES))).select("id"), "id", "left_semi")
+        mr = hive_mr_rollup(dedup, query_docs).select(
+            "id", F.col("memorySeconds").alias("_mr_mem"), F.col("vcoreSeconds").alias("_mr_vcore"))
+        tez = hive_tez_rollup(query_docs, decoded_blobs).select(
+            "id", F.col("memorySeconds").alias("_tez_mem"), F.col("vcoreSeconds").alias("_tez_vcore"))
+        joined = joined.join(mr, "id", "left").join(tez, "id", "left")
+        has_jobs = F.size(F.coalesce(F.col("_d_mrJobIds"), F.array())) > 0
+        tez_id = F.coalesce(F.col("_d_appid"), F.lit(""))
+
+        def rolled(mr_col, tez_col):
+            return F.when(has_jobs, F.coalesce(F.col(mr_col), F.lit(0))).when(
+                tez_id != "", F.coalesce(F.col(tez_col), F.lit(0))).otherwise(F.lit(0)).cast("bigint")
+
+        mem = _of_types(HIVE_TYPES, rolled("_mr_mem", "_tez_mem"), _zero("_d_memorySeconds"))
+        vcore = _of_types(HIVE_TYPES, rolled("_mr_vcore", "_tez_vcore"), _zero("_d_vcoreSeconds"))
+    else:
+        tez_id = F.coalesce(F.col("_d_appid"), F.lit(""))
+        mem, vcore = _zero("_d_memorySeconds"), _zero("_d_vcoreSeconds")
+    slot_types = (APP_TYPE_MR, *HIVE_TYPES)
+    cols = {
+        "app_type": F.col("app_type").cast("int"),
+        "id": F.col("id"),
+        "user": F.col("user"),
+        "queue": F.col("queue"),
+        "startTime": F.col("_d_startTime"),
+        "duration": _zero("_d_duration"),
+        "memorySeconds": mem,
+        "vcoreSeconds": vcore,
+        "totalMapSlotDuration": _of_types(slot_types, _zero("_d_totalMapSlotDuration")),
+        "totalReduceSlotDuration": _of_types(slot_types, _zero("_d_totalReduceSlotDuration")),
+        "generatingQueryType": _of_types([APP_TYPE_MR], F.coalesce(F.col("_d_appt"), F.lit(""))),
+        "requestUser": _of_types(HIVE_TYPES, F.coalesce(F.col("_d_user"), F.lit("-"))),
+        "queryString": _of_types(HIVE_TYPES, F.when(F.col("_has_doc").isNull(), F.lit("-"))
+                                 .otherwise(F.coalesce(F.col("_d_queryStringFull"), F.lit("")))),
+        "mrJobIds": _of_types(HIVE_TYPES, F.coalesce(F.col("_d_mrJobIds"), F.array().cast("array<string>"))),
+        "tezId": _of_types(HIVE_TYPES, tez_id),
+        "conf": conf_col,
+        "recommendations": F.col("recommendations"),
+    }
+    return joined.select(*[cols[c].cast(COLUMN_TYPES[c]).alias(c) for c in ALL_TYPES_COLUMNS])
 
 
 def extract_for_type(app_type: int, apps: DataFrame, dedup: DataFrame, decoded_blobs: DataFrame) -> DataFrame:
-    """The extract of one app type, unordered."""
-    if app_type == APP_TYPE_SPARK:
-        return spark_extract(apps, dedup, decoded_blobs)
-    if app_type == APP_TYPE_MR:
-        return mr_extract(apps, dedup)
-    if app_type in (APP_TYPE_HIVE, APP_TYPE_HIVE_ON_TEZ):
-        return hive_extract(apps, dedup, decoded_blobs)
-    raise ValueError(f"unknown app type {app_type}")
+    """The extract of one app type, unordered, in that type's columns."""
+    if app_type not in TYPE_COLUMNS:
+        raise ValueError(f"unknown app type {app_type}")
+    typed = apps.withColumn("app_type", F.lit(app_type).cast("int"))
+    return extract_apps(typed, dedup, decoded_blobs, [app_type]).select(*TYPE_COLUMNS[app_type])
 
 
 # Integer columns an extract can be ordered by.

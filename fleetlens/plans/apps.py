@@ -17,9 +17,7 @@ from fleetlens.operators.docs import app_doc_dedup as _app_doc_dedup
 from fleetlens.operators.docs import full_annotation as _full_annotation
 from fleetlens.operators.docs import hive_mr_rollup as _hive_mr_rollup
 from fleetlens.operators.docs import hive_tez_rollup as _hive_tez_rollup
-from fleetlens.operators.extracts import (
-    ALL_TYPES_COLUMNS, COLUMN_TYPES, extract_for_type, order_extract, to_all_types_row,
-)
+from fleetlens.operators.extracts import COLUMN_TYPES, extract_apps, extract_for_type, order_extract
 from fleetlens.operators.scoring import SCORE_COLUMNS, is_costly, scored_candidates
 from fleetlens.operators.scoring import tuning_candidates as _tuning_candidates
 from fleetlens.params import (
@@ -228,16 +226,15 @@ def recommendation_frequency(spark: SparkSession, data_dir: str, **opts) -> Data
 
 def extract_all_types(spark: SparkSession, data_dir: str, out: str | None = None, overwrite: bool = False,
                       **opts) -> DataFrame:
-    """The extracts of all four app types in one job, tagged by type; optionally written partitioned by type."""
-    dedup, decoded = _dedup(spark, data_dir), _decoded(spark, data_dir)
-    parts = []
-    for app_type in APP_TYPES:
-        sel = selection(**{**opts, "app_type": app_type})
-        part = extract_for_type(app_type, _apps(spark, data_dir, sel), dedup, decoded)
-        parts.append(to_all_types_row(part, app_type))
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
+    """The extracts of all four app types in one job, tagged by type; optionally written partitioned by type.
+
+    The events of every type are selected in one scan, capped per type and folded by
+    (app_type, id); documents, settings and rollups are then joined once for all types.
+    """
+    sels = [selection(**{**opts, "app_type": app_type}) for app_type in APP_TYPES]
+    selected = ev.summary_events_of_types(read_table(spark, data_dir, "app_events"), sels)
+    folded = ev.apps_from_events(ev.capped_events_of_types(selected, sels[0].max_events), by=["app_type"])
+    result = extract_apps(folded, _dedup(spark, data_dir), _decoded(spark, data_dir), APP_TYPES)
     if out is not None:
         write_extract_json(result, out, overwrite, partition_by=["app_type"])
     return result

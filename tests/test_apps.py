@@ -277,3 +277,27 @@ def test_insights_on_odd_tables(spark):
     want = brute.insights(_rows(folder, "app_events"), {r["id"] for r in rows})
     for r in rows:
         assert [json.loads(x) for x in r["insights"]] == want[r["id"]], r["id"]
+
+
+@pytest.mark.parametrize("max_events", [1_000_000, 25])
+def test_all_types_extract_is_the_union_of_single_types(spark, max_events):
+    from fleetlens.operators.extracts import to_all_types_row
+
+    folder = _odd_dir()
+    together = apps.extract_all_types(spark, folder, max_events=max_events)
+    parts = None
+    for app_type in (0, 1, 2, 15):
+        one = to_all_types_row(apps.extract(spark, folder, app_type=app_type, max_events=max_events).drop("position"),
+                               app_type)
+        parts = one if parts is None else parts.unionByName(one)
+
+    def rows(df):
+        return sorted((json_row(r) for r in df.collect()), key=lambda r: (r["app_type"], r["id"]))
+
+    assert rows(together) == rows(parts)
+
+
+def json_row(row):
+    d = row.asDict(recursive=True)
+    d["conf"] = sorted((d["conf"] or {}).items())
+    return d
