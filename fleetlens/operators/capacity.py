@@ -79,12 +79,13 @@ def peak_time(samples: DataFrame) -> DataFrame:
     )
 
 
-def buffered_savings(headroom: DataFrame, buffer: float) -> DataFrame:
-    """Per resource over hosts with a known free: count, total, mean and mean less the buffer."""
+def buffered_savings(headroom: DataFrame, buffer: float, by: list[str] | None = None) -> DataFrame:
+    """Per resource (and ``by`` group) over hosts with a known free: count, total, mean and mean less the buffer."""
+    by = list(by or [])
     kept = headroom.filter(F.col("free").isNotNull())
-    agg = kept.groupBy("resource").agg(F.count(F.lit(1)).alias("hosts"), F.sum("free").alias("total_free"))
+    agg = kept.groupBy(*by, "resource").agg(F.count(F.lit(1)).alias("hosts"), F.sum("free").alias("total_free"))
     mean = F.col("total_free") / F.col("hosts")
-    return agg.select("resource", "hosts", "total_free", mean.alias("mean_free"),
+    return agg.select(*by, "resource", "hosts", "total_free", mean.alias("mean_free"),
                       (mean * (1 - F.lit(float(buffer)) / 100)).alias("savings"))
 
 

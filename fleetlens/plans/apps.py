@@ -23,7 +23,7 @@ from fleetlens.operators.scoring import tuning_candidates as _tuning_candidates
 from fleetlens.params import (
     APP_TYPE_HIVE, APP_TYPE_MR, APP_TYPE_SPARK, APP_TYPES, DEFAULT_MAX_EVENTS, EventSelection, TimeWindow,
 )
-from fleetlens.plans.sqltext import AS_OF, MONTH_BEFORE
+from fleetlens.plans.sqltext import AS_OF, MONTH_BEFORE, normal_cdf
 from fleetlens.session import run_folder
 from fleetlens.sources.files import read_extract_json, write_csv, write_extract_json
 from fleetlens.sources.tables import read_table
@@ -312,12 +312,20 @@ def extract_upsert(spark: SparkSession, data_dir: str, **opts) -> DataFrame:
 
 
 # Reference SQL (DuckDB, tables registered as views) for the default parameters:
-# Spark apps of cluster 'default' in the 30 days before the close of the reporting period.
-_SELECTED = (
-    "SELECT seq, entity_id, entity_type, event_type, event_name, created_at, latest, cluster, json FROM app_events "
-    f"WHERE entity_type = 2 AND latest = 1 AND cluster = 'default' AND created_at >= {MONTH_BEFORE} AND created_at < {AS_OF} "
-    "AND (event_type = 'SU' OR event_name IS NOT NULL)"
-)
+# apps of cluster 'default' in the 30 days before the close of the reporting period.
+
+
+def _selected_sql(app_type: int) -> str:
+    kinds = "(event_type = 'SU' OR event_name IS NOT NULL)" if app_type == APP_TYPE_SPARK else "event_type = 'SU'"
+    tez = " AND NOT starts_with(entity_id, 'dag_') AND NOT starts_with(entity_id, 'application_')" if app_type == 15 else ""
+    return (
+        "SELECT seq, entity_id, entity_type, event_type, event_name, created_at, latest, cluster, json FROM app_events "
+        f"WHERE entity_type = {app_type} AND latest = 1 AND cluster = 'default' AND created_at >= {MONTH_BEFORE} "
+        f"AND created_at < {AS_OF} AND {kinds}{tez}"
+    )
+
+
+_SELECTED = _selected_sql(APP_TYPE_SPARK)
 
 SUMMARY_EVENTS_SQL = _SELECTED
 
@@ -339,3 +347,112 @@ HIVE_MR_ROLLUP_SQL = (
     "CAST(coalesce(sum(j.memorySeconds), 0) AS BIGINT) AS memorySeconds, "
     "CAST(coalesce(sum(j.vcoreSeconds), 0) AS BIGINT) AS vcoreSeconds FROM q LEFT JOIN d j ON j.id = q.job GROUP BY q.id"
 )
+
+def _parsed_sql(app_type: int) -> str:
+    """CTEs ``p`` (capped events with user, queue and setting keys) and ``r`` (one row per setting)."""
+    return (
+        "WITH cap AS (SELECT * FROM (SELECT *, row_number() OVER (ORDER BY created_at DESC, seq DESC) AS rn "
+        f"FROM ({_selected_sql(app_type)})) WHERE rn <= {DEFAULT_MAX_EVENTS}), "
+        "ev AS (SELECT entity_id AS id, created_at, seq, json, json_valid(json) AS ok FROM cap), "
+        "p AS (SELECT id, created_at, seq, json, "
+        "CASE WHEN ok THEN json_extract_string(json, '$.usr') END AS usr, "
+        "CASE WHEN ok THEN json_extract_string(json, '$.q') END AS q, "
+        "CASE WHEN ok THEN json_extract_string(json, '$.va') END AS va, "
+        "CASE WHEN ok AND json_type(json, '$.cf') = 'OBJECT' THEN json_keys(json, '$.cf') ELSE [] END AS keys FROM ev), "
+        "e AS (SELECT id, created_at, seq, va, json, unnest(keys) AS conf, unnest(range(len(keys))) AS i FROM p), "
+        "r AS (SELECT id, created_at, seq, i, va AS event, conf, "
+        "json_extract_string(json, '/cf/' || replace(replace(conf, '~', '~0'), '/', '~1') || '/cset') AS currentValue, "
+        "json_extract_string(json, '/cf/' || replace(replace(conf, '~', '~0'), '/', '~1') || '/nset') AS recommendedValue "
+        "FROM e)"
+    )
+
+
+def _apps_sql(app_type: int) -> str:
+    """One row per app: oldest non-empty user and queue, entries newest event first, payload order within."""
+    return (
+        _parsed_sql(app_type) + ", u AS (SELECT id, "
+        "coalesce(first(usr ORDER BY created_at, seq) FILTER (WHERE usr IS NOT NULL AND usr <> ''), '-') AS user, "
+        "coalesce(first(q ORDER BY created_at, seq) FILTER (WHERE q IS NOT NULL AND q <> ''), '-') AS queue "
+        "FROM p GROUP BY id), "
+        "l AS (SELECT id, list({'event': event, 'conf': conf, 'currentValue': currentValue, "
+        "'recommendedValue': recommendedValue} ORDER BY created_at DESC, seq DESC, i) AS recommendations FROM r GROUP BY id) "
+        "SELECT u.id, u.user, u.queue, coalesce(l.recommendations, []) AS recommendations FROM u LEFT JOIN l ON u.id = l.id"
+    )
+
+
+_DOCS = "SELECT * FROM app_docs QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq) = 1"
+
+
+def _docs_extract_sql(app_type: int) -> str:
+    """Apps of a type joined to their first document, with usage defaults (not for Hive)."""
+    return (
+        f"SELECT a.id, a.user, a.queue, d.startTime, CAST(coalesce(d.duration, 0) AS BIGINT) AS duration, "
+        "CAST(coalesce(d.memorySeconds, 0) AS BIGINT) AS memorySeconds, "
+        "CAST(coalesce(d.vcoreSeconds, 0) AS BIGINT) AS vcoreSeconds, "
+        "CAST(coalesce(d.totalMapSlotDuration, 0) AS BIGINT) AS totalMapSlotDuration, "
+        "CAST(coalesce(d.totalReduceSlotDuration, 0) AS BIGINT) AS totalReduceSlotDuration, "
+        "coalesce(d.appt, '') AS generatingQueryType, a.recommendations "
+        f"FROM ({_apps_sql(app_type)}) a LEFT JOIN ({_DOCS}) d ON a.id = d.id"
+    )
+
+
+APPS_FROM_EVENTS_SQL = _apps_sql(APP_TYPE_SPARK)
+
+# One row per recommended setting of each selected event, with its place in the payload.
+EVENT_RECOMMENDATIONS_SQL = (
+    _parsed_sql(APP_TYPE_SPARK) + " SELECT seq, CAST(i AS INTEGER) AS ordinal, id AS entity_id, created_at, event, "
+    "conf, currentValue, recommendedValue FROM r"
+)
+
+# MapReduce extract, ordered by memory-seconds then id.
+EXTRACT_MR_APPS_SQL = (
+    "SELECT row_number() OVER (ORDER BY memorySeconds DESC, id) AS position, id, user, queue, startTime, duration, "
+    "memorySeconds, vcoreSeconds, totalMapSlotDuration, totalReduceSlotDuration, generatingQueryType, "
+    f"MAP {{}}::MAP(VARCHAR, VARCHAR) AS conf, recommendations FROM ({_docs_extract_sql(APP_TYPE_MR)})"
+)
+
+# Spark extract flattened to one row per app and recommendation.
+FLAT_RECOMMENDATIONS_SQL = (
+    "WITH x AS (" + _docs_extract_sql(APP_TYPE_SPARK) + "), "
+    "f AS (SELECT id, user, queue, startTime, duration, memorySeconds, vcoreSeconds, "
+    "unnest(recommendations) AS rec, unnest(range(len(recommendations))) AS ordinal FROM x) "
+    "SELECT id, CAST(ordinal AS INTEGER) AS ordinal, rec.event AS event, rec.conf AS conf, "
+    "rec.currentValue AS currentValue, rec.recommendedValue AS recommendedValue, user, queue, startTime, duration, "
+    "memorySeconds, vcoreSeconds FROM f"
+)
+
+# How often each setting is recommended across the Spark apps, and for how many apps.
+RECOMMENDATION_FREQUENCY_SQL = (
+    _parsed_sql(APP_TYPE_SPARK) + " SELECT conf, count(*) AS recommendations, count(DISTINCT id) AS apps, "
+    "count(DISTINCT recommendedValue) AS distinct_values FROM r GROUP BY conf"
+)
+
+
+def _mentions_sql(marker: str) -> str:
+    fields = "concat_ws(chr(1), r.event, r.conf, r.currentValue, r.recommendedValue)"
+    return f"coalesce(len(list_filter(recommendations, lambda r: contains(lower({fields}), '{marker}'))) > 0, false)"
+
+
+def _standing_sql(x: str, m: str, s: str) -> str:
+    return f"CASE WHEN {s} > 0 THEN {normal_cdf(f'(({x}) - {m}) / {s}')} ELSE 1.0 END"
+
+
+# Ranked Spark tuning candidates: costly apps of the extract, scored from the normal
+# standing of their recommendation count and duration plus the skew and split bonus.
+TUNING_CANDIDATES_SQL = (
+    "WITH a AS (" + APPS_FROM_EVENTS_SQL + "), "
+    f"d AS ({_DOCS}), "
+    "x AS (SELECT a.id, a.user, a.queue, CAST(coalesce(d.duration, 0) AS BIGINT) AS duration, "
+    "CAST(coalesce(d.memorySeconds, 0) AS BIGINT) AS memorySeconds, CAST(coalesce(d.vcoreSeconds, 0) AS BIGINT) AS vcoreSeconds, "
+    "a.recommendations FROM a LEFT JOIN d ON a.id = d.id), "
+    "k AS (SELECT *, CAST(len(recommendations) AS INTEGER) AS numRecs, "
+    f"{_mentions_sql('skew detected')} AS skew, "
+    f"{_mentions_sql('mapreduce.input.fileinputformat.split.maxsize')} AS split FROM x "
+    "WHERE duration >= 180000 AND (vcoreSeconds >= 10000 OR memorySeconds >= 1000000)), "
+    "st AS (SELECT avg(numRecs) AS m1, stddev_samp(numRecs) AS s1, avg(duration) AS m2, stddev_samp(duration) AS s2 FROM k), "
+    "sc AS (SELECT k.*, round_even(28 * (" + _standing_sql("numRecs", "m1", "s1") + ") + 30 * ("
+    + _standing_sql("duration", "m2", "s2") + ") + CASE WHEN skew AND split THEN 22 WHEN skew THEN 8 WHEN split THEN 12 "
+    "ELSE 0 END, 2) AS score FROM k, st) "
+    "SELECT row_number() OVER (ORDER BY score DESC, id) AS position, id, user, queue, memorySeconds, vcoreSeconds, "
+    "recommendations, CAST(NULL AS VARCHAR[]) AS mrJobIds, 0 AS numMrTasks, duration, numRecs, skew, split, score FROM sc"
+)

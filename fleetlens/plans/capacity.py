@@ -56,6 +56,19 @@ def buffered_savings(spark: SparkSession, data_dir: str, buffer: float = DEFAULT
     return cap.buffered_savings(_kept_headroom(spark, data_dir, role, mode, **window), buffer)
 
 
+def savings_by_cluster(spark: SparkSession, data_dir: str, buffer: float = DEFAULT_BUFFER, role: str | None = None,
+                       mode: str = cap.MODE_WITHOUT, **window) -> DataFrame:
+    """Per cluster and resource: the selected hosts with samples, their total and mean free
+    capacity, and the mean less a safety buffer, from the long sample table.
+
+    Each cluster's give-back is reported in one job; per-host figures aggregate
+    partially before the shuffle on (cluster, resource).
+    """
+    hosts = cap.select_hosts(_hosts(spark, data_dir), role, mode).select("host", "cluster").distinct()
+    headroom = cap.host_headroom(_samples(spark, data_dir, **window)).join(hosts, "host")
+    return cap.buffered_savings(headroom, buffer, by=["cluster"])
+
+
 def cpu_percent_savings(spark: SparkSession, data_dir: str, buffer: float = DEFAULT_BUFFER, role: str | None = None,
                         mode: str = cap.MODE_WITHOUT, **window) -> DataFrame:
     """Whole-percent CPU the selected hosts could free, buffer taken once from the sum."""
@@ -214,6 +227,13 @@ BUFFERED_SAVINGS_SQL = (
     "WHERE free IS NOT NULL AND host IN (SELECT host FROM host_specs) GROUP BY resource"
 )
 
+SAVINGS_BY_CLUSTER_SQL = (
+    "SELECT s.cluster, h.resource, count(*) AS hosts, sum(h.free) AS total_free, sum(h.free) / count(*) AS mean_free, "
+    f"sum(h.free) / count(*) * (1 - {float(DEFAULT_BUFFER)} / 100) AS savings FROM ({_HEADROOM}) h "
+    "JOIN (SELECT DISTINCT host, cluster FROM host_specs) s ON h.host = s.host "
+    "WHERE h.free IS NOT NULL GROUP BY s.cluster, h.resource"
+)
+
 CPU_PERCENT_SAVINGS_SQL = (
     f"WITH p AS (SELECT host, max(CASE WHEN capacity <> 0 THEN 100.0 * used / capacity END) AS peak FROM host_samples "
     f"WHERE {_IN_WINDOW} AND resource = 'CPU' AND host IN (SELECT host FROM host_specs) GROUP BY host), "

@@ -39,3 +39,16 @@ def readable_size(expr: str) -> str:
         f"(CASE WHEN {expr} < 0 THEN '-' ELSE '' END) || "
         f"CAST(round_even({a} / pow(1024.0, {exponent}), 2) AS VARCHAR) || ' ' || {units}[{exponent} + 1] END"
     )
+
+
+def normal_cdf(z: str) -> str:
+    """SQL for the standard normal CDF of ``z``, by the same polynomial as the Spark expression."""
+    from fleetlens.functions.stats import AS_B, AS_P
+
+    x = f"abs({z})"
+    t = f"(1.0 / (1.0 + {AS_P!r} * {x}))"
+    poly = "0.0"
+    for b in reversed(AS_B):
+        poly = f"(({poly} + {b!r}) * {t})"
+    upper = f"(exp(-({x} * {x}) / 2.0) / sqrt(2.0 * pi()) * {poly})"
+    return f"(CASE WHEN {z} >= 0 THEN 1.0 - {upper} ELSE {upper} END)"
