@@ -117,17 +117,37 @@ def memory_savings(frees: DataFrame) -> DataFrame:
     return agg.select("hosts", savings.alias("savings")).withColumn("savings_text", readable_size(F.col("savings")))
 
 
-def usage_percentiles(samples: DataFrame) -> DataFrame:
+# Longest series (distinct samples) whose percentiles are computed in one task's memory.
+MAX_SERIES_IN_MEMORY = 1_000_000
+
+
+def usage_percentiles(samples: DataFrame, max_series_in_memory: int = MAX_SERIES_IN_MEMORY) -> DataFrame:
     """Exact percentiles of used (linear interpolation) per host and resource, over distinct samples.
 
+    One aggregation first measures the longest series. When it is within
+    ``max_series_in_memory`` values, Spark's exact ``percentile`` runs per series (its
+    buffer is bounded by that length). Otherwise the ranks are computed by a
+    distributed sort (``ranked_percentiles``), so a host owning a third of all samples
+    is never gathered into one task.
+    """
+    rows = distinct_samples(samples).filter(F.col("used").isNotNull()).select("host", "resource", "used")
+    longest = rows.groupBy("host", "resource").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+    if longest is not None and longest > max_series_in_memory:
+        return ranked_percentiles(rows)
+    agg = rows.groupBy("host", "resource").agg(
+        F.percentile("used", F.array(*[F.lit(p / 100.0) for p in PERCENTILES])).alias("_p"))
+    return agg.select("host", "resource", *[F.col("_p")[i].alias(f"p{p}") for i, p in enumerate(PERCENTILES)])
+
+
+def ranked_percentiles(rows: DataFrame) -> DataFrame:
+    """Exact percentiles of (host, resource, used) rows without holding any series in one task.
+
     With n values of a series, percentile p lies at position (n - 1) * p / 100 of the
     ascending values, between the values of rank floor + 1 and ceil + 1. Every value
     gets its rank from a range-partitioned sort, which splits a host that owns a third
     of all samples over many tasks; the two ranks each percentile needs (at most twelve
-    per series) are then picked by an equi-join on (host, resource, rank), so no task
-    ever holds a whole series.
+    per series) are then picked by an equi-join on (host, resource, rank).
     """
-    rows = distinct_samples(samples).filter(F.col("used").isNotNull()).select("host", "resource", "used")
     ranked = with_position(rows, [F.col("used").asc()], name="rank", within=["host", "resource"])
     sizes = rows.groupBy("host", "resource").agg(F.count(F.lit(1)).alias("n"))
     wanted = sizes.select(

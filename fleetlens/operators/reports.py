@@ -105,7 +105,7 @@ def headroom_report(hosts: DataFrame, series: DataFrame, role: str | None, mode:
     points = series.join(kept, ["report_instance_id", "host"], "left_semi")
     per_host = points.groupBy("report_instance_id", "resource", "host").agg(
         F.max("used").alias("peak"),
-        F.min_by("ts", F.struct((-F.col("used")).alias("u"), F.col("ts"))).alias("peak_time"),
+        F.min_by("ts", F.when(F.col("used").isNotNull(), F.struct((-F.col("used")).alias("u"), F.col("ts")))).alias("peak_time"),
         F.avg("capacity").alias("capacity"),
     ).withColumn("free", F.col("capacity") - F.col("peak"))
     host_rows = per_host.select("report_instance_id", "resource", F.lit("host").alias("row_kind"), "host", "peak",

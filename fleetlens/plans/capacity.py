@@ -319,6 +319,67 @@ COMPLETED_REPORTS_SQL = _COMPLETED
 
 REPORT_HOSTS_SQL = _REPORT_HOSTS + " SELECT * FROM rh"
 
+_REPORTS = (
+    f"WITH c AS ({_COMPLETED}), r AS (SELECT report_instance_id, output_json, json_valid(output_json) AS ok FROM reports "
+    "WHERE report_instance_id IN (SELECT report_instance_id FROM c))"
+)
+
+# Eight label and value rows per completed report, in the identity table's order.
+CLUSTER_IDENTITY_SQL = (
+    _REPORTS + ", v AS (SELECT * FROM (VALUES (1, 'Cluster Name', 'cluster_name'), (2, 'Stack Type', 'stack_type'), "
+    "(3, 'Stack Version', 'stack_version'), (4, 'Build Version', 'cluster_stack_build_version'), "
+    "(5, 'Kerberos', 'is_kerberized'), (6, 'High Availability', 'is_ha'), (7, 'Services', 'services'), "
+    "(8, 'Workflow Schedulers', 'workflow_schedulers')) AS t(ordinal, label, k)) "
+    "SELECT report_instance_id, CAST(ordinal AS INTEGER) AS ordinal, label, "
+    "CASE WHEN NOT ok THEN NULL WHEN json_type(output_json, '/cluster_summary/' || k) = 'VARCHAR' "
+    "THEN json_extract_string(output_json, '/cluster_summary/' || k) "
+    "WHEN json_type(output_json, '/cluster_summary/' || k) = 'NULL' THEN NULL "
+    "ELSE CAST(json_extract(output_json, '/cluster_summary/' || k) AS VARCHAR) END AS value FROM r, v"
+)
+
+_HOST_SERIES = (
+    _REPORTS + ", m AS (SELECT * FROM (VALUES ('CPU', 0), ('RAM', 1)) AS t(resource, i)), "
+    "k AS (SELECT report_instance_id, output_json, resource, i, "
+    "unnest(json_keys(output_json, '/host_level_metrics/' || i || '/' || resource)) AS host FROM r, m "
+    "WHERE ok AND json_type(output_json, '/host_level_metrics/' || i || '/' || resource) = 'OBJECT'), "
+    "p AS (SELECT report_instance_id, host, resource, unnest(CAST(json_extract(output_json, '/host_level_metrics/' || i || '/' "
+    "|| resource || '/' || replace(replace(host, '~', '~0'), '/', '~1') || '/metrics') AS DOUBLE[][])) AS p FROM k), "
+    "pts AS (SELECT report_instance_id, host, resource, epoch_ms(CAST(p[1] AS BIGINT)) AS ts, p[2] AS capacity, "
+    "p[3] AS used FROM p)"
+)
+
+# Per-host CPU and RAM points of every completed report.
+REPORT_HOST_SERIES_SQL = _HOST_SERIES + " SELECT * FROM pts"
+
+# Cluster-wide capacity and use over time; series 0 is CPU, later ones memory.
+CLUSTER_TREND_SQL = (
+    _REPORTS + ", m AS (SELECT report_instance_id, "
+    "unnest(CAST(json_extract(output_json, '$.mean.metrics_summary.metrics') AS JSON[])) AS m, "
+    "unnest(range(CAST(json_array_length(output_json, '$.mean.metrics_summary.metrics') AS BIGINT))) AS series FROM r "
+    "WHERE ok AND json_type(output_json, '$.mean.metrics_summary.metrics') = 'ARRAY'), "
+    "d AS (SELECT report_instance_id, series, unnest(CAST(json_extract(m, '$.data') AS JSON[])) AS d FROM m "
+    "WHERE json_type(m, '$.data') = 'ARRAY') "
+    "SELECT report_instance_id, CAST(series AS INTEGER) AS series, CASE WHEN series = 0 THEN 'CPU' ELSE 'MEMORY' END AS resource, "
+    "epoch_ms(CAST(json_extract(d, '$.date') AS BIGINT)) AS ts, CAST(json_extract(d, '$.capacity') AS DOUBLE) AS capacity, "
+    "CAST(json_extract(d, '$.used') AS DOUBLE) AS used FROM d"
+)
+
+# Headroom of the hosts without the default role: host rows, the per-host mean and the mean less the buffer.
+HEADROOM_REPORT_SQL = (
+    _HOST_SERIES + ", hs AS (" + _REPORT_HOSTS.replace("WITH c AS", "WITH c2 AS").replace(
+        "FROM c)", "FROM c2)") + " SELECT DISTINCT report_instance_id, host FROM rh "
+    f"WHERE NOT coalesce(list_contains(roles, '{DEFAULT_ROLE}'), false)), "
+    "ph AS (SELECT pts.report_instance_id, resource, pts.host, max(used) AS peak, "
+    "arg_min(ts, (-used, ts)) FILTER (WHERE used IS NOT NULL) AS peak_time, avg(capacity) AS capacity "
+    "FROM pts JOIN hs ON pts.report_instance_id = hs.report_instance_id AND pts.host = hs.host "
+    "GROUP BY pts.report_instance_id, resource, pts.host), "
+    "hr AS (SELECT report_instance_id, resource, 'host' AS row_kind, host, peak, peak_time, capacity, "
+    "capacity - peak AS free FROM ph), "
+    "t AS (SELECT report_instance_id, resource, sum(capacity - peak) / count(*) AS t FROM ph GROUP BY report_instance_id, resource) "
+    "SELECT * FROM hr UNION ALL SELECT report_instance_id, resource, 'total', NULL, NULL, NULL, NULL, t FROM t "
+    f"UNION ALL SELECT report_instance_id, resource, 'after_buffer', NULL, NULL, NULL, NULL, t * (1 - {float(DEFAULT_BUFFER)} / 100) FROM t"
+)
+
 FLEET_SUMMARY_SQL = (
     _REPORT_HOSTS
     + " SELECT report_instance_id, count(*) AS hosts, CAST(sum(cores) AS DOUBLE) AS total_cores, "

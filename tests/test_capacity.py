@@ -20,14 +20,24 @@ def ts(hour, minute=0):
     return dt.datetime(2026, 12, 1, hour, minute, tzinfo=dt.timezone.utc)
 
 
-def test_percentiles_worked_example(spark):
+@pytest.mark.parametrize("in_memory", [1_000_000, 0])
+def test_percentiles_worked_example(spark, in_memory):
     rows = [("h1", "CPU", ts(i), 100.0, float(v)) for i, v in enumerate([10, 20, 30, 40, 50])]
     # An identical repeated sample and a null use change nothing.
     rows += [("h1", "CPU", ts(0), 100.0, 10.0), ("h1", "CPU", ts(9), 100.0, None)]
-    got = cap.usage_percentiles(spark.createDataFrame(rows, SAMPLE_SCHEMA)).first()
+    got = cap.usage_percentiles(spark.createDataFrame(rows, SAMPLE_SCHEMA), in_memory).first()
     assert (got["p80"], got["p95"], got["p100"]) == (42.0, 48.0, 50.0)
 
 
+def test_distributed_percentiles_match_in_memory_ones(spark, sf001):
+    samples = plans._samples(spark, sf001)
+    fast = {r["host"] + r["resource"]: tuple(r)[2:] for r in cap.usage_percentiles(samples).collect()}
+    ranked = {r["host"] + r["resource"]: tuple(r)[2:] for r in cap.usage_percentiles(samples, 0).collect()}
+    assert fast.keys() == ranked.keys()
+    for key, values in fast.items():
+        assert all(math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-9) for a, b in zip(values, ranked[key])), key
+
+
 def test_approx_percentiles_rank_error(spark):
     values = [float((i * 7919) % 1000) for i in range(3000)]
     rows = [("h1", "RAM", ts(0) + dt.timedelta(minutes=i), 1e4, v) for i, v in enumerate(values)]
