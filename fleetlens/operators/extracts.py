@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.ranking import with_position
 from fleetlens.operators.blobs import spark_app_conf
-from fleetlens.operators.docs import hive_mr_rollup, hive_tez_rollup
+from fleetlens.operators.docs import app_doc_dedup, hive_mr_rollup, hive_tez_rollup
 from fleetlens.operators.events import RECOMMENDATION
 from fleetlens.params import APP_TYPE_HIVE, APP_TYPE_HIVE_ON_TEZ, APP_TYPE_MR, APP_TYPE_SPARK
 
@@ -42,6 +42,9 @@ HIVE_TYPES = (APP_TYPE_HIVE, APP_TYPE_HIVE_ON_TEZ)
 # Document fields an extract reads.
 DOC_FIELDS = ["startTime", "duration", "memorySeconds", "vcoreSeconds", "totalMapSlotDuration",
               "totalReduceSlotDuration", "appt", "user", "queryStringFull", "mrJobIds", "appid"]
+DOC_TYPES = {"startTime": "timestamp", "duration": "bigint", "memorySeconds": "bigint", "vcoreSeconds": "bigint",
+             "totalMapSlotDuration": "bigint", "totalReduceSlotDuration": "bigint", "appt": "string", "user": "string",
+             "queryStringFull": "string", "mrJobIds": "array<string>", "appid": "string"}
 
 
 def _zero(name: str):
@@ -54,17 +57,36 @@ def _of_types(types, value, otherwise=None):
     return F.when(cond, value) if otherwise is None else F.when(cond, value).otherwise(otherwise)
 
 
-def extract_apps(apps: DataFrame, dedup: DataFrame, decoded_blobs: DataFrame, types) -> DataFrame:
+def doc_fields_for(types) -> list[str]:
+    """The document fields the extracts of ``types`` read, so the de-duplication scans and shuffles no others."""
+    types = set(types)
+    fields = {"startTime", "duration"}
+    if types & {APP_TYPE_SPARK, APP_TYPE_MR}:
+        fields |= {"memorySeconds", "vcoreSeconds"}
+    if APP_TYPE_MR in types:
+        fields |= {"totalMapSlotDuration", "totalReduceSlotDuration", "appt"}
+    if types & set(HIVE_TYPES):
+        fields |= {"memorySeconds", "vcoreSeconds", "totalMapSlotDuration", "totalReduceSlotDuration", "user",
+                   "queryStringFull", "mrJobIds", "appid"}
+    return [f for f in DOC_FIELDS if f in fields]
+
+
+def extract_apps(apps: DataFrame, docs: DataFrame, decoded_blobs: DataFrame, types) -> DataFrame:
     """Apps of the given types (an ``app_type`` column) with every extract field, in the all-types columns.
 
-    Each app keeps the fields of its own type and nulls elsewhere. The document of an
-    app is joined once for all types; settings are merged only for Spark apps, and
-    child-job and Tez rollups are computed only for Hive queries, each restricted to
-    the ids that need them before any shuffle or decoding.
+    ``docs`` is the raw document table. Each app keeps the fields of its own type and
+    nulls elsewhere. Documents are de-duplicated once, on only the fields these types
+    read (a Spark extract never moves SQL texts), and joined once for all types;
+    settings are merged only for Spark apps, and child-job and Tez rollups are computed
+    only for Hive queries, each restricted to the ids that need them before any
+    shuffle or decoding.
     """
     types = set(types)
-    docs = dedup.select("id", F.lit(True).alias("_has_doc"), *[F.col(f).alias(f"_d_{f}") for f in DOC_FIELDS])
-    joined = apps.join(docs, "id", "left")
+    fields = doc_fields_for(types)
+    dedup = app_doc_dedup(docs, fields)
+    doc_cols = dedup.select("id", F.lit(True).alias("_has_doc"), *[
+        (F.col(f) if f in fields else F.lit(None).cast(DOC_TYPES[f])).alias(f"_d_{f}") for f in DOC_FIELDS])
+    joined = apps.join(doc_cols, "id", "left")
     if APP_TYPE_SPARK in types:
         spark_ids = apps.filter(F.col("app_type") == APP_TYPE_SPARK).select(F.col("id").alias("entity_id"))
         conf = spark_app_conf(decoded_blobs.join(spark_ids, "entity_id", "left_semi"))
@@ -115,12 +137,12 @@ def extract_apps(apps: DataFrame, dedup: DataFrame, decoded_blobs: DataFrame, ty
     return joined.select(*[cols[c].cast(COLUMN_TYPES[c]).alias(c) for c in ALL_TYPES_COLUMNS])
 
 
-def extract_for_type(app_type: int, apps: DataFrame, dedup: DataFrame, decoded_blobs: DataFrame) -> DataFrame:
-    """The extract of one app type, unordered, in that type's columns."""
+def extract_for_type(app_type: int, apps: DataFrame, docs: DataFrame, decoded_blobs: DataFrame) -> DataFrame:
+    """The extract of one app type, unordered, in that type's columns (``docs`` is the raw document table)."""
     if app_type not in TYPE_COLUMNS:
         raise ValueError(f"unknown app type {app_type}")
     typed = apps.withColumn("app_type", F.lit(app_type).cast("int"))
-    return extract_apps(typed, dedup, decoded_blobs, [app_type]).select(*TYPE_COLUMNS[app_type])
+    return extract_apps(typed, docs, decoded_blobs, [app_type]).select(*TYPE_COLUMNS[app_type])
 
 
 # Integer columns an extract can be ordered by.

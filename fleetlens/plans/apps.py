@@ -42,8 +42,8 @@ def _apps(spark, data_dir, sel: EventSelection) -> DataFrame:
     return ev.apps_from_events(ev.capped_events(_selected(spark, data_dir, sel), sel.max_events))
 
 
-def _dedup(spark, data_dir) -> DataFrame:
-    return _app_doc_dedup(read_table(spark, data_dir, "app_docs"))
+def _dedup(spark, data_dir, fields: list[str] | None = None) -> DataFrame:
+    return _app_doc_dedup(read_table(spark, data_dir, "app_docs"), fields)
 
 
 def _decoded(spark, data_dir) -> DataFrame:
@@ -99,12 +99,12 @@ def spark_app_conf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hive_mr_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resource-seconds of each Hive query summed over its distinct child jobs."""
-    return _hive_mr_rollup(_dedup(spark, data_dir))
+    return _hive_mr_rollup(_dedup(spark, data_dir, ["memorySeconds", "vcoreSeconds", "mrJobIds"]))
 
 
 def hive_tez_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resource-seconds of each Tez-run Hive query from its Tez application's blob."""
-    return _hive_tez_rollup(_dedup(spark, data_dir), _decoded(spark, data_dir))
+    return _hive_tez_rollup(_dedup(spark, data_dir, ["mrJobIds", "appid"]), _decoded(spark, data_dir))
 
 
 def app_insights(spark: SparkSession, data_dir: str, **opts) -> DataFrame:
@@ -122,7 +122,8 @@ def full_annotation(spark: SparkSession, data_dir: str, **opts) -> DataFrame:
 def unordered_extract(spark: SparkSession, data_dir: str, **opts) -> DataFrame:
     """The extract of one app type without its delivery order, for jobs that regroup or rank it."""
     sel = selection(**opts)
-    return extract_for_type(sel.app_type, _apps(spark, data_dir, sel), _dedup(spark, data_dir), _decoded(spark, data_dir))
+    return extract_for_type(sel.app_type, _apps(spark, data_dir, sel), read_table(spark, data_dir, "app_docs"),
+                            _decoded(spark, data_dir))
 
 
 def extract(spark: SparkSession, data_dir: str, out: str | None = None, overwrite: bool = False,
@@ -234,7 +235,7 @@ def extract_all_types(spark: SparkSession, data_dir: str, out: str | None = None
     sels = [selection(**{**opts, "app_type": app_type}) for app_type in APP_TYPES]
     selected = ev.summary_events_of_types(read_table(spark, data_dir, "app_events"), sels)
     folded = ev.apps_from_events(ev.capped_events_of_types(selected, sels[0].max_events), by=["app_type"])
-    result = extract_apps(folded, _dedup(spark, data_dir), _decoded(spark, data_dir), APP_TYPES)
+    result = extract_apps(folded, read_table(spark, data_dir, "app_docs"), _decoded(spark, data_dir), APP_TYPES)
     if out is not None:
         write_extract_json(result, out, overwrite, partition_by=["app_type"])
     return result
