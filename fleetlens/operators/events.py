@@ -221,9 +221,10 @@ def app_insights(events: DataFrame, app_ids: DataFrame) -> DataFrame:
     envelope = F.array(*[F.lit(k) for k in INSIGHT_ENVELOPE_KEYS])
     insights = (
         events.filter((F.col("latest") == 1) & (F.col("event_type") != "SU"))
+        .select("entity_id", "created_at", "seq", "json")
+        .join(ids, "entity_id", "left_semi")
         .select("entity_id", "created_at", "seq", F.from_json("json", "map<string,variant>").alias("m"))
         .filter(F.col("m").isNotNull())
-        .join(ids, "entity_id", "left_semi")
     )
     body = F.map_filter("m", lambda k, v: ~F.array_contains(envelope, k))
     with_event = F.when(
