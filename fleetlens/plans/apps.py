@@ -349,11 +349,12 @@ HIVE_MR_ROLLUP_SQL = (
     "CAST(coalesce(sum(j.vcoreSeconds), 0) AS BIGINT) AS vcoreSeconds FROM q LEFT JOIN d j ON j.id = q.job GROUP BY q.id"
 )
 
-def _parsed_sql(app_type: int) -> str:
+def _parsed_sql(app_type: int, max_events: int = DEFAULT_MAX_EVENTS) -> str:
     """CTEs ``p`` (capped events with user, queue and setting keys) and ``r`` (one row per setting)."""
+    cap = f"rn <= {max_events}" if max_events > 0 else "true"
     return (
         "WITH cap AS (SELECT * FROM (SELECT *, row_number() OVER (ORDER BY created_at DESC, seq DESC) AS rn "
-        f"FROM ({_selected_sql(app_type)})) WHERE rn <= {DEFAULT_MAX_EVENTS}), "
+        f"FROM ({_selected_sql(app_type)})) WHERE {cap}), "
         "ev AS (SELECT entity_id AS id, created_at, seq, json, json_valid(json) AS ok FROM cap), "
         "p AS (SELECT id, created_at, seq, json, "
         "CASE WHEN ok THEN json_extract_string(json, '$.usr') END AS usr, "
@@ -368,10 +369,10 @@ def _parsed_sql(app_type: int) -> str:
     )
 
 
-def _apps_sql(app_type: int) -> str:
+def apps_sql(app_type: int, max_events: int = DEFAULT_MAX_EVENTS) -> str:
     """One row per app: oldest non-empty user and queue, entries newest event first, payload order within."""
     return (
-        _parsed_sql(app_type) + ", u AS (SELECT id, "
+        _parsed_sql(app_type, max_events) + ", u AS (SELECT id, "
         "coalesce(first(usr ORDER BY created_at, seq) FILTER (WHERE usr IS NOT NULL AND usr <> ''), '-') AS user, "
         "coalesce(first(q ORDER BY created_at, seq) FILTER (WHERE q IS NOT NULL AND q <> ''), '-') AS queue "
         "FROM p GROUP BY id), "
@@ -393,11 +394,11 @@ def _docs_extract_sql(app_type: int) -> str:
         "CAST(coalesce(d.totalMapSlotDuration, 0) AS BIGINT) AS totalMapSlotDuration, "
         "CAST(coalesce(d.totalReduceSlotDuration, 0) AS BIGINT) AS totalReduceSlotDuration, "
         "coalesce(d.appt, '') AS generatingQueryType, a.recommendations "
-        f"FROM ({_apps_sql(app_type)}) a LEFT JOIN ({_DOCS}) d ON a.id = d.id"
+        f"FROM ({apps_sql(app_type)}) a LEFT JOIN ({_DOCS}) d ON a.id = d.id"
     )
 
 
-APPS_FROM_EVENTS_SQL = _apps_sql(APP_TYPE_SPARK)
+APPS_FROM_EVENTS_SQL = apps_sql(APP_TYPE_SPARK)
 
 # One row per recommended setting of each selected event, with its place in the payload.
 EVENT_RECOMMENDATIONS_SQL = (

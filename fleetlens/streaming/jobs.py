@@ -24,6 +24,9 @@ from fleetlens.params import APP_TYPE_SPARK, EventSelection, QueryThresholds, Ti
 from fleetlens.session import run_folder
 from fleetlens.sources.tables import table_path
 from fleetlens.streaming.tables import VersionedTable
+from fleetlens.plans import apps as app_plans
+from fleetlens.plans import capacity as capacity_plans
+from fleetlens.plans import screening as screening_plans
 
 
 def _watch_pattern(spark: SparkSession, path: str) -> str:
@@ -154,3 +157,15 @@ def streaming_flagged_queries(spark: SparkSession, data_dir: str, start=None, en
     except Exception:
         return spark.createDataFrame(
             [], "queryId string, link string, userName string, queue string, startTime timestamp, duration bigint, message string")
+
+
+# Reference SQL (DuckDB) for the default parameters: once all input has arrived, each
+# streaming job's table equals its batch job's result, the app fold without a cap.
+STREAMING_APP_RECOMMENDATIONS_SQL = app_plans.apps_sql(APP_TYPE_SPARK, 0)
+
+STREAMING_HOURLY_ROLLUP_SQL = capacity_plans.HOURLY_ROLLUP_SQL
+
+STREAMING_FLAGGED_QUERIES_SQL = (
+    "SELECT queryId, link, userName, queue, startTime, duration, message FROM ("
+    + screening_plans.FLAGGED_QUERIES_SQL + ")"
+)

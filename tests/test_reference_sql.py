@@ -10,10 +10,11 @@ import os
 import pytest
 
 from fleetlens.plans import apps, capacity, screening, storage
+from fleetlens.streaming import jobs as streaming
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 from tests.conftest import data_root
 
-MODULES = [apps, capacity, screening, storage]
+MODULES = [apps, capacity, screening, storage, streaming]
 
 
 def _cases():
