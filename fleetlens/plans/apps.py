@@ -281,26 +281,19 @@ UPSERT_COLUMNS = ["app_type", "id", "user", "queue", "startTime", "duration", "m
                   "recommendations"]
 
 
-def merge_extract(standing: DataFrame, new: DataFrame) -> DataFrame:
-    """Standing rows replaced whole by the new run's rows with the same (app_type, id); nothing deleted."""
-    new = new.select(*UPSERT_COLUMNS)
-    kept = standing.select(*UPSERT_COLUMNS).join(new.select("app_type", "id"), ["app_type", "id"], "left_anti")
-    return kept.unionByName(new)
-
-
 def upsert_extract(spark: SparkSession, table_path: str, new: DataFrame) -> DataFrame:
     """Merge ``new`` into the standing extract table at ``table_path`` and return the table.
 
-    The table is a folder of versions; each merge writes the next version from the
-    current one and the new rows, then records it in ``_current``. Re-running a merge
-    with the same rows gives the same table.
+    The table is partitioned by a hash bucket of (app_type, id); a merge rewrites only
+    the buckets holding a new row. Re-running a merge with the same rows gives the
+    same table.
     """
-    from fleetlens.streaming.tables import VersionedTable
+    from fleetlens.streaming.tables import KeyedTable, hash_bucket
 
-    table = VersionedTable(spark, table_path)
-    current = table.read()
-    merged = new.select(*UPSERT_COLUMNS) if current is None else merge_extract(current, new)
-    return table.commit(merged)
+    keys = ["app_type", "id"]
+    table = KeyedTable(spark, table_path, keys, hash_bucket(keys))
+    table.upsert(new.select(*UPSERT_COLUMNS))
+    return table.read().select(*UPSERT_COLUMNS)
 
 
 def extract_upsert(spark: SparkSession, data_dir: str, **opts) -> DataFrame:
@@ -458,3 +451,6 @@ TUNING_CANDIDATES_SQL = (
     "SELECT row_number() OVER (ORDER BY score DESC, id) AS position, id, user, queue, memorySeconds, vcoreSeconds, "
     "recommendations, CAST(NULL AS VARCHAR[]) AS mrJobIds, 0 AS numMrTasks, duration, numRecs, skew, split, score FROM sc"
 )
+
+# Scoring a written Spark extract gives the same rows as scoring it fresh.
+SCORE_SAVED_EXTRACT_SQL = TUNING_CANDIDATES_SQL

@@ -3,8 +3,9 @@
 Each job reads its table folder as a file stream (new Parquet files are new input),
 keeps exact state in the checkpoint, and writes through ``foreachBatch``:
 
-* apps and hours are upserted into a versioned table keyed by app or hour, so a
-  replayed micro-batch rewrites the same rows and changes nothing;
+* apps and hours are upserted into a table partitioned by app-id bucket or by day,
+  rewriting only the partitions a micro-batch touches; a replayed micro-batch
+  rewrites the same rows and changes nothing;
 * flagged queries are appended under a folder named by the batch id, which a
   replay overwrites, so no row is lost or repeated after a restart.
 
@@ -23,7 +24,7 @@ from fleetlens.operators.capacity import SAMPLE_COLUMNS
 from fleetlens.params import APP_TYPE_SPARK, EventSelection, QueryThresholds, TimeWindow
 from fleetlens.session import run_folder
 from fleetlens.sources.tables import table_path
-from fleetlens.streaming.tables import VersionedTable
+from fleetlens.streaming.tables import KeyedTable, by_day, hash_bucket
 from fleetlens.plans import apps as app_plans
 from fleetlens.plans import capacity as capacity_plans
 from fleetlens.plans import screening as screening_plans
@@ -48,11 +49,18 @@ def _stream(spark: SparkSession, path: str, max_files: int | None = None) -> Dat
     return reader.parquet(_watch_pattern(spark, path))
 
 
-def upsert(table: VersionedTable, changed: DataFrame, keys: list[str]) -> DataFrame:
-    """Replace the rows of ``table`` that share ``keys`` with ``changed`` and add the new ones."""
-    current = table.read()
-    merged = changed if current is None else current.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
-    return table.commit(merged)
+APP_KEYS = ["id"]
+HOUR_KEYS = ["host", "resource", "hour"]
+
+
+def app_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The per-app recommendations table, partitioned by a hash bucket of the app id."""
+    return KeyedTable(spark, path, APP_KEYS, hash_bucket(APP_KEYS))
+
+
+def hour_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The hourly rollup table, partitioned by day, so late samples rewrite only their day."""
+    return KeyedTable(spark, path, HOUR_KEYS, by_day("hour"))
 
 
 def start_app_recommendations(spark: SparkSession, events_path: str, output: str, checkpoint: str,
@@ -60,10 +68,10 @@ def start_app_recommendations(spark: SparkSession, events_path: str, output: str
     """Start the streaming fold of selected events into the app table at ``output``."""
     rows = ev.app_event_rows(ev.summary_events(_stream(spark, events_path, max_files), sel))
     folded = ev.fold_app_events(rows)
-    table = VersionedTable(spark, output)
+    table = app_table(spark, output)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert(table, ev.finish_apps(batch), ["id"])
+        table.upsert(ev.finish_apps(batch))
 
     writer = folded.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -76,7 +84,7 @@ def start_hourly_rollup(spark: SparkSession, samples_path: str, output: str, che
     samples = _stream(spark, samples_path, max_files).select(*SAMPLE_COLUMNS)
     hours = samples.groupBy("host", "resource", F.date_trunc("hour", "ts").alias("hour")).agg(
         F.collect_set(F.struct("ts", "capacity", "used")).alias("s"))
-    table = VersionedTable(spark, output)
+    table = hour_table(spark, output)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         finished = batch.select(
@@ -88,7 +96,7 @@ def start_hourly_rollup(spark: SparkSession, samples_path: str, output: str, che
             F.aggregate("s", F.lit(0.0), lambda acc, x: acc + x["capacity"]).alias("_cap"),
             F.size("s").cast("bigint").alias("samples"),
         ).select("host", "resource", "hour", "used", (F.col("_cap") / F.col("samples")).alias("capacity"), "samples")
-        upsert(table, finished, ["host", "resource", "hour"])
+        table.upsert(finished)
 
     writer = hours.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -126,7 +134,7 @@ def streaming_app_recommendations(spark: SparkSession, data_dir: str, app_type:
     output, checkpoint = output or f"{run}/table", checkpoint or f"{run}/checkpoint"
     sel = EventSelection(app_type, cluster, TimeWindow.resolve(start, end, days, now), 0)
     start_app_recommendations(spark, table_path(data_dir, "app_events"), output, checkpoint, sel).awaitTermination()
-    table = VersionedTable(spark, output).read()
+    table = app_table(spark, output).read()
     if table is None:
         return spark.createDataFrame([], f"id string, user string, queue string, recommendations array<{ev.RECOMMENDATION}>")
     return table
@@ -138,7 +146,7 @@ def streaming_hourly_rollup(spark: SparkSession, data_dir: str, output: str | No
     run = run_folder(spark, "stream_hours")
     output, checkpoint = output or f"{run}/table", checkpoint or f"{run}/checkpoint"
     start_hourly_rollup(spark, table_path(data_dir, "host_samples"), output, checkpoint).awaitTermination()
-    table = VersionedTable(spark, output).read()
+    table = hour_table(spark, output).read()
     if table is None:
         return spark.createDataFrame([], "host string, resource string, hour timestamp, used double, capacity double, samples bigint")
     return table

@@ -1,47 +1,73 @@
-"""A table kept current by upserts: a folder of immutable Parquet versions.
+"""A table kept current by upserts: Parquet partitioned so that an upsert rewrites little.
 
-Each commit writes version ``n + 1`` beside the others and becomes visible only once
-its ``_SUCCESS`` marker exists, so a failed or repeated commit never exposes half a
-table. Readers take the highest complete version.
+Rows are stored partitioned by a column derived from their key (a hash bucket of an
+app id, the day of an hour). An upsert rewrites only the partitions that hold a
+changed key: the current rows of those partitions lose the changed keys, gain the new
+rows, are written to a staging folder, and replace their partitions through Spark's
+dynamic partition overwrite. Replaying an upsert with the same rows gives the same
+table, so a retried micro-batch or merge changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Callable, Sequence
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str):
+PART = "_part"
+# Number of hash buckets of a table partitioned by key hash.
+DEFAULT_BUCKETS = 64
+
+
+def hash_bucket(keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Callable[[], Column]:
+    """Partition by a hash bucket of the key columns."""
+    return lambda: F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
+def by_day(column: str) -> Callable[[], Column]:
+    """Partition by the UTC day (yyyymmdd) of a timestamp key column."""
+    return lambda: F.date_format(F.col(column), "yyyyMMdd").cast("int")
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], partition: Callable[[], Column]):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.partition = partition
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
         root = jvm.org.apache.hadoop.fs.Path(self.path)
-        return root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), root, jvm
-
-    def version(self) -> int:
-        """The highest complete version, 0 when the table is empty."""
-        fs, root, jvm = self._fs()
-        if not fs.exists(root):
-            return 0
-        best = 0
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("v=") and name[2:].isdigit():
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                    best = max(best, int(name[2:]))
-        return best
-
-    def version_path(self, version: int) -> str:
-        return f"{self.path}/v={version:08d}"
+        return root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
+
+    def exists(self) -> bool:
+        fs, jvm = self._fs()
+        return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path, "_SUCCESS"))
 
     def read(self) -> DataFrame | None:
-        version = self.version()
-        return None if version == 0 else self.spark.read.parquet(self.version_path(version))
-
-    def commit(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` as the next version and return it, read back from storage."""
-        target = self.version_path(self.version() + 1)
-        rows.write.mode("overwrite").parquet(target)
-        return self.spark.read.parquet(target)
+        """The current rows, or None before the first upsert."""
+        if not self.exists():
+            return None
+        return self.spark.read.parquet(self.path).drop(PART)
+
+    def upsert(self, changed: DataFrame) -> None:
+        """Replace the rows whose keys appear in ``changed`` and add the new ones."""
+        changed = changed.withColumn(PART, self.partition())
+        touched = [r[0] for r in changed.select(PART).distinct().collect()]
+        if not touched:
+            return
+        if not self.exists():
+            changed.write.mode("overwrite").partitionBy(PART).parquet(self.path)
+            return
+        current = self.spark.read.parquet(self.path).withColumn(PART, F.col(PART).cast("int")).filter(
+            F.col(PART).isin(touched))
+        merged = current.join(changed.select(*self.keys), self.keys, "left_anti").unionByName(changed)
+        staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
+        merged.write.parquet(staging)
+        (self.spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(PART).parquet(self.path))
+        fs, jvm = self._fs()
+        fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)

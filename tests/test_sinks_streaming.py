@@ -109,7 +109,7 @@ def test_streaming_apps_survive_a_restart(spark, scratch):
         if i == 1:
             # Replaying the same input after a restart changes nothing.
             jobs.start_app_recommendations(spark, src, out, ckpt, sel).awaitTermination()
-    got = _sorted_rows(jobs.VersionedTable(spark, out).read())
+    got = _sorted_rows(jobs.app_table(spark, out).read())
     want = _sorted_rows(apps.apps_from_events(spark, folder, max_events=0, start=window.start, end=window.end))
     assert got == want
 
