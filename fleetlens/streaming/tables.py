@@ -4,8 +4,8 @@ Rows are stored partitioned by a column derived from their key (a hash bucket of
 app id, the day of an hour). An upsert rewrites only the partitions that hold a
 changed key: the current rows of those partitions lose the changed keys, gain the new
 rows, are written to a staging folder, and replace their partitions through Spark's
-dynamic partition overwrite. Replaying an upsert with the same rows gives the same
-table, so a retried micro-batch or merge changes nothing.
+dynamic partition overwrite, one file per partition. Replaying an upsert with the
+same rows gives the same table, so a retried micro-batch or merge changes nothing.
 """
 
 from __future__ import annotations
@@ -44,8 +44,12 @@ class KeyedTable:
         return root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
     def exists(self) -> bool:
+        """True once a partition has been written."""
         fs, jvm = self._fs()
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path, "_SUCCESS"))
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        if not fs.exists(root):
+            return False
+        return any(status.getPath().getName().startswith(f"{PART}=") for status in fs.listStatus(root))
 
     def read(self) -> DataFrame | None:
         """The current rows, or None before the first upsert."""
@@ -54,20 +58,26 @@ class KeyedTable:
         return self.spark.read.parquet(self.path).drop(PART)
 
     def upsert(self, changed: DataFrame) -> None:
-        """Replace the rows whose keys appear in ``changed`` and add the new ones."""
-        changed = changed.withColumn(PART, self.partition())
-        touched = [r[0] for r in changed.select(PART).distinct().collect()]
-        if not touched:
-            return
-        if not self.exists():
-            changed.write.mode("overwrite").partitionBy(PART).parquet(self.path)
-            return
-        current = self.spark.read.parquet(self.path).withColumn(PART, F.col(PART).cast("int")).filter(
-            F.col(PART).isin(touched))
-        merged = current.join(changed.select(*self.keys), self.keys, "left_anti").unionByName(changed)
-        staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        merged.write.parquet(staging)
-        (self.spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PART).parquet(self.path))
+        """Replace the rows whose keys appear in ``changed`` and add the new ones.
+
+        The changed rows are written once to a staging folder of this call (so the
+        upstream plan, such as a micro-batch aggregation, runs once); the touched
+        partitions are read from that copy. Partitions are replaced with dynamic
+        overwrite, which leaves every other partition and the staging folder alone.
+        """
+        run = f"{self.path}/_staging/{uuid.uuid4().hex}"
+        changed.withColumn(PART, self.partition()).write.parquet(f"{run}/new")
+        new = self.spark.read.parquet(f"{run}/new")
+        touched = [r[0] for r in new.select(PART).distinct().collect()]
+        if touched:
+            rows = new
+            if self.exists():
+                current = self.spark.read.parquet(self.path).withColumn(PART, F.col(PART).cast("int")).filter(
+                    F.col(PART).isin(touched))
+                merged = current.join(new.select(*self.keys), self.keys, "left_anti").unionByName(new)
+                merged.write.parquet(f"{run}/merged")
+                rows = self.spark.read.parquet(f"{run}/merged")
+            (rows.repartition(PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(PART).parquet(self.path))
         fs, jvm = self._fs()
-        fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
+        fs.delete(jvm.org.apache.hadoop.fs.Path(run), True)
