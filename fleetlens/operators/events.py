@@ -95,7 +95,7 @@ def capped_events_of_types(selected: DataFrame, max_events: int) -> DataFrame:
 
     One aggregation counts the events of every type (at most four rows reach the
     driver); only the types over the cap get a cut-off key, computed from the narrow
-    key columns.
+    key columns and applied as a scalar subquery.
     """
     if max_events <= 0:
         return selected
@@ -105,11 +105,11 @@ def capped_events_of_types(selected: DataFrame, max_events: int) -> DataFrame:
         return selected
     keys = with_position(selected.filter(F.col("app_type").isin(over)).select("app_type", "created_at", "seq"),
                          _newest_first(), within=["app_type"])
-    cuts = keys.filter(F.col("position") == max_events).select("app_type", "created_at", "seq").collect()
     keep = F.lit(True)
-    for cut in cuts:
-        bound = F.struct(F.lit(cut["created_at"]).alias("created_at"), F.lit(cut["seq"]).alias("seq"))
-        keep &= (F.col("app_type") != F.lit(cut["app_type"])) | (F.struct("created_at", "seq") >= bound)
+    for app_type in over:
+        cutoff = keys.filter((F.col("app_type") == app_type) & (F.col("position") == max_events)).select(
+            F.struct("created_at", "seq")).scalar()
+        keep &= (F.col("app_type") != F.lit(app_type)) | (F.struct("created_at", "seq") >= cutoff)
     return selected.filter(keep)
 
 

@@ -301,3 +301,31 @@ def json_row(row):
     d = row.asDict(recursive=True)
     d["conf"] = sorted((d["conf"] or {}).items())
     return d
+
+
+@pytest.mark.parametrize("app_type", [0, 2, 15])
+def test_full_annotation_on_odd_tables(spark, app_type):
+    from fleetlens.operators.docs import ANNOTATION_EXCLUDED, ANNOTATION_EXCLUDED_HIVE, ANNOTATION_EXCLUDED_MR, DOC_COLUMNS
+
+    folder = _odd_dir()
+    window = TimeWindow.resolve()
+    selected = brute.select_events(_rows(folder, "app_events"), app_type, "default", window.start, window.end)
+    ids = set(brute.fold_apps(brute.cap_events(selected, 1_000_000)))
+    dedup = brute.first_docs(_rows(folder, "app_docs"))
+    excluded = set(ANNOTATION_EXCLUDED)
+    excluded |= set(ANNOTATION_EXCLUDED_MR) if app_type == 0 else set()
+    excluded |= set(ANNOTATION_EXCLUDED_HIVE) if app_type in (1, 15) else set()
+    fields = [c for c in DOC_COLUMNS if c not in excluded and c != "extra"]
+    want = {}
+    for app in ids & set(dedup):
+        doc = dedup[app]
+        extra = brute.loads(doc["extra"]) or {}
+        note = {k: v if isinstance(v, str) else json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+                for k, v in extra.items() if k not in excluded and k not in DOC_COLUMNS and v is not None}
+        for f in fields:
+            value = doc[f]
+            if value is not None:
+                note[f] = json.dumps(value, separators=(",", ":"), ensure_ascii=False) if isinstance(value, list) else str(value)
+        want[app] = note
+    got = {r["id"]: dict(r["annotation"]) for r in apps.full_annotation(spark, folder, app_type=app_type).collect()}
+    assert got == want
