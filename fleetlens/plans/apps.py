@@ -454,3 +454,34 @@ TUNING_CANDIDATES_SQL = (
 
 # Scoring a written Spark extract gives the same rows as scoring it fresh.
 SCORE_SAVED_EXTRACT_SQL = TUNING_CANDIDATES_SQL
+
+
+def _annotation_sql() -> str:
+    from fleetlens.operators.docs import ANNOTATION_EXCLUDED, DOC_COLUMNS
+
+    fields = [c for c in DOC_COLUMNS if c not in ANNOTATION_EXCLUDED and c != "extra"]
+
+    def text(c):
+        if c == "mrJobIds":
+            return "CASE WHEN mrJobIds IS NULL THEN NULL ELSE CAST(to_json(mrJobIds) AS VARCHAR) END"
+        return f"CAST({c} AS VARCHAR)"
+
+    names = ", ".join(f"'{c}'" for c in fields)
+    values = ", ".join(text(c) for c in fields)
+    banned = ", ".join(f"'{c}'" for c in DOC_COLUMNS)
+    return (
+        f"WITH a AS ({apps_sql(APP_TYPE_SPARK)}), x AS (SELECT * FROM ({_DOCS}) WHERE id IN (SELECT id FROM a)), "
+        f"f AS (SELECT id, k, v FROM (SELECT id, unnest([{names}]) AS k, unnest([{values}]) AS v FROM x) "
+        "WHERE v IS NOT NULL), "
+        "e AS (SELECT id, k, json_extract_string(extra, '/' || replace(replace(k, '~', '~0'), '/', '~1')) AS v "
+        "FROM (SELECT id, extra, unnest(json_keys(extra)) AS k FROM x "
+        "WHERE json_valid(extra) AND json_type(extra) = 'OBJECT') "
+        f"WHERE k NOT IN ({banned})), "
+        "kv AS (SELECT * FROM f UNION ALL SELECT * FROM e) "
+        "SELECT x.id, coalesce(map_from_entries(list({'key': kv.k, 'value': kv.v}) FILTER (WHERE kv.k IS NOT NULL)), "
+        "MAP {}::MAP(VARCHAR, VARCHAR)) AS annotation FROM x LEFT JOIN kv ON x.id = kv.id GROUP BY x.id"
+    )
+
+
+# Per extracted Spark app with a document: its other document fields and extra keys as text.
+FULL_ANNOTATION_SQL = _annotation_sql()
