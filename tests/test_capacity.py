@@ -112,3 +112,12 @@ def test_hourly_rollup_counts_repeats_once(spark):
     got = {r["hour"].hour: (r["used"], r["capacity"], r["samples"])
            for r in cap.hourly_rollup(spark.createDataFrame(rows, SAMPLE_SCHEMA)).collect()}
     assert got == {1: (3.0, 10.0, 2), 2: (None, 6.0, 1)}
+
+
+def test_savings_grouped_by_cluster(spark):
+    rows = [("h1", "CPU", ts(0), 10.0, 4.0), ("h2", "CPU", ts(0), 8.0, 6.0), ("h3", "CPU", ts(0), 4.0, 1.0)]
+    head = cap.host_headroom(spark.createDataFrame(rows, SAMPLE_SCHEMA))
+    clusters = spark.createDataFrame([("h1", "east"), ("h2", "east"), ("h3", "west")], "host string, cluster string")
+    got = {r["cluster"]: (r["hosts"], r["mean_free"], r["savings"])
+           for r in cap.buffered_savings(head.join(clusters, "host"), 50, by=["cluster"]).collect()}
+    assert got == {"east": (2, 4.0, 2.0), "west": (1, 3.0, 1.5)}
