@@ -52,8 +52,11 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     This cuts the lineage like a reliable checkpoint, but computes the rows in one
     job (an eager checkpoint computes them twice: once to count, once to save), and
     later reads prune columns. The folder outlives the call because the returned
-    DataFrame reads it.
+    DataFrame reads it; it is removed when the application ends.
     """
-    path = f"{run_folder(df.sparkSession, job)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    folder = run_folder(spark, job)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    df.write.parquet(f"{folder}/rows")
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.parquet(f"{folder}/rows")
