@@ -147,6 +147,7 @@ class Mix:
         self.catalogue = spark.createDataFrame([tuple(r) for r in table.astype(object).itertuples(index=False)], schema)
         self.chunks = max(1, self.sized.count() // CHUNK_ROWS)
         draws = shard_draws(table["slots"].to_numpy(dtype=np.int64), shard_slots, seed)
+        self.slot_parts = max(1, int(draws.sum()) >> 18)
         first = draws.cumsum(axis=0) - draws
         rows = [
             (shard, s, int(first[shard, s]), int(draws[shard, s])) for shard in range(len(draws)) for s in range(len(table)) if draws[shard, s]
@@ -163,7 +164,8 @@ class Mix:
         ranges = self.draws.withColumn("from", F.explode(F.expr(f"sequence(first, first + drawn - 1, {step}L)"))).select(
             "shard", "source_no", "from", F.least(F.col("from") + step, F.col("first") + F.col("drawn")).alias("to")
         )
-        turns = ranges.repartition("shard", "source_no", "from").select(
+        # A number of partitions of its own, since each small row becomes many.
+        turns = ranges.repartition(self.slot_parts, "shard", "source_no", "from").select(
             "shard", "source_no", F.explode(F.expr("sequence(from, to - 1)")).alias("turn")
         )
         blocks = F.broadcast(self.catalogue.select("source_no", "blocks"))
