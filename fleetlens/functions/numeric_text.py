@@ -24,13 +24,11 @@ def is_decimal_text(text: Column) -> Column:
 def decimal_text_to_long(text: Column) -> Column:
     """The number in ``text`` truncated toward zero, or null when it is not a finite number.
 
-    Integer text converts exactly (quotas such as 9223372036854775807 stay exact);
-    fractions and exponents go through an exact decimal and, past its range, a double.
+    Without an exponent only the digits before the point are read, so nothing is rounded and
+    quotas such as 9223372036854775807 stay exact. Text with an exponent goes through a double.
     """
     t = F.trim(text)
-    exact = F.coalesce(
-        t.try_cast("bigint"),
-        t.try_cast("decimal(38,9)").try_cast("bigint"),
-        t.try_cast("double").try_cast("bigint"),
-    )
-    return F.when(is_decimal_text(text), exact)
+    whole = F.regexp_extract(t, r"^([+-]?[0-9]*)", 1)
+    number = F.when(t.rlike("[eE]"), t.try_cast("double").try_cast("bigint")).when(
+        whole.rlike("[0-9]"), whole.try_cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+    return F.when(is_decimal_text(text), number)

@@ -50,8 +50,8 @@ def in_window(samples: DataFrame, window: TimeWindow | None) -> DataFrame:
     samples = samples.select(*SAMPLE_COLUMNS)
     if window is None:
         return samples
-    return samples.filter((F.col("ts") >= F.lit(window.start_naive).cast("timestamp"))
-                          & (F.col("ts") < F.lit(window.end_naive).cast("timestamp")))
+    return samples.filter((F.col("ts") >= F.lit(window.start))
+                          & (F.col("ts") < F.lit(window.end)))
 
 
 def distinct_samples(samples: DataFrame) -> DataFrame:
@@ -117,26 +117,9 @@ def memory_savings(frees: DataFrame) -> DataFrame:
     return agg.select("hosts", savings.alias("savings")).withColumn("savings_text", readable_size(F.col("savings")))
 
 
-# Longest series (distinct samples) whose percentiles are computed in one task's memory.
-MAX_SERIES_IN_MEMORY = 1_000_000
-
-
-def usage_percentiles(samples: DataFrame, max_series_in_memory: int = MAX_SERIES_IN_MEMORY) -> DataFrame:
-    """Exact percentiles of used (linear interpolation) per host and resource, over distinct samples.
-
-    One aggregation first measures the longest series. When it is within
-    ``max_series_in_memory`` values, Spark's exact ``percentile`` runs per series (its
-    buffer is bounded by that length). Otherwise the ranks are computed by a
-    distributed sort (``ranked_percentiles``), so a host owning a third of all samples
-    is never gathered into one task.
-    """
-    rows = distinct_samples(samples).filter(F.col("used").isNotNull()).select("host", "resource", "used")
-    longest = rows.groupBy("host", "resource").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
-    if longest is not None and longest > max_series_in_memory:
-        return ranked_percentiles(rows)
-    agg = rows.groupBy("host", "resource").agg(
-        F.percentile("used", F.array(*[F.lit(p / 100.0) for p in PERCENTILES])).alias("_p"))
-    return agg.select("host", "resource", *[F.col("_p")[i].alias(f"p{p}") for i, p in enumerate(PERCENTILES)])
+def usage_percentiles(samples: DataFrame) -> DataFrame:
+    """Exact percentiles of used (linear interpolation) per host and resource, over distinct samples."""
+    return ranked_percentiles(distinct_samples(samples).filter(F.col("used").isNotNull()).select("host", "resource", "used"))
 
 
 def ranked_percentiles(rows: DataFrame) -> DataFrame:
@@ -185,15 +168,21 @@ def hourly_rollup(samples: DataFrame) -> DataFrame:
         F.avg("used").alias("used"), F.avg("capacity").alias("capacity"), F.count(F.lit(1)).alias("samples"))
 
 
-def usage_vs_spec(hosts: DataFrame, percentiles: DataFrame, percentile: int = 100) -> DataFrame:
-    """Per kept host with samples: the p-th percentile of CPU (whole cores) and RAM used against its specs."""
+def usage_vs_spec(hosts: DataFrame, samples: DataFrame, percentile: int = 100) -> DataFrame:
+    """Per kept host with samples: the p-th percentile of CPU (whole cores) and RAM used against its specs.
+
+    Hosts whose samples all lack a used value have null use. The 100th percentile is a maximum.
+    """
     if percentile not in PERCENTILES:
         raise ValueError(f"percentile must be one of {PERCENTILES}")
     col = f"p{percentile}"
+    peaks = lambda: samples.groupBy("host", "resource").agg(F.max("used").alias(col))
+    percentiles = peaks() if percentile == 100 else usage_percentiles(samples)
     per_host = percentiles.groupBy("host").agg(
         F.max(F.when(F.col("resource") == "CPU", F.col(col))).alias("cpu"),
         F.max(F.when(F.col("resource") == "RAM", F.col(col))).alias("ram"))
-    return hosts.join(per_host, "host").select(
+    sampled = hosts.join(samples.select("host"), "host", "left_semi")
+    return sampled.join(per_host, "host", "left").select(
         "host", "cluster", "roles", F.bround("cpu", 0).alias("cores_used"), F.col("ram").alias("memory_used"),
         F.lit(None).cast("double").alias("disk_used"), F.col("cores").alias("spec_cores"),
         F.col("memory_bytes").alias("spec_memory"), F.col("disk_bytes").alias("spec_disk"))

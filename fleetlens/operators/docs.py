@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.json_text import last_of_each_key, strict_json
 from fleetlens.functions.numeric_text import decimal_text_to_long
 from fleetlens.params import APP_TYPE_HIVE, APP_TYPE_HIVE_ON_TEZ, APP_TYPE_MR
 
@@ -107,7 +108,7 @@ def full_annotation(dedup: DataFrame, app_ids: DataFrame, app_type: int) -> Data
         F.map_from_arrays(F.array(*[F.lit(c) for c in fields]), F.array(*[_as_text(dedup, c) for c in fields])),
         lambda k, v: v.isNotNull(),
     )
-    extra = F.coalesce(F.from_json("extra", "map<string,string>"), F.create_map().cast("map<string,string>"))
+    extra = F.coalesce(last_of_each_key(strict_json(F.col("extra"), "map<string,string>")), F.create_map().cast("map<string,string>"))
     banned = F.array(*[F.lit(c) for c in sorted(excluded | set(fields) | {"extra"})])
     extra_kept = F.map_filter(extra, lambda k, v: ~F.array_contains(banned, k))
     return docs.select("id", F.map_concat(extra_kept, field_map).alias("annotation"))

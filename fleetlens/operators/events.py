@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.json_text import last_of_each_key, strict_json
 from fleetlens.functions.ranking import with_position
 from fleetlens.params import APP_TYPE_HIVE_ON_TEZ, APP_TYPE_SPARK, EventSelection
 
 # Payload fields the extract reads from an event.
-EVENT_PAYLOAD = "va string, usr string, q string, cf map<string, struct<cset: string, nset: string>>"
+EVENT_PAYLOAD = "struct<va: string, usr: string, q: string, cf: string>"
 RECOMMENDATION = "struct<event:string,conf:string,currentValue:string,recommendedValue:string>"
 # Id prefixes under which Hive-on-Tez events are delivered a second time.
 TEZ_ALIAS_PREFIXES = ("dag_", "application_")
@@ -24,10 +25,11 @@ def selection_condition(sel: EventSelection) -> Column:
     cond = (
         (F.col("entity_type") == F.lit(sel.app_type))
         & (F.col("latest") == 1)
-        & (F.col("created_at") >= F.lit(sel.window.start_naive).cast("timestamp"))
-        & (F.col("created_at") < F.lit(sel.window.end_naive).cast("timestamp"))
+        & (F.col("created_at") >= F.lit(sel.window.start))
+        & (F.col("created_at") < F.lit(sel.window.end))
     )
-    cond &= F.col("cluster") == F.lit(sel.cluster) if sel.cluster is not None else F.lit(False)
+    if not sel.all_clusters:
+        cond &= F.col("cluster") == F.lit(sel.cluster) if sel.cluster is not None else F.lit(False)
     if sel.app_type == APP_TYPE_SPARK:
         cond &= (F.col("event_type") == "SU") | F.col("event_name").isNotNull()
     else:
@@ -69,8 +71,9 @@ def latest_events(selected: DataFrame, max_events: int) -> DataFrame:
     ``max_events <= 0`` keeps all. Positions come from a range-partitioned sort, so
     neither the cap nor the numbering funnels the events through one task.
     """
-    ranked = with_position(selected.select("seq", "entity_id", "created_at", "json"), _newest_first())
-    if max_events > 0:
+    kept = capped_events(selected, max_events).select("seq", "entity_id", "created_at", "json")
+    ranked = with_position(kept, _newest_first())
+    if max_events > 0:  # events that tie with the last one are beyond the cap
         ranked = ranked.filter(F.col("position") <= max_events)
     return ranked.select("position", "seq", "entity_id", "created_at", "json")
 
@@ -124,8 +127,14 @@ def event_names(events: DataFrame) -> DataFrame:
 
 
 def parse_payload(events: DataFrame) -> DataFrame:
-    """Add ``p``, the parsed payload; malformed text gives a struct of nulls."""
-    return events.withColumn("p", F.from_json("json", EVENT_PAYLOAD))
+    """Add ``p``, the parsed payload, and ``cf``, its settings as key and JSON text; null for malformed text."""
+    parsed = events.withColumn("p", strict_json(F.col("json"), EVENT_PAYLOAD))
+    return parsed.withColumn("cf", F.from_json("p.cf", "map<string,string>"))
+
+
+def setting(entry: Column, name: str) -> Column:
+    """Field ``name`` of a recommended setting; null where the entry isn't an object with it."""
+    return F.get_json_object(entry, f"$.{name}")
 
 
 def event_recommendations(events: DataFrame) -> DataFrame:
@@ -133,11 +142,11 @@ def event_recommendations(events: DataFrame) -> DataFrame:
     parsed = parse_payload(events)
     return parsed.select(
         "seq", "entity_id", "created_at", F.col("p.va").alias("event"),
-        F.posexplode(F.map_entries("p.cf")).alias("ordinal", "e"),
+        F.posexplode(F.map_entries("cf")).alias("ordinal", "e"),
     ).select(
         "seq", F.col("ordinal").cast("int").alias("ordinal"), "entity_id", "created_at", "event",
-        F.col("e.key").alias("conf"), F.col("e.value.cset").alias("currentValue"),
-        F.col("e.value.nset").alias("recommendedValue"),
+        F.col("e.key").alias("conf"), setting(F.col("e.value"), "cset").alias("currentValue"),
+        setting(F.col("e.value"), "nset").alias("recommendedValue"),
     )
 
 
@@ -151,16 +160,16 @@ def app_event_rows(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per event: ``by`` columns, app id, user and queue texts, and its entries (null when it has none)."""
     parsed = parse_payload(events)
     entries = F.transform(
-        F.map_entries("p.cf"),
+        F.map_entries("cf"),
         lambda e, i: F.struct(
             i.alias("i"), F.col("p.va").alias("event"), e["key"].alias("conf"),
-            e["value"]["cset"].alias("currentValue"), e["value"]["nset"].alias("recommendedValue"),
+            setting(e["value"], "cset").alias("currentValue"), setting(e["value"], "nset").alias("recommendedValue"),
         ),
     )
     return parsed.select(
         *by, F.col("entity_id").alias("id"), "created_at", "seq",
         F.col("p.usr").alias("usr"), F.col("p.q").alias("q"),
-        F.when(F.size(F.map_entries("p.cf")) > 0, F.struct(F.col("created_at"), F.col("seq"), entries.alias("recs"))).alias("ev"),
+        F.when(F.size(F.map_entries("cf")) > 0, F.struct(F.col("created_at"), F.col("seq"), entries.alias("recs"))).alias("ev"),
     )
 
 
@@ -223,7 +232,7 @@ def app_insights(events: DataFrame, app_ids: DataFrame) -> DataFrame:
         events.filter((F.col("latest") == 1) & (F.col("event_type") != "SU"))
         .select("entity_id", "created_at", "seq", "json")
         .join(ids, "entity_id", "left_semi")
-        .select("entity_id", "created_at", "seq", F.from_json("json", "map<string,variant>").alias("m"))
+        .select("entity_id", "created_at", "seq", last_of_each_key(strict_json(F.col("json"), "map<string,variant>")).alias("m"))
         .filter(F.col("m").isNotNull())
     )
     body = F.map_filter("m", lambda k, v: ~F.array_contains(envelope, k))

@@ -149,19 +149,9 @@ def extract_for_type(app_type: int, apps: DataFrame, docs: DataFrame, decoded_bl
 SORTABLE_COLUMNS = ["memorySeconds", "vcoreSeconds", "duration", "totalMapSlotDuration", "totalReduceSlotDuration"]
 
 
-def order_extract(extract: DataFrame, sort_by: str = "memorySeconds") -> DataFrame:
-    """Add ``position``: ``sort_by`` descending (default memorySeconds), then id, as the written extract is ordered."""
+def order_extract(extract: DataFrame, sort_by: str = "memorySeconds", ascending: bool = False) -> DataFrame:
+    """Add ``position``: by ``sort_by``, largest first unless ``ascending``, then id, as the written extract is ordered."""
     if sort_by not in SORTABLE_COLUMNS or sort_by not in extract.columns:
         raise ValueError(f"cannot order the extract by {sort_by!r}; choose one of {SORTABLE_COLUMNS}")
-    positioned = with_position(extract, [F.col(sort_by).desc(), F.col("id").asc()])
+    positioned = with_position(extract, [F.col(sort_by).asc() if ascending else F.col(sort_by).desc(), F.col("id").asc()])
     return positioned.select("position", *extract.columns)
-
-
-def to_all_types_row(extract: DataFrame, app_type: int) -> DataFrame:
-    """Widen one type's extract to the all-types columns, with nulls where the type has none."""
-    present = set(extract.columns)
-    return extract.select(*[
-        F.lit(app_type).cast("int").alias(c) if c == "app_type"
-        else (F.col(c) if c in present else F.lit(None).cast(COLUMN_TYPES[c]).alias(c))
-        for c in ALL_TYPES_COLUMNS
-    ])

@@ -57,9 +57,10 @@ def tenant_quota_usage(snapshot: DataFrame) -> DataFrame:
     """Each tenant root's quotas against the names and bytes listed under its (project, tenant)."""
     totals = storage_by_tenant(snapshot).select("project", "tenant", F.col("paths").alias("names"), "bytes")
     roots = snapshot.filter(F.col("is_parent")).select("Path", "project", "tenant", "NSQUOTA", "DSQUOTA")
-    joined = roots.join(totals, ["project", "tenant"], "left")
+    same = roots["project"].eqNullSafe(totals["project"]) & roots["tenant"].eqNullSafe(totals["tenant"])
+    joined = roots.join(totals, same, "left")
     return joined.select(
-        "Path", "project", "tenant", "NSQUOTA", "DSQUOTA",
+        "Path", roots["project"], roots["tenant"], "NSQUOTA", "DSQUOTA",
         F.coalesce("names", F.lit(0)).cast("bigint").alias("names"),
         F.coalesce("bytes", F.lit(0)).cast("bigint").alias("bytes"),
         F.when(F.col("DSQUOTA") > 0, F.col("bytes") / F.col("DSQUOTA")).alias("space_share"),

@@ -57,14 +57,13 @@ def report_hosts(parsed: DataFrame) -> DataFrame:
 
 def report_host_series(parsed: DataFrame) -> DataFrame:
     """Per report, host and resource, the hourly (ts, capacity, used) points of the report's series."""
-    parts = []
-    for position, resource in ((1, "CPU"), (2, "RAM")):
-        by_host = F.element_at(F.element_at("r.host_level_metrics", position), F.lit(resource))
-        parts.append(
-            parsed.select("report_instance_id", F.explode(by_host).alias("host", "s"))
-            .select("report_instance_id", "host", F.lit(resource).alias("resource"), F.explode("s.metrics").alias("p"))
-        )
-    points = parts[0].unionByName(parts[1])
+    # Both resources come out of one array, so that a report is parsed once; a missing list gives nothing.
+    of = lambda place, name: F.struct(F.lit(name).alias("resource"), F.get("r.host_level_metrics", place)[name].alias("hosts"))
+    points = (
+        parsed.select("report_instance_id", F.explode(F.array(of(0, "CPU"), of(1, "RAM"))).alias("m"))
+        .select("report_instance_id", "m.resource", F.explode("m.hosts").alias("host", "s"))
+        .select("report_instance_id", "host", "resource", F.explode("s.metrics").alias("p"))
+    )
     return points.select(
         "report_instance_id", "host", "resource",
         F.timestamp_millis(F.get("p", 0).cast("bigint")).alias("ts"),

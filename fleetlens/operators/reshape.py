@@ -3,14 +3,10 @@
 ``nested_to_wide`` turns each top-level column into text columns:
 
 * a scalar column ``key`` stays ``key``;
-* a list whose elements are all numbers or single words (everywhere in the table)
-  becomes ``*key``, its elements joined with ``;``;
-* any other list becomes ``key[0]``, ``key[1]``, ... up to the longest list, each
-  element as text (JSON for nested values);
-* maps and structs become JSON text.
+* a list of numbers or text becomes ``*key``, its elements joined with ``;``;
+* lists of records, maps and structs stay one column ``key`` of JSON text.
 
-The only value brought to the driver is one row of list facts (longest length and
-whether every element is simple), computed by a single aggregation.
+The columns follow from the schema alone, so every run has the same ones.
 ``wide_to_long`` melts such a table back to one row per non-null cell and parses each
 header into its kind, key and index.
 """
@@ -21,8 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A single word: letters, digits, underscores, dots and dashes, with no blanks.
-SIMPLE_WORD = r"^[\w.\-]+$"
 # Header forms: name, name[i], *name, *name[i].
 HEADER_PATTERN = r"^(\*?)([A-Za-z0-9_]+)(\[([0-9]+)\])?$"
 
@@ -39,46 +33,15 @@ def _text_sql(expr: str, dtype: T.DataType) -> str:
     return f"cast({expr} as string)"
 
 
-def _simple_sql(element: str, dtype: T.DataType) -> str:
-    """SQL testing that a list element is a number or a single word."""
-    if isinstance(dtype, T.NumericType):
-        return "true"
-    if isinstance(dtype, T.StringType):
-        pattern = SIMPLE_WORD.replace("\\", "\\\\")
-        return f"coalesce({element} rlike '{pattern}', false)"
-    return "false"
-
-
 def nested_to_wide(df: DataFrame, id_column: str = "id") -> DataFrame:
-    """Flatten ``df`` to text columns (see the module notes); ``id_column`` stays first as ``row_id``.
-
-    The projection is handed to Spark as one list of SQL expressions: a long list
-    becomes hundreds of columns, and building them one Column call at a time costs
-    more than running the job.
-    """
-    lists = [f for f in df.schema.fields if isinstance(f.dataType, T.ArrayType)]
-    facts = {}
-    if lists:
-        aggs = []
-        for f in lists:
-            name = _quoted(f.name)
-            aggs.append(f"coalesce(max(size({name})), 0)")
-            aggs.append(f"coalesce(bool_and(forall({name}, x -> {_simple_sql('x', f.dataType.elementType)})), true)")
-        row = df.selectExpr(*aggs).first()
-        facts = {f.name: (row[2 * i], row[2 * i + 1]) for i, f in enumerate(lists)}
+    """Flatten ``df`` to text columns (see the module notes); ``id_column`` stays first as ``row_id``."""
+    nested = (T.ArrayType, T.MapType, T.StructType)
     out = [f"cast({_quoted(id_column)} as string) as row_id"]
     for f in df.schema.fields:
-        if f.name == id_column:
-            continue
         name = _quoted(f.name)
-        if isinstance(f.dataType, T.ArrayType):
-            longest, simple = facts[f.name]
-            et = f.dataType.elementType
-            if simple:
-                out.append(f"array_join(transform({name}, x -> {_text_sql('x', et)}), ';') as {_quoted('*' + f.name)}")
-            else:
-                out.extend(f"{_text_sql(f'get({name}, {i})', et)} as {_quoted(f'{f.name}[{i}]')}" for i in range(longest))
-        else:
+        if isinstance(f.dataType, T.ArrayType) and not isinstance(f.dataType.elementType, nested):
+            out.append(f"array_join({name}, ';') as {_quoted('*' + f.name)}")
+        elif f.name != id_column:
             out.append(f"{_text_sql(name, f.dataType)} as {name}")
     return df.selectExpr(*out)
 

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.json_text import strict_json
 from fleetlens.functions.numeric_text import decimal_text_to_long
 from fleetlens.functions.sizes import readable_size
 from fleetlens.params import QueryThresholds, TimeWindow
@@ -53,8 +54,8 @@ def query_scope(docs: DataFrame, window: TimeWindow, users: Sequence[str] | None
     """Impala query documents whose ``startTimeInDate`` lies in the closed window, within the allow-lists."""
     cond = (
         (F.col("type") == "QUERY") & (F.col("kind") == "impala")
-        & (F.col("startTimeInDate") >= F.lit(window.start_naive).cast("timestamp"))
-        & (F.col("startTimeInDate") <= F.lit(window.end_naive).cast("timestamp"))
+        & (F.col("startTimeInDate") >= F.lit(window.start))
+        & (F.col("startTimeInDate") <= F.lit(window.end))
     )
     if users is not None:
         cond &= F.col("userName").isin(list(users))
@@ -69,7 +70,7 @@ def with_metrics(docs: DataFrame) -> DataFrame:
     The parsed map comes out of a one-element ``explode``, which the optimizer does
     not inline into later filters, so the nine rules share one parse.
     """
-    parsed = docs.select("*", F.explode(F.array(F.from_json("metrics", "map<string,string>"))).alias("_m"))
+    parsed = docs.select("*", F.explode(F.array(strict_json(F.col("metrics"), "map<string,string>"))).alias("_m"))
     m = F.col("_m")
     cols = {"valid": m.isNotNull()}
     for key in NUMERIC_METRICS:
@@ -97,8 +98,12 @@ def rule_flags(th: QueryThresholds) -> list[Column]:
 
 
 def screened(docs: DataFrame) -> DataFrame:
-    """Distinct scoped documents that can be screened: id, cluster, duration and valid metrics present."""
-    return with_metrics(docs.distinct()).filter(
+    """Scoped documents that can be screened: id, cluster, duration and valid metrics present.
+
+    Repeated documents stay; callers remove them after their own filters, so that only the
+    rows a rule caught are shuffled.
+    """
+    return with_metrics(docs).filter(
         F.col("duration").isNotNull() & F.col("id").isNotNull() & F.col("clusterUid").isNotNull() & F.col("valid")
     )
 
@@ -119,6 +124,7 @@ def flagged_queries(scoped: DataFrame, th: QueryThresholds = QueryThresholds(),
                     base_url: str = "", link_template: str = DEFAULT_LINK_TEMPLATE, keep_rules: bool = False) -> DataFrame:
     """Queries that broke any limit, with reasons, readable byte metrics and a detail link."""
     rows = with_rules(screened(scoped), th).filter(F.col("breached"))
+    rows = rows.dropDuplicates(QUERY_DOC_COLUMNS)
     out = rows.select(
         F.col("id").alias("queryId"),
         F.format_string(link_template, F.lit(base_url), F.col("id"), F.col("clusterUid")).alias("link"),
@@ -139,13 +145,13 @@ def flagged_queries(scoped: DataFrame, th: QueryThresholds = QueryThresholds(),
 
 def heavy_queries(scoped: DataFrame, th: QueryThresholds = QueryThresholds()) -> DataFrame:
     """Unchanged documents meeting all of rules 1-4; a missing value or limit passes its rule."""
-    rows = with_metrics(scoped.distinct()).filter(F.col("valid"))
+    rows = with_metrics(scoped).filter(F.col("valid"))
     cond = F.lit(True)
     for name, _ in RULES[:4]:
         limit = getattr(th, name)
         if limit is not None:
             cond &= F.coalesce(F.col(name) >= F.lit(_limit(limit)), F.lit(True))
-    return rows.filter(cond).select(*QUERY_DOC_COLUMNS)
+    return rows.filter(cond).select(*QUERY_DOC_COLUMNS).distinct()
 
 
 def query_metrics(docs: DataFrame) -> DataFrame:
@@ -184,7 +190,7 @@ def breach_rule_counts(flagged_with_rules: DataFrame) -> DataFrame:
 
 def breaches_by_queue_day(scoped: DataFrame, th: QueryThresholds = QueryThresholds()) -> DataFrame:
     """Per queue and UTC day: screened queries, flagged queries and the flagged share."""
-    rows = with_rules(screened(scoped), th)
+    rows = with_rules(screened(scoped.distinct()), th)
     return rows.groupBy("queue", F.to_date("startTimeInDate").alias("day")).agg(
         F.count(F.lit(1)).alias("queries"),
         F.sum(F.col("breached").cast("bigint")).alias("flagged"),

@@ -13,7 +13,7 @@ from datetime import datetime, timedelta, timezone
 REPORT_AS_OF = datetime(2026, 12, 31, tzinfo=timezone.utc)
 # Default look-back of apps, queries and hosts, in days.
 DEFAULT_DAYS = 30
-# Default cap on selected events before they are folded into apps.
+# Default length of the list of newest events; no other job limits its events unless asked.
 DEFAULT_MAX_EVENTS = 1_000_000
 # Default safety buffer of the savings reports, in percent.
 DEFAULT_BUFFER = 20
@@ -55,15 +55,6 @@ class TimeWindow:
         start = _utc(start) if start is not None else end - timedelta(days=days)
         return cls(start, end)
 
-    @property
-    def start_naive(self) -> datetime:
-        """Start as a naive UTC datetime, for literals in a UTC session."""
-        return self.start.replace(tzinfo=None)
-
-    @property
-    def end_naive(self) -> datetime:
-        return self.end.replace(tzinfo=None)
-
 
 @dataclass(frozen=True)
 class QueryThresholds:
@@ -106,9 +97,14 @@ class CostlyAppLimits:
 
 @dataclass(frozen=True)
 class EventSelection:
-    """Which summary events feed an app extract."""
+    """Which summary events feed an app extract.
+
+    A ``max_events`` of 0 or less takes all. A null ``cluster`` selects nothing;
+    ``all_clusters`` takes every cluster, whatever ``cluster`` says.
+    """
 
     app_type: int
     cluster: str | None = "default"
     window: TimeWindow = field(default_factory=TimeWindow.resolve)
-    max_events: int = DEFAULT_MAX_EVENTS
+    max_events: int = 0
+    all_clusters: bool = False

@@ -21,7 +21,8 @@ from fleetlens.operators.extracts import COLUMN_TYPES, extract_apps, extract_for
 from fleetlens.operators.scoring import SCORE_COLUMNS, is_costly, scored_candidates
 from fleetlens.operators.scoring import tuning_candidates as _tuning_candidates
 from fleetlens.params import (
-    APP_TYPE_HIVE, APP_TYPE_MR, APP_TYPE_SPARK, APP_TYPES, DEFAULT_MAX_EVENTS, EventSelection, TimeWindow,
+    APP_TYPE_HIVE, APP_TYPE_MR, APP_TYPE_SPARK, APP_TYPES, DEFAULT_MAX_EVENTS, CostlyAppLimits, EventSelection,
+    ScoreWeights, TimeWindow,
 )
 from fleetlens.plans.sqltext import AS_OF, MONTH_BEFORE, normal_cdf
 from fleetlens.session import run_folder
@@ -30,8 +31,8 @@ from fleetlens.sources.tables import read_table
 
 
 def selection(app_type: int = APP_TYPE_SPARK, cluster: str | None = "default", start=None, end=None, days: int = 30,
-              now=None, max_events: int = DEFAULT_MAX_EVENTS) -> EventSelection:
-    return EventSelection(app_type, cluster, TimeWindow.resolve(start, end, days, now), max_events)
+              now=None, max_events: int = 0, all_clusters: bool = False) -> EventSelection:
+    return EventSelection(app_type, cluster, TimeWindow.resolve(start, end, days, now), max_events, all_clusters)
 
 
 def _selected(spark, data_dir, sel: EventSelection) -> DataFrame:
@@ -57,7 +58,7 @@ def summary_events(spark: SparkSession, data_dir: str, **opts) -> DataFrame:
 
 def latest_events(spark: SparkSession, data_dir: str, **opts) -> DataFrame:
     """The newest ``max_events`` selected events, numbered from the newest."""
-    sel = selection(**opts)
+    sel = selection(**{"max_events": DEFAULT_MAX_EVENTS, **opts})
     return ev.latest_events(_selected(spark, data_dir, sel), sel.max_events)
 
 
@@ -127,9 +128,18 @@ def unordered_extract(spark: SparkSession, data_dir: str, **opts) -> DataFrame:
 
 
 def extract(spark: SparkSession, data_dir: str, out: str | None = None, overwrite: bool = False,
-            flat_out: str | None = None, sort_by: str = "memorySeconds", **opts) -> DataFrame:
-    """The extract of one app type ordered by ``sort_by`` descending, then id; optionally written as JSON (and flat CSV)."""
-    result = order_extract(unordered_extract(spark, data_dir, **opts), sort_by)
+            flat_out: str | None = None, sort_by: str = "memorySeconds", ascending: bool = False,
+            with_insights: bool = False, with_annotation: bool = False, **opts) -> DataFrame:
+    """The extract of one app type in order of ``sort_by``, then id; optionally written as JSON (and flat CSV).
+
+    ``with_insights`` adds each app's insight events, ``with_annotation`` the rest of its document.
+    """
+    result = unordered_extract(spark, data_dir, **opts)
+    if with_insights:
+        result = result.join(app_insights(spark, data_dir, **opts), "id", "left")
+    if with_annotation:
+        result = result.join(full_annotation(spark, data_dir, **opts), "id", "left")
+    result = order_extract(result, sort_by, ascending)
     if out is not None:
         write_extract_json(result.orderBy("position"), out, overwrite)
     if flat_out is not None:
@@ -153,9 +163,10 @@ def extract_hive_apps(spark: SparkSession, data_dir: str, **opts) -> DataFrame:
     return extract(spark, data_dir, **opts)
 
 
-def tuning_candidates(spark: SparkSession, data_dir: str, csv_out: str | None = None, **opts) -> DataFrame:
-    """Costly apps of one type, scored and ranked; optionally written as a scores CSV."""
-    result = _tuning_candidates(unordered_extract(spark, data_dir, **opts))
+def tuning_candidates(spark: SparkSession, data_dir: str, csv_out: str | None = None,
+                      limits: CostlyAppLimits = CostlyAppLimits(), weights: ScoreWeights = ScoreWeights(), **opts) -> DataFrame:
+    """Apps of one type over the cost ``limits``, scored by ``weights`` and ranked; optionally written as a scores CSV."""
+    result = _tuning_candidates(unordered_extract(spark, data_dir, **opts), limits, weights)
     if csv_out is not None:
         write_csv(result.orderBy("position"), csv_out)
     return result
@@ -170,13 +181,24 @@ def extract_schema(app_type: int) -> T.StructType:
     return T._parse_datatype_string(ddl)
 
 
-def score_extract_file(spark: SparkSession, path: str, app_type: int, csv_out: str | None = None) -> DataFrame:
-    """Score an extract written earlier (JSON lines or one JSON array) instead of extracting again."""
-    saved = read_extract_json(spark, path, extract_schema(app_type))
-    fill = {"duration": 0, "memorySeconds": 0, "vcoreSeconds": 0}
-    saved = saved.fillna(fill)
-    if "recommendations" in saved.columns:
-        saved = saved.withColumn("recommendations", F.coalesce("recommendations", F.array().cast(COLUMN_TYPES["recommendations"])))
+# Values of extract fields of an app without a document.
+ABSENT_FIELDS = {
+    "user": "-", "queue": "-", "requestUser": "-", "queryString": "-", "tezId": "", "generatingQueryType": "",
+    "duration": 0, "memorySeconds": 0, "vcoreSeconds": 0, "totalMapSlotDuration": 0, "totalReduceSlotDuration": 0,
+}
+
+
+def score_extract_file(spark: SparkSession, path: str, app_type: int, csv_out: str | None = None,
+                       one_array: bool = False) -> DataFrame:
+    """Score an extract written earlier (JSON lines, or ``one_array``) instead of extracting again.
+
+    Fields that the file lacks get the values an extract gives to apps without a document.
+    """
+    saved = read_extract_json(spark, path, extract_schema(app_type), one_array)
+    saved = saved.fillna({c: v for c, v in ABSENT_FIELDS.items() if c in saved.columns})
+    for name in ("recommendations", "mrJobIds"):
+        if name in saved.columns:
+            saved = saved.withColumn(name, F.coalesce(name, F.array().cast(COLUMN_TYPES[name])))
     result = _tuning_candidates(saved)
     if csv_out is not None:
         write_csv(result.orderBy("position"), csv_out)
@@ -216,12 +238,11 @@ def flat_recommendations(spark: SparkSession, data_dir: str, csv_out: str | None
 
 def recommendation_frequency(spark: SparkSession, data_dir: str, **opts) -> DataFrame:
     """How often each setting is recommended across a type's apps, and for how many apps."""
-    apps = _apps(spark, data_dir, selection(**opts))
-    entries = apps.select("id", F.explode("recommendations").alias("r"))
-    return entries.groupBy(F.col("r.conf").alias("conf")).agg(
+    entries = event_recommendations(spark, data_dir, **opts)
+    return entries.groupBy("conf").agg(
         F.count(F.lit(1)).alias("recommendations"),
-        F.countDistinct("id").alias("apps"),
-        F.countDistinct("r.recommendedValue").alias("distinct_values"),
+        F.countDistinct("entity_id").alias("apps"),
+        F.countDistinct("recommendedValue").alias("distinct_values"),
     )
 
 
@@ -241,9 +262,10 @@ def extract_all_types(spark: SparkSession, data_dir: str, out: str | None = None
     return result
 
 
-def tuning_candidates_all_types(spark: SparkSession, data_dir: str, **opts) -> DataFrame:
+def tuning_candidates_all_types(spark: SparkSession, data_dir: str, limits: CostlyAppLimits = CostlyAppLimits(),
+                                weights: ScoreWeights = ScoreWeights(), **opts) -> DataFrame:
     """Tuning candidates of every type, statistics and positions taken within each type."""
-    scored = _tuning_candidates(extract_all_types(spark, data_dir, **opts), by=["app_type"])
+    scored = _tuning_candidates(extract_all_types(spark, data_dir, **opts), limits, weights, by=["app_type"])
     return scored.drop("recommendations", "mrJobIds")
 
 
@@ -284,14 +306,11 @@ UPSERT_COLUMNS = ["app_type", "id", "user", "queue", "startTime", "duration", "m
 def upsert_extract(spark: SparkSession, table_path: str, new: DataFrame) -> DataFrame:
     """Merge ``new`` into the standing extract table at ``table_path`` and return the table.
 
-    The table is partitioned by a hash bucket of (app_type, id); a merge rewrites only
-    the buckets holding a new row. Re-running a merge with the same rows gives the
-    same table.
+    A merge writes only the new rows. Re-running a merge with the same rows gives the same table.
     """
-    from fleetlens.streaming.tables import KeyedTable, hash_bucket
+    from fleetlens.streaming.tables import KeyedTable
 
-    keys = ["app_type", "id"]
-    table = KeyedTable(spark, table_path, keys, hash_bucket(keys))
+    table = KeyedTable(spark, table_path, ["app_type", "id"])
     table.upsert(new.select(*UPSERT_COLUMNS))
     return table.read().select(*UPSERT_COLUMNS)
 
@@ -342,7 +361,7 @@ HIVE_MR_ROLLUP_SQL = (
     "CAST(coalesce(sum(j.vcoreSeconds), 0) AS BIGINT) AS vcoreSeconds FROM q LEFT JOIN d j ON j.id = q.job GROUP BY q.id"
 )
 
-def _parsed_sql(app_type: int, max_events: int = DEFAULT_MAX_EVENTS) -> str:
+def _parsed_sql(app_type: int, max_events: int = 0) -> str:
     """CTEs ``p`` (capped events with user, queue and setting keys) and ``r`` (one row per setting)."""
     cap = f"rn <= {max_events}" if max_events > 0 else "true"
     return (
@@ -362,7 +381,7 @@ def _parsed_sql(app_type: int, max_events: int = DEFAULT_MAX_EVENTS) -> str:
     )
 
 
-def apps_sql(app_type: int, max_events: int = DEFAULT_MAX_EVENTS) -> str:
+def apps_sql(app_type: int, max_events: int = 0) -> str:
     """One row per app: oldest non-empty user and queue, entries newest event first, payload order within."""
     return (
         _parsed_sql(app_type, max_events) + ", u AS (SELECT id, "

@@ -103,7 +103,7 @@ def usage_vs_spec(spark: SparkSession, data_dir: str, percentile: int = 100, rol
                   **window) -> DataFrame:
     """Used cores and memory at a percentile against each kept host's installed specs."""
     hosts = cap.select_hosts(_hosts(spark, data_dir), role)
-    return cap.usage_vs_spec(hosts, cap.usage_percentiles(_samples(spark, data_dir, **window)), percentile)
+    return cap.usage_vs_spec(hosts, _samples(spark, data_dir, **window), percentile)
 
 
 def series_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,8 +169,8 @@ def sizing_report(spark: SparkSession, data_dir: str, percentile: int = 100, rol
     """The sizing job as one long text table of sections.
 
     ``identity`` (per report, cluster attributes), ``fleet`` (per report, hosts without
-    the role and their totals and means), ``usage`` (per host of the inventory, use at
-    the percentile against specs) and ``series`` (per report host, hourly points).
+    the role and their totals and means), ``usage`` (per report host that the
+    inventory knows, use at the percentile against specs) and ``series`` (per report host, hourly points).
     Columns: report_instance_id, section, host, ts, label, value.
     """
     parsed = _parsed(spark, data_dir)
@@ -186,9 +186,10 @@ def sizing_report(spark: SparkSession, data_dir: str, percentile: int = 100, rol
              F.lit(None).cast("timestamp").alias("ts"), "label", "value")
     usage_cols = ["cores_used", "memory_used", "disk_used", "spec_cores", "spec_memory", "spec_disk"]
     usage = usage_vs_spec(spark, data_dir, percentile, role, **window)
-    usage_rows = usage.selectExpr(
-        "host", f"stack({len(usage_cols)}, " + ", ".join(f"'{c}', cast({c} as string)" for c in usage_cols) + ") as (label, value)",
-    ).select(F.lit(None).cast("string").alias("report_instance_id"), F.lit("usage").alias("section"), "host",
+    listed = rep.report_hosts(parsed).select("report_instance_id", "host").distinct()
+    usage_rows = usage.join(listed, "host").selectExpr(
+        "report_instance_id", "host", f"stack({len(usage_cols)}, " + ", ".join(f"'{c}', cast({c} as string)" for c in usage_cols) + ") as (label, value)",
+    ).select("report_instance_id", F.lit("usage").alias("section"), "host",
              F.lit(None).cast("timestamp").alias("ts"), "label", "value")
     series = rep.report_host_series(parsed).selectExpr(
         "report_instance_id", "'series' as section", "host", "ts",

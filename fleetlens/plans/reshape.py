@@ -18,7 +18,6 @@ def wide_to_long(spark: SparkSession, data_dir: str, **opts) -> DataFrame:
     """The wide table of ``nested_to_wide`` melted back to one row per cell.
 
     The wide table is written to the shared folder first, as a delivered
-    spreadsheet would be stored: the melt then reads stored rows instead of
-    re-deriving hundreds of columns inside one projection.
+    spreadsheet would be stored: the melt then reads stored rows.
     """
     return rs.wide_to_long(materialize(nested_to_wide(spark, data_dir, **opts), "wide_table"))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,18 +24,10 @@ def write_extract_json(extract: DataFrame, path: str, overwrite: bool = False, p
     writer.json(path)
 
 
-def read_extract_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read an extract written as JSON lines or as one JSON array, with a declared schema.
-
-    A file whose text starts with ``[`` is read as one multi-line array; Spark's JSON
-    reader then yields one row per element, so both layouts give the same rows.
-    """
+def read_extract_json(spark: SparkSession, path: str, schema: T.StructType, one_array: bool = False) -> DataFrame:
+    """Read an extract with a declared schema: JSON lines, or files that hold ``one_array`` of apps each."""
     reader = spark.read.schema(schema).option("timestampFormat", EXTRACT_TIMESTAMP_FORMAT)
-    lines = reader.json(path)
-    arrays = reader.option("multiLine", "true").json(path)
-    starts = spark.read.text(path, wholetext=False).limit(1).collect()
-    is_array = bool(starts) and starts[0][0].lstrip().startswith("[")
-    return arrays if is_array else lines
+    return reader.option("multiLine", str(one_array).lower()).json(path)
 
 
 def write_csv(df: DataFrame, path: str, overwrite: bool = True, missing: str = "") -> None:
@@ -50,7 +40,8 @@ def write_csv(df: DataFrame, path: str, overwrite: bool = True, missing: str = "
         else F.col(f.name) for f in df.schema.fields
     ])
     (flat.write.mode("overwrite" if overwrite else "errorifexists")
-     .option("header", "true").option("nullValue", missing).option("emptyValue", "\"\"").csv(path))
+     .option("header", "true").option("nullValue", missing).option("emptyValue", "").option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
 def read_listing_tsv(spark: SparkSession, path: str) -> DataFrame:
@@ -80,7 +71,3 @@ def scan_jdbc(spark: SparkSession, url: str, table: str, partition_column: str |
         reader = (reader.option("partitionColumn", partition_column).option("lowerBound", str(lower))
                   .option("upperBound", str(upper)).option("numPartitions", str(partitions)))
     return reader.load()
-
-
-def schema_json(schema: T.StructType) -> str:
-    return json.dumps(schema.jsonValue())

@@ -3,9 +3,8 @@
 Each job reads its table folder as a file stream (new Parquet files are new input),
 keeps exact state in the checkpoint, and writes through ``foreachBatch``:
 
-* apps and hours are upserted into a table partitioned by app-id bucket or by day,
-  rewriting only the partitions a micro-batch touches; a replayed micro-batch
-  rewrites the same rows and changes nothing;
+* apps and hours are upserted into a table that appends each micro-batch under a new
+  version; a replayed micro-batch adds the same rows again and changes nothing;
 * flagged queries are appended under a folder named by the batch id, which a
   replay overwrites, so no row is lost or repeated after a restart.
 
@@ -24,7 +23,7 @@ from fleetlens.operators.capacity import SAMPLE_COLUMNS
 from fleetlens.params import APP_TYPE_SPARK, EventSelection, QueryThresholds, TimeWindow
 from fleetlens.session import run_folder
 from fleetlens.sources.tables import table_path
-from fleetlens.streaming.tables import KeyedTable, by_day, hash_bucket
+from fleetlens.streaming.tables import KeyedTable
 from fleetlens.plans import apps as app_plans
 from fleetlens.plans import capacity as capacity_plans
 from fleetlens.plans import screening as screening_plans
@@ -54,13 +53,13 @@ HOUR_KEYS = ["host", "resource", "hour"]
 
 
 def app_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The per-app recommendations table, partitioned by a hash bucket of the app id."""
-    return KeyedTable(spark, path, APP_KEYS, hash_bucket(APP_KEYS))
+    """The per-app recommendations table."""
+    return KeyedTable(spark, path, APP_KEYS)
 
 
 def hour_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The hourly rollup table, partitioned by day, so late samples rewrite only their day."""
-    return KeyedTable(spark, path, HOUR_KEYS, by_day("hour"))
+    """The hourly rollup table."""
+    return KeyedTable(spark, path, HOUR_KEYS)
 
 
 def start_app_recommendations(spark: SparkSession, events_path: str, output: str, checkpoint: str,
@@ -123,7 +122,8 @@ def start_flagged_queries(spark: SparkSession, docs_path: str, output: str, chec
 
 
 def read_flagged_output(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).select(*STREAM_FLAGGED_COLUMNS)
+    schema = "queryId string, link string, userName string, queue string, startTime timestamp, duration bigint, message string"
+    return spark.read.schema(schema).parquet(output).select(*STREAM_FLAGGED_COLUMNS)
 
 
 def streaming_app_recommendations(spark: SparkSession, data_dir: str, app_type: int = APP_TYPE_SPARK,
@@ -160,11 +160,7 @@ def streaming_flagged_queries(spark: SparkSession, data_dir: str, start=None, en
     output, checkpoint = output or f"{run}/flagged", checkpoint or f"{run}/checkpoint"
     window = TimeWindow.resolve(start, end, days, now)
     start_flagged_queries(spark, table_path(data_dir, "query_docs"), output, checkpoint, window, thresholds).awaitTermination()
-    try:
-        return read_flagged_output(spark, output)
-    except Exception:
-        return spark.createDataFrame(
-            [], "queryId string, link string, userName string, queue string, startTime timestamp, duration bigint, message string")
+    return read_flagged_output(spark, output)
 
 
 # Reference SQL (DuckDB) for the default parameters: once all input has arrived, each

@@ -1,83 +1,52 @@
-"""A table kept current by upserts: Parquet partitioned so that an upsert rewrites little.
+"""A table kept current by upserts: every upsert appends its rows under a new version.
 
-Rows are stored partitioned by a column derived from their key (a hash bucket of an
-app id, the day of an hour). An upsert rewrites only the partitions that hold a
-changed key: the current rows of those partitions lose the changed keys, gain the new
-rows, are written to a staging folder, and replace their partitions through Spark's
-dynamic partition overwrite, one file per partition. Replaying an upsert with the
-same rows gives the same table, so a retried micro-batch or merge changes nothing.
+Readers take the newest version of each key. Nothing that is stored is ever changed, so a
+crash during an upsert loses no row: the retry writes the same rows under the next version,
+which then hides whatever the first attempt left. An upsert costs only its own rows; a
+table read often can be copied without its old versions from time to time.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-PART = "_part"
-# Number of hash buckets of a table partitioned by key hash.
-DEFAULT_BUCKETS = 64
-
-
-def hash_bucket(keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Callable[[], Column]:
-    """Partition by a hash bucket of the key columns."""
-    return lambda: F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-
-
-def by_day(column: str) -> Callable[[], Column]:
-    """Partition by the UTC day (yyyymmdd) of a timestamp key column."""
-    return lambda: F.date_format(F.col(column), "yyyyMMdd").cast("int")
+VERSION = "_v"
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], partition: Callable[[], Column]):
+    """The table at ``path`` with one current row for each value of ``keys``; it has one writer at a time."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
-        self.partition = partition
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        return root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
+    def versions(self) -> list[int]:
+        """Versions that are stored, whether or not their upsert came to its end."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+        return sorted(int(n.partition("=")[2]) for n in names if n.startswith(f"{VERSION}="))
 
-    def exists(self) -> bool:
-        """True once a partition has been written."""
-        fs, jvm = self._fs()
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        if not fs.exists(root):
-            return False
-        return any(status.getPath().getName().startswith(f"{PART}=") for status in fs.listStatus(root))
+    def upsert(self, changed: DataFrame) -> None:
+        """Replace the rows whose keys appear in ``changed`` and add the new ones."""
+        version = max(self.versions(), default=0) + 1
+        changed.write.parquet(f"{self.path}/{VERSION}={version}")
 
     def read(self) -> DataFrame | None:
         """The current rows, or None before the first upsert."""
-        if not self.exists():
+        if not self.versions():
             return None
-        return self.spark.read.parquet(self.path).drop(PART)
-
-    def upsert(self, changed: DataFrame) -> None:
-        """Replace the rows whose keys appear in ``changed`` and add the new ones.
-
-        The changed rows are written once to a staging folder of this call (so the
-        upstream plan, such as a micro-batch aggregation, runs once); the touched
-        partitions are read from that copy. Partitions are replaced with dynamic
-        overwrite, which leaves every other partition and the staging folder alone.
-        """
-        run = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        changed.withColumn(PART, self.partition()).write.parquet(f"{run}/new")
-        new = self.spark.read.parquet(f"{run}/new")
-        touched = [r[0] for r in new.select(PART).distinct().collect()]
-        if touched:
-            rows = new
-            if self.exists():
-                current = self.spark.read.parquet(self.path).withColumn(PART, F.col(PART).cast("int")).filter(
-                    F.col(PART).isin(touched))
-                merged = current.join(new.select(*self.keys), self.keys, "left_anti").unionByName(new)
-                merged.write.parquet(f"{run}/merged")
-                rows = self.spark.read.parquet(f"{run}/merged")
-            (rows.repartition(PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(PART).parquet(self.path))
-        fs, jvm = self._fs()
-        fs.delete(jvm.org.apache.hadoop.fs.Path(run), True)
+        stored = self.spark.read.parquet(self.path)
+        rest = [c for c in stored.columns if c not in (*self.keys, VERSION)]
+        newest = stored.groupBy(*self.keys).agg(F.max_by(F.struct(*rest), VERSION).alias("row"))
+        return newest.select(*[F.col(c) if c in self.keys else F.col(f"row.{c}") for c in stored.columns if c != VERSION])
+
+    def copy_current(self, path: str) -> "KeyedTable":
+        """A new table at ``path`` with the current rows only."""
+        copy = KeyedTable(self.spark, path, self.keys)
+        copy.upsert(self.read())
+        return copy

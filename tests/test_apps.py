@@ -281,7 +281,17 @@ def test_insights_on_odd_tables(spark):
 
 @pytest.mark.parametrize("max_events", [1_000_000, 25])
 def test_all_types_extract_is_the_union_of_single_types(spark, max_events):
-    from fleetlens.operators.extracts import to_all_types_row
+    from pyspark.sql import functions as F
+
+    from fleetlens.operators.extracts import ALL_TYPES_COLUMNS, COLUMN_TYPES
+
+    def to_all_types_row(extract, app_type):
+        present = set(extract.columns)
+        return extract.select(*[
+            F.lit(app_type).cast("int").alias(c) if c == "app_type"
+            else (F.col(c) if c in present else F.lit(None).cast(COLUMN_TYPES[c]).alias(c))
+            for c in ALL_TYPES_COLUMNS
+        ])
 
     folder = _odd_dir()
     together = apps.extract_all_types(spark, folder, max_events=max_events)

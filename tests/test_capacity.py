@@ -6,6 +6,7 @@ import datetime as dt
 import math
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,22 +21,25 @@ def ts(hour, minute=0):
     return dt.datetime(2026, 12, 1, hour, minute, tzinfo=dt.timezone.utc)
 
 
-@pytest.mark.parametrize("in_memory", [1_000_000, 0])
-def test_percentiles_worked_example(spark, in_memory):
+def test_percentiles_worked_example(spark):
     rows = [("h1", "CPU", ts(i), 100.0, float(v)) for i, v in enumerate([10, 20, 30, 40, 50])]
     # An identical repeated sample and a null use change nothing.
     rows += [("h1", "CPU", ts(0), 100.0, 10.0), ("h1", "CPU", ts(9), 100.0, None)]
-    got = cap.usage_percentiles(spark.createDataFrame(rows, SAMPLE_SCHEMA), in_memory).first()
+    got = cap.usage_percentiles(spark.createDataFrame(rows, SAMPLE_SCHEMA)).first()
     assert (got["p80"], got["p95"], got["p100"]) == (42.0, 48.0, 50.0)
 
 
-def test_distributed_percentiles_match_in_memory_ones(spark, sf001):
+def test_percentiles_match_those_of_each_series(spark, sf001):
     samples = plans._samples(spark, sf001)
-    fast = {r["host"] + r["resource"]: tuple(r)[2:] for r in cap.usage_percentiles(samples).collect()}
-    ranked = {r["host"] + r["resource"]: tuple(r)[2:] for r in cap.usage_percentiles(samples, 0).collect()}
-    assert fast.keys() == ranked.keys()
-    for key, values in fast.items():
-        assert all(math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-9) for a, b in zip(values, ranked[key])), key
+    series = {}
+    for r in samples.distinct().collect():
+        if r["used"] is not None:
+            series.setdefault((r["host"], r["resource"]), []).append(r["used"])
+    got = {(r["host"], r["resource"]): r for r in cap.usage_percentiles(samples).collect()}
+    assert got.keys() == series.keys()
+    for key, values in series.items():
+        for p in cap.PERCENTILES:
+            assert math.isclose(got[key][f"p{p}"], np.percentile(values, p), rel_tol=1e-9), (key, p)
 
 
 def test_approx_percentiles_rank_error(spark):

@@ -92,7 +92,7 @@ def test_nested_to_wide_round_trip(spark):
     rows = [("a", ["x", "y"], [{"k": "1 2"}], 3), ("b", [], [{"k": "3"}, {"k": "4"}], None)]
     df = spark.createDataFrame(rows, "id string, tags array<string>, notes array<struct<k:string>>, n int")
     wide = nested_to_wide(df)
-    assert wide.columns == ["row_id", "*tags", "notes[0]", "notes[1]", "n"]
+    assert wide.columns == ["row_id", "*tags", "notes", "n"]
     cells = {(r["row_id"], r["header"]): r["value"] for r in wide_to_long(wide).collect()}
-    assert cells[("a", "*tags")] == "x;y" and cells[("b", "notes[1]")] == '{"k":"4"}'
-    assert ("a", "notes[1]") not in cells and ("b", "n") not in cells
+    assert cells[("a", "*tags")] == "x;y" and cells[("b", "notes")] == '[{"k":"3"},{"k":"4"}]'
+    assert ("b", "n") not in cells

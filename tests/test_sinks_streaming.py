@@ -51,7 +51,7 @@ def test_extract_reads_back_from_a_json_array(spark, sf001, scratch):
     os.makedirs(path)
     with open(os.path.join(path, "extract.json"), "w") as f:
         json.dump(rows, f)
-    back = read_extract_json(spark, path, apps.extract_schema(0))
+    back = read_extract_json(spark, path, apps.extract_schema(0), one_array=True)
     assert _sorted_rows(back) == _sorted_rows(extract)
 
 
