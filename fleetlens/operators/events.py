@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.json_text import last_of_each_key, strict_json
@@ -121,6 +121,29 @@ def event_count(selected: DataFrame) -> DataFrame:
     return selected.agg(F.count(F.lit(1)).alias("n"))
 
 
+# Arrival numbers are looked at in runs of so many.
+ARRIVAL_RUN = 1 << 17
+
+
+def late_event_share(selected: DataFrame, run: int = ARRIVAL_RUN) -> DataFrame:
+    """Per app type and UTC day, the share of events that arrived after a newer event of their app.
+
+    ``selected`` has app_type, entity_id, seq (the order of arrival) and created_at. The newest
+    time seen so far is carried over runs of arrival numbers, so that an app with a large share
+    of all events is the work of many tasks. Events without an app id are never late.
+    """
+    rows = selected.select("app_type", "entity_id", "seq", "created_at", F.floor(F.col("seq") / run).alias("run"))
+    app = ["app_type", "entity_id"]
+    earlier_runs = Window.partitionBy(*app).orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    newest = rows.groupBy(*app, "run").agg(F.max("created_at").alias("newest")).select(
+        *app, "run", F.max("newest").over(earlier_runs).alias("before_run"))
+    inside = Window.partitionBy(*app, "run").orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
+    late = F.coalesce(F.col("entity_id").isNotNull() & (F.greatest("before_run", "in_run") > F.col("created_at")), F.lit(False))
+    judged = rows.withColumn("in_run", F.max("created_at").over(inside)).join(newest, [*app, "run"], "left")
+    return judged.groupBy("app_type", F.to_date("created_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(late).alias("late"), (F.count_if(late) / F.count(F.lit(1))).alias("late_share"))
+
+
 def event_names(events: DataFrame) -> DataFrame:
     """Distinct non-null event names over the whole table."""
     return events.select("event_name").filter(F.col("event_name").isNotNull()).distinct()

@@ -66,3 +66,48 @@ def tenant_quota_usage(snapshot: DataFrame) -> DataFrame:
         F.when(F.col("DSQUOTA") > 0, F.col("bytes") / F.col("DSQUOTA")).alias("space_share"),
         F.when(F.col("NSQUOTA") > 0, F.col("names") / F.col("NSQUOTA")).alias("name_share"),
     )
+
+
+def tenant_growth(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Change in bytes and paths of each (project, tenant) between two snapshots, against its quotas.
+
+    A tenant that one snapshot lacks counts 0 there. Quotas are the smallest positive ones of
+    the tenant's roots in the later snapshot.
+    """
+    sides = before.select("project", "tenant", "FileSize", F.lit(0).alias("later"), "is_parent", "DSQUOTA", "NSQUOTA").unionByName(
+        after.select("project", "tenant", "FileSize", F.lit(1).alias("later"), "is_parent", "DSQUOTA", "NSQUOTA"))
+
+    def total(value, later: int):
+        return F.coalesce(F.sum(F.when(F.col("later") == later, value)), F.lit(0)).cast("bigint")
+
+    def quota(name: str):
+        return F.min(F.when((F.col("later") == 1) & F.col("is_parent") & (F.col(name) > 0), F.col(name))).alias(name)
+
+    sums = sides.groupBy("project", "tenant").agg(
+        total(F.col("FileSize"), 0).alias("bytes_before"), total(F.col("FileSize"), 1).alias("bytes_after"),
+        total(F.lit(1), 0).alias("paths_before"), total(F.lit(1), 1).alias("paths_after"), quota("DSQUOTA"), quota("NSQUOTA"))
+    grown = sums.withColumns({n: F.col(f"{n[:5]}_after") - F.col(f"{n[:5]}_before") for n in ("bytes_change", "paths_change")})
+    return grown.select(
+        "project", "tenant", "bytes_before", "bytes_after", "bytes_change", "paths_before", "paths_after", "paths_change", "DSQUOTA", "NSQUOTA",
+        (F.col("bytes_change") / F.col("DSQUOTA")).alias("space_growth"), (F.col("paths_change") / F.col("NSQUOTA")).alias("name_growth"))
+
+
+def directory_usage(listing: DataFrame) -> DataFrame:
+    """Files, bytes and files smaller than a block anywhere below every directory, the root included.
+
+    Rows are first summed by the directory that holds them, so only one row per directory and
+    task is repeated for each of its ancestors.
+    """
+    parts = F.filter(F.split("Path", "/"), lambda c: (c != "") & (c != "."))
+    size, block = decimal_text_to_long(F.col("FileSize")), F.trim("PreferredBlockSize").try_cast("double")
+    rows = valid_size(listing).select(
+        parts.alias("parts"), F.coalesce(F.startswith("Permission", F.lit("d")), F.lit(False)).alias("is_dir"), size.alias("size"),
+        F.coalesce(is_decimal_text(F.col("PreferredBlockSize")) & (size < block), F.lit(False)).alias("small"))
+    held = rows.filter(F.col("is_dir") | (F.size("parts") > 0)).select(
+        F.when(F.col("is_dir"), F.col("parts")).otherwise(F.slice("parts", 1, F.greatest(F.size("parts") - 1, F.lit(0)))).alias("parts"),
+        (~F.col("is_dir")).cast("bigint").alias("files"), F.when(F.col("is_dir"), 0).otherwise(F.col("size")).alias("bytes"),
+        (~F.col("is_dir") & F.col("small")).cast("bigint").alias("small_files"))
+    sums = lambda: [F.sum(c).cast("bigint").alias(c) for c in ("files", "bytes", "small_files")]
+    below = held.groupBy("parts").agg(*sums()).select("*", F.explode(F.sequence(F.lit(0), F.size("parts"))).alias("depth"))
+    named = below.withColumn("directory", F.concat(F.lit("/"), F.array_join(F.slice("parts", 1, F.col("depth")), "/")))
+    return named.groupBy("directory", "depth").agg(*sums())

@@ -67,6 +67,12 @@ def event_count(spark: SparkSession, data_dir: str, **opts) -> DataFrame:
     return ev.event_count(_selected(spark, data_dir, selection(**opts)))
 
 
+def late_event_share(spark: SparkSession, data_dir: str, **opts) -> DataFrame:
+    """Per app type and day, how many selected events came after newer ones of their app."""
+    sels = [selection(**{**opts, "app_type": app_type}) for app_type in APP_TYPES]
+    return ev.late_event_share(ev.summary_events_of_types(read_table(spark, data_dir, "app_events"), sels))
+
+
 def event_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct event names over the whole event table."""
     return ev.event_names(read_table(spark, data_dir, "app_events"))

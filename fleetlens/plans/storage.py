@@ -38,6 +38,17 @@ def tenant_quota_usage(spark: SparkSession, data_dir: str, run_ts: int = DEFAULT
     return ls.tenant_quota_usage(fs_snapshot(spark, data_dir, run_ts))
 
 
+def tenant_growth(spark: SparkSession, data_dir: str, run_ts: int = DEFAULT_RUN_TS) -> DataFrame:
+    """How much each tenant grew between the two stored listings, against its quotas."""
+    before, after = (ls.fs_snapshot(read_table(spark, data_dir, t), run_ts) for t in ("fs_listing", "fs_listing_later"))
+    return ls.tenant_growth(before, after)
+
+
+def directory_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where space and small files pile up: totals below every directory of the listing."""
+    return ls.directory_usage(read_table(spark, data_dir, "fs_listing"))
+
+
 def time_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest and latest start of the feature-usage documents."""
     return docs.time_coverage(read_table(spark, data_dir, "cluster_docs"))

@@ -166,3 +166,30 @@ def test_extract_options_change_the_result(spark, sf0001):
     assert {r["score"] for r in none.collect()} == {0.0} != {r["score"] for r in plain.collect()}
     count = lambda **o: apps.event_count(spark, sf0001, **o).first()[0]
     assert count(all_clusters=True) > count() > count(cluster=None) == 0
+
+
+def test_late_events_within_and_across_runs_of_arrival(spark):
+    hours = {1: 10, 2: 12, 3: 11, 4: 12}
+    rows = [(2, "a", seq, AT.replace(hour=h)) for seq, h in hours.items()] + [(2, "b", 5, AT.replace(hour=1))]
+    selected = spark.createDataFrame(rows, "app_type int, entity_id string, seq long, created_at timestamp")
+    for run in (1, 2, 100):
+        row = events.late_event_share(selected, run).first()
+        assert (row["events"], row["late"], row["late_share"]) == (5, 1, 0.2)
+
+
+LISTING = "Path string, FileSize string, NSQUOTA string, DSQUOTA string, Permission string, PreferredBlockSize string"
+
+
+def test_growth_of_tenants(spark):
+    before = spark.createDataFrame([("/p/t", "0", "10", "100", "d", "0"), ("/p/t/f", "5", "-1", "-1", "-", "8"), ("/p/gone/f", "7", "", "", "-", "8")], LISTING)
+    after = spark.createDataFrame([("/p/t", "0", "-1", "200", "d", "0"), ("/p/t/f", "25", "-1", "-1", "-", "8")], LISTING)
+    got = {r["tenant"]: r for r in listing.tenant_growth(listing.fs_snapshot(before, 1), listing.fs_snapshot(after, 2)).collect()}
+    assert (got["t"]["bytes_change"], got["t"]["paths_change"], got["t"]["DSQUOTA"], got["t"]["NSQUOTA"], got["t"]["space_growth"]) == (20, 0, 200, None, 0.1)
+    assert (got["gone"]["bytes_change"], got["gone"]["paths_after"], got["gone"]["name_growth"]) == (-7, 0, None)
+
+
+def test_usage_below_every_directory(spark):
+    rows = [("/a//b/", "0", "", "", "drwx", "0"), ("/a/./b/f", "5", "", "", "-rw", "8"), ("/a/b/f", "9", "", "", "-rw", "8"),
+            ("/c/x", "1", "", "", "-rw", "abc"), ("/e", "0", "", "", "d", "0"), ("/e/bad", "abc", "", "", "-rw", "8")]
+    got = {(r["directory"], r["depth"], r["files"], r["bytes"], r["small_files"]) for r in listing.directory_usage(spark.createDataFrame(rows, LISTING)).collect()}
+    assert got == {("/", 0, 3, 15, 1), ("/a", 1, 2, 14, 1), ("/a/b", 2, 2, 14, 1), ("/c", 1, 1, 1, 0), ("/e", 1, 0, 0, 0)}
