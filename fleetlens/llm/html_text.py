@@ -19,9 +19,9 @@ from pyspark.sql.types import StringType
 
 # Elements that never hold the article.
 SKIPPED = frozenset("script style noscript template head title nav header footer aside form button select textarea iframe svg object dialog menu".split())
-# Class, id and role words of menus, adverts, notices and comments.
+# Class, id and role words of menus, adverts, notices and comments; "has-sidebar" and the like name the page around one.
 CLUTTER = re.compile(
-    r"(?i)(?:^|[\s_-])(?:ad|ads|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|sidebar|side|footer|header|masthead|"
+    r"(?i)(?:^|\s|(?<!has)(?<!with)(?<!no)[_-])(?:ad|ads|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|sidebar|side|footer|header|masthead|"
     r"cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|related|recommended|comments?|respond|disqus|login|search|"
     r"complementary|contentinfo)(?=$|[\s_-])"
 )
@@ -68,6 +68,10 @@ class TreeBuilder(HTMLParser):
         clutter = tag in SKIPPED or hidden or (tag not in ("html", "body", *ARTICLE) and bool(names) and bool(CLUTTER.search(names)))
         self.at = Element(tag, self.at, clutter)
         self.at.parent.content.append(self.at)
+        if tag == "main":  # whatever holds the main element is no clutter, such as a form around the whole page
+            holder = self.at
+            while holder := holder.parent:
+                holder.clutter = False
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -78,6 +82,12 @@ class TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.at.content.append(data)
 
+    def parse_html_declaration(self, i: int) -> int:
+        """Read ``<![...>`` as a comment, as browsers do; the base class raises on unknown section names."""
+        if self.rawdata.startswith("<![", i):
+            return self.parse_bogus_comment(i)
+        return super().parse_html_declaration(i)
+
     def leave(self, tags, barriers) -> None:
         """Leave the innermost open element of ``tags``, unless one of ``barriers`` lies before it."""
         element = self.at

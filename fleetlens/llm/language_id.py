@@ -8,7 +8,6 @@ outputs are nearly equal the decision is marked as rejected. Case is ignored.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 # Long texts are encoded in pieces, so that a piece can't serve as the dictionary of the rest.
 PIECE = 2048
 LEVEL = 6
@@ -55,7 +53,7 @@ class LanguageDictionaries:
             for texts in batches:
                 rows = []
                 for text in texts:
-                    if text is None or not names or not LETTER.search(text):
+                    if text is None or not names or not any(map(str.isalpha, text)):
                         rows.append((UNDETERMINED, 0.0, True))
                         continue
                     data = text.lower().encode()

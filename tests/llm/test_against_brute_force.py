@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from fleetlens.llm import mixing, packing, quality_rules, queries, simhash, top_k, url_templates
+from fleetlens.llm import language_id, mixing, packing, quality_rules, queries, simhash, top_k, url_templates
 from fleetlens.llm.html_text import main_text
 from fleetlens.llm.text import words
 
@@ -129,6 +129,14 @@ def test_main_text_of_a_page():
         "A title\nFirst & longest paragraph, with commas, and bold words that go on for a while.\nSecond one.\nitem")
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<![foo]><p>a", "a"), ("<p>a<![ x>b", "ab"), ("<![if !IE]><p>a<![endif]>", "a"), ("<!--[if IE]><p>no</p><![endif]--><p>a", "a"),
+    ('<div class="layout has-sidebar"><p>a</p><div class="left-sidebar">no</div></div>', "a"),
+    ("<form><nav>no</nav><main><p>a</main></form>", "a"), ("&#xFFFFFFFF;", "\ufffd"), ("<p hidden>no</p>", "")])
+def test_main_text_of_odd_markup(page, text):
+    assert main_text(page) == text
+
+
 def test_urls_by_rule_and_by_template(spark):
     urls = ["http://A.b.NET/x", "http://net", "http://x.example.net/en/1", "https://example.com/de/5?q", "ftp://notnet/en/", None, "a/b"]
     rows = url_templates.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), queries.URL_RULES).orderBy("page_id").collect()
@@ -141,6 +149,12 @@ def test_urls_by_rule_and_by_template(spark):
     assert {(r["template"], r["labelled"], r["bad"]) for r in found} == {("/spam/*", 30, 30), ("/ok/*", 40, 0)}
 
 
+def test_texts_without_letters_have_no_language(spark):
+    known = language_id.LanguageDictionaries({"en": b"the quick brown fox", "de": b"der schnelle braune fuchs"})
+    rows = spark.createDataFrame([(None,), ("",), ("12 \u00bd \u2167 _!",), ("the quick brown fox",)], "t string")
+    assert [r[0] for r in rows.select(known.predict(F.col("t"))["lang"]).collect()] == ["und", "und", "und", "en"]
+
+
 def test_words_are_split_at_ascii_blanks_only(spark):
     text = " a\u00a0b\tc\x0b\x0cd e \n"
     assert spark.createDataFrame([(text,)], "t string").select(words(F.col("t"))).first()[0] == ["a\u00a0b", "c", "d e"]
