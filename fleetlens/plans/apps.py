@@ -6,10 +6,14 @@ optional ``out`` paths write the files the reports are delivered as.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetlens.functions.ranking import with_position
+from fleetlens.operators import adoption
 from fleetlens.operators import events as ev
 from fleetlens.operators.blobs import decode_blobs as _decode_blobs
 from fleetlens.operators.blobs import spark_app_conf as _spark_app_conf
@@ -17,15 +21,16 @@ from fleetlens.operators.docs import app_doc_dedup as _app_doc_dedup
 from fleetlens.operators.docs import full_annotation as _full_annotation
 from fleetlens.operators.docs import hive_mr_rollup as _hive_mr_rollup
 from fleetlens.operators.docs import hive_tez_rollup as _hive_tez_rollup
-from fleetlens.operators.extracts import COLUMN_TYPES, extract_apps, extract_for_type, order_extract
+from fleetlens.operators.extracts import COLUMN_TYPES, SORTABLE_COLUMNS, extract_apps, extract_for_type, order_extract
 from fleetlens.operators.scoring import SCORE_COLUMNS, is_costly, scored_candidates
 from fleetlens.operators.scoring import tuning_candidates as _tuning_candidates
+from fleetlens.operators.table_load import table_load as _table_load
 from fleetlens.params import (
     APP_TYPE_HIVE, APP_TYPE_MR, APP_TYPE_SPARK, APP_TYPES, DEFAULT_MAX_EVENTS, CostlyAppLimits, EventSelection,
     ScoreWeights, TimeWindow,
 )
 from fleetlens.plans.sqltext import AS_OF, MONTH_BEFORE, normal_cdf
-from fleetlens.session import run_folder
+from fleetlens.session import materialize, run_folder
 from fleetlens.sources.files import read_extract_json, write_csv, write_extract_json
 from fleetlens.sources.tables import read_table
 
@@ -275,6 +280,51 @@ def tuning_candidates_all_types(spark: SparkSession, data_dir: str, limits: Cost
     return scored.drop("recommendations", "mrJobIds")
 
 
+def full_tuning_run(spark: SparkSession, data_dir: str, cluster: str | None = None, limits: CostlyAppLimits = CostlyAppLimits(),
+                    weights: ScoreWeights = ScoreWeights(), sort_key: str = "memorySeconds", sort_order: str = "desc",
+                    out: str | None = None, csv_out: str | None = None, overwrite: bool = False, **window) -> DataFrame:
+    """Every recommended app of all types and clusters with usage, insights, annotation and score in one record.
+
+    Apps below the cost ``limits`` have no score. ``out`` takes the nested records, ``csv_out``
+    the scored apps from the best score on; existing output is only replaced with ``overwrite``.
+    """
+    if sort_key not in SORTABLE_COLUMNS or sort_order not in ("asc", "desc"):
+        raise ValueError(f"sort by one of {SORTABLE_COLUMNS}, asc or desc, not by {sort_key!r}, {sort_order!r}")
+    # Scores, insights and annotations all start from the extract, so it is computed once.
+    apps = materialize(extract_all_types(spark, data_dir, cluster=cluster, all_clusters=cluster is None, **window), "tuning_run")
+    docs = materialize(_dedup(spark, data_dir).join(apps.select("id"), "id", "left_semi"), "tuning_run")
+    annotation = reduce(DataFrame.unionByName, [
+        _full_annotation(docs, apps.filter(F.col("app_type") == t), t).withColumn("app_type", F.lit(t)) for t in APP_TYPES])
+    scores = scored_candidates(apps, limits, weights, by=["app_type"]).select("app_type", "id", "score")
+    records = (
+        apps.join(ev.app_insights(read_table(spark, data_dir, "app_events"), apps), "id", "left")
+        .join(annotation, ["app_type", "id"], "left")
+        .join(scores, ["app_type", "id"], "left")
+        .withColumn("annotation", F.coalesce("annotation", F.create_map().cast("map<string,string>")))
+    )
+    key = F.col(sort_key).asc_nulls_last() if sort_order == "asc" else F.col(sort_key).desc_nulls_last()
+    result = with_position(records, [key, F.col("id").asc()], within=["app_type"]).select(
+        "app_type", "position", *apps.columns[1:], "insights", "annotation", "score")
+    if out is not None:
+        write_extract_json(result, out, overwrite)
+    if csv_out is not None:
+        write_csv(result.filter("score IS NOT NULL").orderBy(F.desc("score"), "app_type", "id"), csv_out, overwrite)
+    return result
+
+
+def recommendation_adoption(spark: SparkSession, data_dir: str, **opts) -> DataFrame:
+    """Per Spark setting, how often a job's next run used the recommended value, and how run time changed."""
+    entries = event_recommendations(spark, data_dir, **{**opts, "app_type": APP_TYPE_SPARK})
+    runs = adoption.runs_with_next(_dedup(spark, data_dir, ["user", "startTime", "duration"]), spark_app_conf(spark, data_dir))
+    return adoption.recommendation_adoption(runs, adoption.newest_recommendations(entries))
+
+
+def table_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table named in Hive SQL, how many queries and users read it and what they cost."""
+    fields = ["user", "queryStringFull", "memorySeconds", "vcoreSeconds", "mrJobIds", "appid"]
+    return _table_load(_dedup(spark, data_dir, fields), _decoded(spark, data_dir))
+
+
 def queue_app_usage(spark: SparkSession, data_dir: str, **opts) -> DataFrame:
     """Apps, recommendations, resource use and tuning candidates per app type and queue.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import capacity as cap
+from fleetlens.operators import planning
 from fleetlens.operators import reports as rep
 from fleetlens.params import DEFAULT_BUFFER, DEFAULT_ROLE, TimeWindow
 from fleetlens.plans.sqltext import AS_OF, MONTH_BEFORE, readable_size
@@ -106,6 +107,18 @@ def usage_vs_spec(spark: SparkSession, data_dir: str, percentile: int = 100, rol
     return cap.usage_vs_spec(hosts, _samples(spark, data_dir, **window), percentile)
 
 
+def host_retirement_plan(spark: SparkSession, data_dir: str, buffer: float = DEFAULT_BUFFER, role: str | None = None,
+                         mode: str = cap.MODE_WITHOUT, **window) -> DataFrame:
+    """Per cluster, which hosts could be retired while the rest still carry the peak hour with a safety buffer."""
+    hosts = cap.select_hosts(_hosts(spark, data_dir), role, mode)
+    return planning.retirement_plan(hosts, cap.hourly_rollup(_samples(spark, data_dir, **window)), buffer)
+
+
+def capacity_forecast(spark: SparkSession, data_dir: str, limit: float = 100 - DEFAULT_BUFFER) -> DataFrame:
+    """Per cluster and resource, the trend of daily utilization and the days left until it reaches ``limit`` percent."""
+    return planning.capacity_forecast(_hosts(spark, data_dir), read_table(spark, data_dir, "host_samples"), limit)
+
+
 def series_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved metric responses flattened to one row per point."""
     return rep.series_points(read_table(spark, data_dir, "metric_responses"))

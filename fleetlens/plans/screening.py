@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.operators import concurrency
 from fleetlens.operators import screening as sc
 from fleetlens.params import QueryThresholds, TimeWindow
 from fleetlens.plans.sqltext import AS_OF, MONTH_BEFORE, decimal_text_to_long, readable_size
@@ -73,6 +74,10 @@ def top_breaching_users(spark: SparkSession, data_dir: str, k: int = 10, thresho
     return sc.top_breaching_users(sc.flagged_queries(_scoped(spark, data_dir, **opts), thresholds), k)
 
 
+def pool_concurrency(spark: SparkSession, data_dir: str, **opts) -> DataFrame:
+    """Per resource pool, how many queries ran at once at the peak, and when, to set admission limits."""
+    return concurrency.pool_concurrency(_scoped(spark, data_dir, **opts))
+
 
 # Reference SQL (DuckDB, tables registered as views) for the default parameters:
 # the 30 days before the close of the reporting period, no allow-lists, shipped limits.
