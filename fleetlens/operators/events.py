@@ -173,7 +173,7 @@ def event_recommendations(events: DataFrame) -> DataFrame:
     )
 
 
-def _first_non_empty(value: Column) -> Column:
+def first_non_empty(value: Column) -> Column:
     """The value of the oldest event (created_at, then seq) where it is a non-empty string."""
     present = value.isNotNull() & (value != "")
     return F.coalesce(F.min_by(F.when(present, value), F.when(present, F.struct("created_at", "seq"))), F.lit("-"))
@@ -203,8 +203,8 @@ def fold_app_events(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     streaming aggregation whose events arrive in any order.
     """
     return rows.groupBy(*by, "id").agg(
-        _first_non_empty(F.col("usr")).alias("user"),
-        _first_non_empty(F.col("q")).alias("queue"),
+        first_non_empty(F.col("usr")).alias("user"),
+        first_non_empty(F.col("q")).alias("queue"),
         F.collect_list("ev").alias("evs"),
     )
 

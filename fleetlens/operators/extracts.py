@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,7 +73,7 @@ def doc_fields_for(types) -> list[str]:
     return [f for f in DOC_FIELDS if f in fields]
 
 
-def extract_apps(apps: DataFrame, docs: DataFrame, decoded_blobs: DataFrame, types) -> DataFrame:
+def extract_apps(apps: DataFrame, docs: DataFrame, decoded_blobs: DataFrame, types, keep: Sequence[str] = ()) -> DataFrame:
     """Apps of the given types (an ``app_type`` column) with every extract field, in the all-types columns.
 
     ``docs`` is the raw document table. Each app keeps the fields of its own type and
@@ -79,7 +81,7 @@ def extract_apps(apps: DataFrame, docs: DataFrame, decoded_blobs: DataFrame, typ
     read (a Spark extract never moves SQL texts), and joined once for all types;
     settings are merged only for Spark apps, and child-job and Tez rollups are computed
     only for Hive queries, each restricted to the ids that need them before any
-    shuffle or decoding.
+    shuffle or decoding. Columns of ``apps`` named in ``keep`` are carried along.
     """
     types = set(types)
     fields = doc_fields_for(types)
@@ -134,7 +136,7 @@ def extract_apps(apps: DataFrame, docs: DataFrame, decoded_blobs: DataFrame, typ
         "conf": conf_col,
         "recommendations": F.col("recommendations"),
     }
-    return joined.select(*[cols[c].cast(COLUMN_TYPES[c]).alias(c) for c in ALL_TYPES_COLUMNS])
+    return joined.select(*[cols[c].cast(COLUMN_TYPES[c]).alias(c) for c in ALL_TYPES_COLUMNS], *keep)
 
 
 def extract_for_type(app_type: int, apps: DataFrame, docs: DataFrame, decoded_blobs: DataFrame) -> DataFrame:

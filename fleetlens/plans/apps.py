@@ -22,7 +22,7 @@ from fleetlens.operators.docs import full_annotation as _full_annotation
 from fleetlens.operators.docs import hive_mr_rollup as _hive_mr_rollup
 from fleetlens.operators.docs import hive_tez_rollup as _hive_tez_rollup
 from fleetlens.operators.extracts import COLUMN_TYPES, SORTABLE_COLUMNS, extract_apps, extract_for_type, order_extract
-from fleetlens.operators.scoring import SCORE_COLUMNS, is_costly, scored_candidates
+from fleetlens.operators.scoring import SCORE_COLUMNS, SUMMARY_COLUMNS, is_costly, scored_candidates, summarized_apps
 from fleetlens.operators.scoring import tuning_candidates as _tuning_candidates
 from fleetlens.operators.table_load import table_load as _table_load
 from fleetlens.params import (
@@ -240,8 +240,17 @@ def flatten_recommendations(extract_df: DataFrame) -> DataFrame:
 
 
 def flat_recommendations(spark: SparkSession, data_dir: str, csv_out: str | None = None, **opts) -> DataFrame:
-    """The extract of one type flattened to one row per recommendation (optionally as CSV)."""
-    result = flatten_recommendations(unordered_extract(spark, data_dir, **opts))
+    """The extract of one type flattened to one row per recommendation (optionally as CSV).
+
+    Entries are numbered by a distributed sort, so no app's list is ever held in one task.
+    """
+    sel = selection(**opts)
+    events = ev.capped_events(_selected(spark, data_dir, sel), sel.max_events)
+    apps = extract_for_type(sel.app_type, summarized_apps(events), read_table(spark, data_dir, "app_docs"), _decoded(spark, data_dir))
+    listed = with_position(ev.event_recommendations(events).withColumnRenamed("entity_id", "id"),
+                           [F.desc("created_at"), F.desc("seq"), F.asc("ordinal")], within=["id"])
+    result = listed.withColumn("ordinal", (F.col("position") - 1).cast("int")).join(
+        apps.select("id", *FLAT_COLUMNS[6:]), "id").select(*FLAT_COLUMNS)
     if csv_out is not None:
         write_csv(result.select(*FLAT_COLUMNS[2:6], "id", *FLAT_COLUMNS[6:], "ordinal"), csv_out)
     return result
@@ -257,6 +266,18 @@ def recommendation_frequency(spark: SparkSession, data_dir: str, **opts) -> Data
     )
 
 
+def _events_of_all_types(spark, data_dir, **opts) -> DataFrame:
+    sels = [selection(**{**opts, "app_type": app_type}) for app_type in APP_TYPES]
+    selected = ev.summary_events_of_types(read_table(spark, data_dir, "app_events"), sels)
+    return ev.capped_events_of_types(selected, sels[0].max_events)
+
+
+def summary_of_all_types(spark: SparkSession, data_dir: str, **opts) -> DataFrame:
+    """The extracts of all app types with counts and flags of the recommendations instead of their lists."""
+    apps = summarized_apps(_events_of_all_types(spark, data_dir, **opts), by=["app_type"])
+    return extract_apps(apps, read_table(spark, data_dir, "app_docs"), _decoded(spark, data_dir), APP_TYPES, keep=SUMMARY_COLUMNS)
+
+
 def extract_all_types(spark: SparkSession, data_dir: str, out: str | None = None, overwrite: bool = False,
                       **opts) -> DataFrame:
     """The extracts of all four app types in one job, tagged by type; optionally written partitioned by type.
@@ -264,10 +285,8 @@ def extract_all_types(spark: SparkSession, data_dir: str, out: str | None = None
     The events of every type are selected in one scan, capped per type and folded by
     (app_type, id); documents, settings and rollups are then joined once for all types.
     """
-    sels = [selection(**{**opts, "app_type": app_type}) for app_type in APP_TYPES]
-    selected = ev.summary_events_of_types(read_table(spark, data_dir, "app_events"), sels)
-    folded = ev.apps_from_events(ev.capped_events_of_types(selected, sels[0].max_events), by=["app_type"])
-    result = extract_apps(folded, read_table(spark, data_dir, "app_docs"), _decoded(spark, data_dir), APP_TYPES)
+    apps = ev.apps_from_events(_events_of_all_types(spark, data_dir, **opts), by=["app_type"])
+    result = extract_apps(apps, read_table(spark, data_dir, "app_docs"), _decoded(spark, data_dir), APP_TYPES)
     if out is not None:
         write_extract_json(result, out, overwrite, partition_by=["app_type"])
     return result
@@ -276,7 +295,7 @@ def extract_all_types(spark: SparkSession, data_dir: str, out: str | None = None
 def tuning_candidates_all_types(spark: SparkSession, data_dir: str, limits: CostlyAppLimits = CostlyAppLimits(),
                                 weights: ScoreWeights = ScoreWeights(), **opts) -> DataFrame:
     """Tuning candidates of every type, statistics and positions taken within each type."""
-    scored = _tuning_candidates(extract_all_types(spark, data_dir, **opts), limits, weights, by=["app_type"])
+    scored = _tuning_candidates(summary_of_all_types(spark, data_dir, **opts), limits, weights, by=["app_type"])
     return scored.drop("recommendations", "mrJobIds")
 
 
@@ -331,10 +350,10 @@ def queue_app_usage(spark: SparkSession, data_dir: str, **opts) -> DataFrame:
     A candidate is an app the costly-app filter keeps (scoring ranks candidates but
     never removes one), so one aggregation over the extract gives every figure.
     """
-    apps = extract_all_types(spark, data_dir, **opts)
+    apps = summary_of_all_types(spark, data_dir, **opts)
     return apps.groupBy("app_type", "queue").agg(
         F.count(F.lit(1)).alias("apps"),
-        F.coalesce(F.sum(F.size("recommendations")), F.lit(0)).cast("bigint").alias("recommendations"),
+        F.coalesce(F.sum("numRecs"), F.lit(0)).cast("bigint").alias("recommendations"),
         F.sum("memorySeconds").cast("bigint").alias("memorySeconds"),
         F.sum("vcoreSeconds").cast("bigint").alias("vcoreSeconds"),
         F.count(F.when(is_costly(), F.lit(1))).cast("bigint").alias("candidates"),
@@ -349,7 +368,7 @@ def top_candidates_per_user(spark: SparkSession, data_dir: str, k: int = 3, **op
     """
     from pyspark.sql import Window
 
-    scored = scored_candidates(extract_all_types(spark, data_dir, **opts), by=["app_type"])
+    scored = scored_candidates(summary_of_all_types(spark, data_dir, **opts), by=["app_type"])
     w = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("app_type").asc(), F.col("id").asc())
     return scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
         "user", F.col("rank").cast("int").alias("rank"), "app_type", "id", "score")

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.operators import adoption, concurrency, planning, table_load
+from fleetlens.operators.scoring import SUMMARY_COLUMNS, with_counts_and_flags
 from fleetlens.params import CostlyAppLimits, ScoreWeights
 from fleetlens.plans import apps, audit, screening, storage
 from fleetlens.sources.tables import read_table
@@ -148,3 +149,12 @@ def test_tuning_run_holds_extract_scores_and_files(spark, sf001, scratch):
         apps.full_tuning_run(spark, sf001, out=out)
     with pytest.raises(ValueError):
         apps.full_tuning_run(spark, sf001, start=at(10), end=at(0))
+
+
+def test_counts_by_event_equal_those_of_the_lists(spark, sf001):
+    summary = {(r["app_type"], r["id"]): r for r in apps.summary_of_all_types(spark, sf001).collect()}
+    lists = with_counts_and_flags(apps.extract_all_types(spark, sf001)).collect()
+    assert len(summary) == len(lists) and any(r["skew"] for r in lists)
+    for r in lists:
+        s = summary[r["app_type"], r["id"]]
+        assert [s[c] for c in ("user", "queue", "memorySeconds", *SUMMARY_COLUMNS)] == [r[c] for c in ("user", "queue", "memorySeconds", *SUMMARY_COLUMNS)]
