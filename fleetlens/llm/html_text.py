@@ -19,12 +19,21 @@ from pyspark.sql.types import StringType
 
 # Elements that never hold the article.
 SKIPPED = frozenset("script style noscript template head title nav header footer aside form button select textarea iframe svg object dialog menu".split())
-# Class, id and role words of menus, adverts, notices and comments; "has-sidebar" and the like name the page around one.
-CLUTTER = re.compile(
-    r"(?i)(?:^|\s|(?<!has)(?<!with)(?<!no)[_-])(?:ad|ads|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|sidebar|side|footer|header|masthead|"
-    r"cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|related|recommended|comments?|respond|disqus|login|search|"
-    r"complementary|contentinfo)(?=$|[\s_-])"
+# Words for menus, adverts, notices and comments in the names that pages give their parts.
+FURNITURE = (
+    r"ads?|advert\w*|banner|sponsor\w*|promos?|promotions?|nav(?:bar|igation|box|menu|links?|list)?|menu|menubar|breadcrumbs?|sidebar|side|"
+    r"(?:page[_-]+)?footer|header|masthead|cookies?|consent|popup|modal|newsletter|subscribe|share|social|related|recommended|comments?|respond|disqus|"
+    r"login|search|complementary|contentinfo"
 )
+# Words for place and form that may stand beside them, as in "left-sidebar" or "cookie-notice".
+PLACE = (
+    r"left|right|top|bottom|main|site|global|primary|secondary|mobile|desktop|sticky|inner|outer|area|bar|block|box|buttons?|column|container|form|group|"
+    r"icons?|items?|links?|list|notice|overlay|panel|row|slot|thread|unit|widget|wrap|wrapper|posts|articles|stories|signup|google|\d+(?:x\d+)?"
+)
+# A whole class, role or id made of such words only: "related-work" and "has-sidebar" name parts of the article, or the page around it.
+CLUTTER = re.compile(rf"(?i)(?<!\S)(?:(?:{PLACE})[_-]+)*(?:{FURNITURE})(?:[_-]+(?:{FURNITURE}|{PLACE}|content))*(?!\S)")
+# Only on these elements does an id name a part of the page; headings, sections, terms and the like have ids made from their titles.
+NAMED_BY_ID = frozenset("div ul ol table".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 BLOCKS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 html li main ol p pre "
@@ -63,7 +72,9 @@ class TreeBuilder(HTMLParser):
         closes = CLOSES.get(tag) or ({"p"} if tag in BLOCKS else ())
         if closes:
             self.leave(closes, BLOCKS - closes)
-        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
+        names = " ".join(v for k, v in attrs if k in ("class", "role") and v)
+        if tag in NAMED_BY_ID and "section" not in names.split():
+            names += "".join(f" {v}" for k, v in attrs if k == "id" and v)
         hidden = any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
         clutter = tag in SKIPPED or hidden or (tag not in ("html", "body", *ARTICLE) and bool(names) and bool(CLUTTER.search(names)))
         self.at = Element(tag, self.at, clutter)

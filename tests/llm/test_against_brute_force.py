@@ -137,6 +137,21 @@ def test_main_text_of_odd_markup(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("part", [
+    '<section id="side-effects">{}</section>', '<section id="search">{}</section>', '<h2 id="related-work">{}</h2>', '<h3 id="search">{}</h3>',
+    '<div class="section" id="social">{}</div>', '<div id="ad-hoc-queries">{}</div>', '<div class="social-impact">{}</div>', '<p id="share">{}</p>'])
+@pytest.mark.parametrize("holder", ["article", "main", "div"])
+def test_parts_named_after_their_titles_stay(part, holder):
+    assert main_text(f"<{holder}><p>a</p>{part.format('b')}<p>c</p></{holder}>") == "a\nb\nc"
+
+
+@pytest.mark.parametrize("names", [
+    'class="ad"', 'class="x ad-300x250"', 'id="comments"', 'id="left-sidebar"', 'class="social-share-buttons"', 'class="related-posts"', 'role="navigation"',
+    'class="site-header"', 'class="nav__list"', 'class="cookie-notice"', 'class="related-content"', 'class="newsletter-signup"'])
+def test_page_furniture_goes(names):
+    assert main_text(f"<article><p>a</p><div {names}>no</div><p>c</p></article>") == "a\nc"
+
+
 def test_urls_by_rule_and_by_template(spark):
     urls = ["http://A.b.NET/x", "http://net", "http://x.example.net/en/1", "https://example.com/de/5?q", "ftp://notnet/en/", None, "a/b"]
     rows = url_templates.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), queries.URL_RULES).orderBy("page_id").collect()
