@@ -2,7 +2,8 @@
 
 Each paragraph passes points for its length and commas to the elements that hold it, less
 to the more distant ones; an element's points are then discounted by the share of its text
-that is links. The best container is kept, with the siblings that read like more of the same.
+that is links. The best container shows where the article is; what stands around it is kept too,
+unless it is page furniture or mostly links.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import groupby, pairwise
 
 import pandas as pd
 from pyspark.sql import Column
@@ -42,6 +44,7 @@ BLOCKS = frozenset(
 # Opening one of these ends an open element of the second group.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 ARTICLE = frozenset({"article", "main"})
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 SPACE = re.compile(r"\s+")
 
 
@@ -150,22 +153,46 @@ def final_points(element: Element) -> float:
     return element.points * (1 - element.link_chars / max(1, element.chars))
 
 
+def drop_links_beside(element: Element, least: float) -> None:
+    """Remove what is mostly links from around ``element``: blocks, and runs of text between blocks.
+
+    Headings stay, since many link to themselves, and so does what has ``least`` points after the discount.
+    """
+    kept: list[Element | str] = []
+    for _, run in groupby(element.parent.content, lambda c: id(c) if c is element or isinstance(c, Element) and c.tag in BLOCKS else None):
+        parts = list(run)
+        inner = [c for c in parts if isinstance(c, Element) and not c.clutter]
+        chars = sum(c.chars for c in inner) + sum(len(SPACE.sub(" ", c).strip()) for c in parts if isinstance(c, str))
+        few_links = 2 * sum(c.link_chars for c in inner) <= chars
+        if element in parts or few_links or inner[0].tag in HEADINGS or max(map(final_points, inner)) >= least:
+            kept += parts
+        else:
+            kept.append(" ")
+    element.parent.content = kept
+
+
 def kept_elements(root: Element) -> list[Element]:
-    """The best container and its siblings worth keeping, in page order.
+    """The elements that hold the article, in page order.
 
-    A container inside an article element stands for the whole article. A sibling is kept
-    when it has a fifth of the best points, or is running text with few links.
+    On a page without article elements that is the whole page, and where several lie around
+    the best container it is the outermost. Between the two only clutter and what is mostly
+    links are left out, so no part is lost for being short. A single article element is kept
+    whole, with the siblings that have a fifth of its points or are running text with few links.
     """
     scored = score_tree(root)
     if not scored:
         return [root]
     best = max(scored, key=final_points)
-    holder = best
-    while holder and holder.tag not in ARTICLE:
-        holder = holder.parent
-    best = holder or best
-    if best.parent is None or best.tag == "body":
-        return [best]
+    around = [best]
+    while around[-1].parent:
+        around.append(around[-1].parent)
+    marked = [i for i, e in enumerate(around) if e.tag in ARTICLE]
+    if len(marked) != 1:
+        inside = around[marked[0] : marked[-1] + 1] if marked else around
+        for element, _ in pairwise(inside):
+            drop_links_beside(element, final_points(best) / 5)
+        return inside[-1:]
+    best = around[marked[0]]
     least = final_points(best) / 5
     siblings = [c for c in best.parent.content if isinstance(c, Element) and not c.clutter]
     return [

@@ -152,6 +152,19 @@ def test_page_furniture_goes(names):
     assert main_text(f"<article><p>a</p><div {names}>no</div><p>c</p></article>") == "a\nc"
 
 
+LONG = "A long paragraph, with commas, that goes on for quite a while, so that its section has most of the points. " * 3
+
+
+@pytest.mark.parametrize("part", [
+    "<section><p>The end.</p></section>", "<h3>The end.</h3>", "<h3><a href=#end>The end.</a></h3>", "<ul><li>The end.</li></ul>", "<pre>The end.</pre>",
+    "<table><tr><td>The end.</table>", "<blockquote>The end.</blockquote>", "The <a href=/>end</a>."])
+@pytest.mark.parametrize("page", ["<div id=content>{}{}</div>", "<div><div>{}</div>{}</div>", "{}{}", "<main><article>{}</article>{}</main>"])
+def test_short_parts_beside_a_long_section_stay(part, page):
+    links = "<div><a href=/1>One story</a> <a href=/2>Another story</a></div><a href=/3>Next</a>"
+    page = page.format(f"<section>{f'<p>{LONG}</p>' * 5}</section>", part + "<div class=ad>no</div>" + "<hr><p></p>" + links)
+    assert main_text(f"<html><body><nav>no</nav>{page}<footer>no</footer></body></html>") == "\n".join([LONG.strip()] * 5 + ["The end."])
+
+
 def test_urls_by_rule_and_by_template(spark):
     urls = ["http://A.b.NET/x", "http://net", "http://x.example.net/en/1", "https://example.com/de/5?q", "ftp://notnet/en/", None, "a/b"]
     rows = url_templates.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), queries.URL_RULES).orderBy("page_id").collect()
