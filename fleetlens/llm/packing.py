@@ -6,6 +6,10 @@ holds it; where that bin conflicts, the search moves on to the successor until i
 tightest compatible bin. A bin carries one bitmap of the duplicate clusters it holds, and
 bitmaps that count the documents of each source. No cluster stands in a bin twice, and no
 source more often than allowed.
+
+Near copies are clusters too. A text has keys made of the least hashes of its three-word
+shingles, a few hashes to a key, so texts that share most of their shingles share a key, and
+a document belongs to the cluster of each of its keys.
 """
 
 from __future__ import annotations
@@ -14,23 +18,59 @@ from bisect import bisect_left, insort
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
+
+from fleetlens.llm.text import word_count
 
-from fleetlens.llm.text import BLANK_RUN, BLANKS, word_count
+SHINGLE = 3
+# Texts with two thirds of their shingles in common share a key in 99.9 % of cases, those with a tenth in 0.3 %.
+KEYS, KEY_HASHES = 32, 4
+# Odd factors, each of which puts the shingles' hashes in an order of its own.
+FACTORS = np.random.default_rng(7).integers(0, 1 << 31, (KEYS * KEY_HASHES, 1)).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 
 
-def pack(sizes: list[int], sources: list[int], clusters: list[int], capacity: int, per_source: int) -> list[tuple[int, int]]:
+def copy_keys(text: str | None) -> list[int] | None:
+    """Keys of which near copies share at least one; null without words.
+
+    Texts that differ only in white space or case share all keys.
+    """
+    words = text.lower().encode().split() if text else []
+    if not words:
+        return None
+    joined, ends = b" ".join(words), np.cumsum([len(w) + 1 for w in words]) - 1
+    starts = [0, *(ends[:-1] + 1).tolist()]
+    width = min(SHINGLE, len(words))
+    hashes = np.array([xxhash.xxh32_intdigest(joined[a:b]) for a, b in zip(starts, ends[width - 1 :].tolist())], dtype=np.uint32)
+    least = np.full(len(FACTORS), (1 << 32) - 1, dtype=np.uint32)
+    for i in range(0, len(hashes), 1 << 12):
+        least = np.minimum(least, (hashes[i : i + (1 << 12)] * FACTORS).min(axis=1))
+    return [int.from_bytes(xxhash.xxh64_digest(k.tobytes(), i), "big", signed=True) for i, k in enumerate(least.reshape(KEYS, KEY_HASHES))]
+
+
+@F.pandas_udf(ArrayType(LongType()))
+def _copy_keys(texts: pd.Series) -> pd.Series:
+    return pd.Series([copy_keys(t) for t in texts], dtype=object)
+
+
+def pack(
+    sizes: list[int], sources: list[int], clusters: list[int] | list[list[int]], capacity: int, per_source: int
+) -> list[tuple[int, int]]:
     """(bin, offset) of each item, best fit in order of falling size.
 
-    ``sources`` and ``clusters`` hold small numbers; cluster -1 conflicts with nothing.
+    ``sources`` and ``clusters`` hold small numbers; an item has one cluster or a list of
+    them. Cluster -1 conflicts with nothing.
     """
     order = sorted(range(len(sizes)), key=lambda i: (-sizes[i], i))
     bins: list[tuple[int, int]] = []  # (room left, bin), ordered
     held: list[list[int]] = []  # of each bin: the cluster bitmap, then source bitmaps by count
     placed = [(0, 0)] * len(sizes)
     for i in order:
-        cluster = 1 << clusters[i] if clusters[i] >= 0 else 0
+        cluster = 0
+        for c in clusters[i] if isinstance(clusters[i], list) else [clusters[i]]:
+            cluster |= 1 << c if c >= 0 else 0
         source = 1 << sources[i]
         at = bisect_left(bins, (sizes[i], -1))
         while at < len(bins) and (held[bins[at][1]][0] & cluster or held[bins[at][1]][per_source] & source):
@@ -51,20 +91,18 @@ def pack(sizes: list[int], sources: list[int], clusters: list[int], capacity: in
 
 
 def sized_documents(docs: DataFrame) -> DataFrame:
-    """doc_id, size in words, source, and as cluster a hash of the words, for ``docs`` (doc_id, text, source).
+    """doc_id, size in words, source, and as cluster the keys of near copies, for ``docs`` (doc_id, text, source).
 
-    Texts that differ only in white space or case are one cluster; texts without words have none.
+    See :func:`copy_keys`; texts without words have no cluster.
     """
-    spaced = F.regexp_replace(F.trim(F.lower("text"), F.lit(BLANKS)), BLANK_RUN, " ")
-    cluster = F.when(F.length(spaced) > 0, F.xxhash64(spaced))
-    return docs.select("doc_id", word_count(F.col("text")).alias("size"), "source", cluster.alias("cluster"))
+    return docs.select("doc_id", word_count(F.col("text")).alias("size"), "source", _copy_keys("text").alias("cluster"))
 
 
 def pack_documents(docs: DataFrame, capacity: int = 2048, per_source: int = 4, shard_rows: int = 8192) -> DataFrame:
     """Place every document of ``docs`` in sequences of ``capacity`` tokens.
 
-    ``docs`` has doc_id, size (tokens), source and cluster (long; null conflicts with
-    nothing). Returns doc_id, start and size (the span of the document), sequence (text)
+    ``docs`` has doc_id, size (tokens), source and cluster (a long, or an array of them
+    for a document in several clusters; null conflicts with nothing). Returns doc_id, start and size (the span of the document), sequence (text)
     and offset (where the span begins in the sequence).
 
     Documents longer than a sequence fill sequences of their own; only their last part is
@@ -74,26 +112,32 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, per_source: int = 4, s
     spans, however large one source or cluster is.
     """
     size = F.coalesce(F.col("size"), F.lit(0)).cast("bigint")
+    clusters = F.col("cluster") if isinstance(docs.schema["cluster"].dataType, ArrayType) else F.array("cluster")
     starts = F.sequence(F.lit(0).cast("bigint"), F.greatest(size - 1, F.lit(0)), F.lit(capacity).cast("bigint"))
-    spans = docs.select("doc_id", size.alias("all"), "source", "cluster", F.explode(starts).alias("start")).select(
-        "doc_id", "start", F.least(F.lit(capacity), F.col("all") - F.col("start")).alias("size"), "source", "cluster"
+    spans = docs.select("doc_id", size.alias("all"), "source", clusters.alias("clusters"), F.explode(starts).alias("start")).select(
+        "doc_id", "start", F.least(F.lit(capacity), F.col("all") - F.col("start")).alias("size"), "source", "clusters", F.xxhash64("clusters").alias("mark")
     )
     shards = max(1, -(-docs.count() // shard_rows))
 
     def pack_shard(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values(["doc_id", "start", "size", "cluster"], ignore_index=True)
-        numbers, found = pd.factorize(part["cluster"])
+        part = part.sort_values(["doc_id", "start", "size", "mark"], ignore_index=True)
+        each = part["clusters"].explode()
+        numbers, found = pd.factorize(each)
         # Only clusters with several members in the shard can conflict.
         several = np.flatnonzero(np.bincount(numbers[numbers >= 0], minlength=len(found)) > 1)
         bits = dict(zip(several.tolist(), range(len(several))))
+        clusters: list[list[int]] = [[] for _ in range(len(part))]
+        for row, number in zip(each.index.tolist(), numbers.tolist()):
+            if number in bits:
+                clusters[row].append(bits[number])
         placed = pack(
             part["size"].tolist(), pd.factorize(part["source"], use_na_sentinel=False)[0].tolist(),
-            [bits.get(c, -1) for c in numbers.tolist()], capacity, per_source,
+            clusters, capacity, per_source,
         )
         part["sequence"] = [f"{key[0]}-{b}" for b, _ in placed]
         part["offset"] = [o for _, o in placed]
         return part[["doc_id", "start", "size", "sequence", "offset"]]
 
-    shard = F.pmod(F.xxhash64("doc_id", "start", "size", "cluster"), F.lit(shards))
+    shard = F.pmod(F.xxhash64("doc_id", "start", "size", "mark"), F.lit(shards))
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, start long, size long, sequence string, offset long"
     return spans.withColumn("shard", shard).groupBy("shard").applyInPandas(pack_shard, schema)

@@ -103,5 +103,5 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's place in training sequences of 2,048 words; copies of a text never share a sequence."""
+    """Every document's place in training sequences of 2,048 words; copies and near copies of a text stand in different sequences."""
     return packing.pack_documents(packing.sized_documents(table(spark, folder, "documents", "doc_id", "text", "source")))

@@ -119,6 +119,21 @@ def test_packing_takes_the_tightest_compatible_bin():
         bins[b].append(i)
 
 
+def test_near_copies_never_share_a_sequence(spark):
+    rng = random.Random(9)
+    vocabulary = [f"w{i}" for i in range(3000)]
+    rows = []
+    for group in range(60):  # texts that differ in one word or in case, and one copy
+        base = rng.choices(vocabulary, k=rng.randint(20, 120))
+        texts = [base, [w.upper() for w in base], *([*base[:i], "other", *base[i + 1 :]] for i in rng.sample(range(len(base)), 4))]
+        rows += [(group * 10 + i, " ".join(t), f"s{i}") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    placed = packing.pack_documents(packing.sized_documents(docs)).collect()
+    held = Counter((r["sequence"], r["doc_id"] // 10) for r in placed)
+    assert len(placed) == len(rows) and set(held.values()) == {1}
+    assert len({r["sequence"] for r in placed}) < 40
+
+
 def test_main_text_of_a_page():
     page = """<html><head><title>T</title><style>p{}</style></head><body><header>Site</header><nav><a href=/>Home</a></nav>
     <div class="cookie-notice">We use cookies, many of them, to make this page better for you.</div>
