@@ -38,8 +38,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place of every document in sequences of 2,048 words; copies of a text never share a sequence."""
-    return packing.pack_documents(packing.sized_documents(docs))
+    """Place of every document in sequences of 2,048 words.
+
+    Near copies of a text never share a sequence, nor do passages of one document.
+    """
+    sized = packing.sized_documents(docs)
+    of_document = F.when(F.col("doc_id").isNotNull(), F.array(F.xxhash64("doc_id")))
+    clusters = F.concat(F.coalesce("cluster", F.array().cast("array<bigint>")), F.coalesce(of_document, F.array().cast("array<bigint>")))
+    return packing.pack_documents(sized.withColumn("cluster", clusters))
 
 
 STAGES = [

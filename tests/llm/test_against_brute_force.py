@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fleetlens.llm import language_id, mixing, packing, quality_rules, queries, simhash, top_k, url_templates
 from fleetlens.llm.html_text import main_text
 from fleetlens.llm.text import words
@@ -134,6 +135,13 @@ def test_near_copies_never_share_a_sequence(spark):
     assert len({r["sequence"] for r in placed}) < 40
 
 
+def test_passages_of_a_document_never_share_a_sequence(spark):
+    words = [f"w{i}" for i in range(400)]
+    rows = [(i, " ".join(f"{i}{w}" for w in part), "s") for i in range(2) for part in (words[:100], words[200:300])]
+    placed = corpus_pipeline.pack_sequences(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "").collect()
+    assert len(placed) == len({(r["sequence"], r["doc_id"]) for r in placed}) == len(rows)
+
+
 def test_main_text_of_a_page():
     page = """<html><head><title>T</title><style>p{}</style></head><body><header>Site</header><nav><a href=/>Home</a></nav>
     <div class="cookie-notice">We use cookies, many of them, to make this page better for you.</div>
