@@ -1,16 +1,20 @@
 """Jobs over the text tables: each reads whole tables, calls one operator and shapes its result.
 
 Tables are Parquet files or folders ``<table>.parquet`` in one folder: documents (doc_id,
-text, lang, source), labels (doc_id, quality, toxic), pages (page_id, url, html) and
-embeddings (vec_id, embedding).
+text, lang, source, n_chars), labels (doc_id, quality, toxic), pages (page_id, url, html),
+embeddings (vec_id, embedding) and benchmark (text).
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import html_text, language_id, mixing, packing, quality_classifier, quality_rules, simhash, text, top_k, toxicity, url_templates
+from fleetlens.llm import (
+    html_text, importance, language_id, manifest, mixing, packing, pieces, quality_classifier, quality_rules, simhash, text, top_k, toxicity, url_templates
+)
 
 # Blocked and allowed parts of the web; the longest fitting rule decides.
 URL_RULES = [
@@ -105,3 +109,39 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in training sequences of 2,048 words; copies and near copies of a text stand in different sequences."""
     return packing.pack_documents(packing.sized_documents(table(spark, folder, "documents", "doc_id", "text", "source")))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proof of every document, and whether it still leads to the root after every third text lost its capitals."""
+    docs = table(spark, folder, "documents", "doc_id", "source", "lang", "n_chars", "text")
+    values = [docs[c] for c in docs.columns]
+    small = F.translate("text", url_templates.CAPITALS, url_templates.SMALL)
+    records = docs.select(
+        F.col("lang").alias("part"), F.col("doc_id").alias("key"), manifest.record_digest(*values).alias("digest"),
+        F.when(text.in_fold(F.col("doc_id"), 3, 0), manifest.record_digest(*values[:-1], small)).alias("changed"),
+    )
+    sealed = manifest.manifest(records)
+    checked = sealed.withColumn("folded_root", manifest.folded(F.coalesce("changed", "digest"), F.col("path")))
+    return checked.select(
+        F.col("key").alias("doc_id"), F.col("digest").alias("leaf"), "subroot", "root", F.sha2(manifest.siblings(F.col("path")), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def document_pieces(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Digests of every document's piece ids and of the text they decode to.
+
+    ``model_path`` is a SentencePiece model file; by default the 32,000-piece one in the folder that TOKENIZER_DIR names.
+    """
+    model = pieces.PieceModel.load(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    found = table(spark, folder, "documents", "doc_id", "text").select("doc_id", model.encoded(F.col("text")).alias("found"))
+    ids = F.array_join(F.col("found.ids").cast("array<string>"), ",")
+    return found.select(
+        "doc_id", F.size("found.ids").cast("bigint").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2(model.decoded(F.col("found.ids")), 256).alias("decoded_sha256"), F.coalesce(F.array_max("found.ends"), F.lit(0)).alias("n_bytes"),
+    )
+
+
+def document_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much their words are like those of the benchmark texts."""
+    return importance.resample(table(spark, folder, "documents", "doc_id", "text"), table(spark, folder, "benchmark", "text"))
