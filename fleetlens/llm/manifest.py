@@ -120,7 +120,8 @@ def manifest(records: DataFrame) -> DataFrame:
     columns = [c for c in records.columns if c != "digest"]
     packed = records.select("part", "key", "digest", F.struct(*[F.col(f"`{c}`") for c in columns]).alias("record"))
     order = [F.col("part").asc_nulls_first(), F.col("key").asc_nulls_first(), F.col("digest")]
-    ranked = with_position(packed, order, "lo")
+    # Written before it is sorted, so that the digests, and the texts behind them, are read once.
+    ranked = with_position(materialize(packed, "manifest"), order, "lo")
     trees = ranked.groupBy("part").agg(F.min("lo").alias("first"), F.max("lo").alias("last")).withColumnRenamed("part", "of")
     leaves = ranked.join(trees, ranked["part"].eqNullSafe(trees["of"])).select("first", "last", "lo", F.col("lo").alias("hi"), "digest", "record")
 

@@ -25,6 +25,7 @@ def documents():
 TABLES = {
     "documents": (DOCUMENTS, documents()),
     "labels": (LABELS, [(i, i % 2, i % 3 // 2, 0.5) for i in range(9)] + [(5, 0, 1, 0.1), (None, 1, 1, None), (7, None, None, None), (999, 1, 0, 0.2)]),
+    "benchmark": ("item_id long, text string, weight int", [(1, "the quick brown fox", 1), (1, None, 1), (None, "", 1)]),
     "pages": (PAGES, [(1, None, None, None, None), (1, None, None, None, None), (2, "", "", "h", 1), (3, "no host", "<p", "h", 1),
                       (4, "http://A.Example.NET/en/1?x#y", "text &amp; more</div></p><b>", "h", 1), (None, "https://example.org", "<html></html>", "h", 1)]),
     "embeddings": (EMBEDDINGS, [(0, [0.5, -0.5], 1, 1), (0, [0.5, -0.5], 1, 1), (20, None, 1, 1), (40, [float("nan"), 1.0], 1, 1), (3, [None, 1.0], 1, 1),
@@ -34,6 +35,7 @@ JOBS = [
     (queries.document_toxicity, "documents"), (queries.page_url_verdicts, "pages"), (queries.document_quality_rules, "documents"),
     (queries.page_main_text, "pages"), (queries.document_languages, "documents"), (queries.source_mix, "documents"),
     (queries.document_quality, "documents"), (queries.document_near_duplicates, "documents"),
+    (queries.document_manifest, "documents"), (queries.document_pieces, "documents"), (queries.document_resampling, "documents"),
 ]
 
 
