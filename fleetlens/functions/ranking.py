@@ -25,7 +25,7 @@ def with_position(
     name: str = "position",
     within: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``name``: 1, 2, ... along ``order``, restarting for each value of ``within``.
+    """Add ``name``: 1, 2, ... along ``order``, restarting for each value of ``within``, null included.
 
     ``order`` must be a total order (end it with a unique key) for the result to be
     deterministic. ``within`` should have few distinct values (app types, say).
@@ -45,7 +45,13 @@ def with_position(
     # Without groups the offsets have one row per partition and are broadcast; with
     # groups they have about one row per partition plus one per group (each range
     # partition holds a contiguous run of groups), and the planner sizes the join.
-    joined = sliced.join(F.broadcast(offsets) if not within else offsets, ["_slice", *within])
+    if within:
+        # Null is a group like any other.
+        offsets = offsets.select(*[F.col(c).alias(f"_of_{c}") for c in ["_slice", *within]], "_first", "_offset")
+        same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in within]
+        joined = sliced.join(offsets, [F.col("_slice") == F.col("_of__slice"), *same]).drop(*[f"_of_{c}" for c in ["_slice", *within]])
+    else:
+        joined = sliced.join(F.broadcast(offsets), "_slice")
     return joined.withColumn(name, (F.col("_offset") + F.col("_rid") - F.col("_first") + 1).cast("bigint")).drop(
         "_slice", "_rid", "_first", "_offset"
     )

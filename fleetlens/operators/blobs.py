@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.blobs import inflate_base64_gzip
+from fleetlens.functions.json_text import strict_json
 
 # The Spark settings tuning looks at, in the order the reports list them.
 SPARK_CONF_KEYS = [
@@ -43,7 +44,7 @@ def spark_app_conf(decoded: DataFrame) -> DataFrame:
     keys = F.array(*[F.lit(k) for k in SPARK_CONF_KEYS])
     entries = (
         decoded.filter((F.col("entity_type") == "conf") & (F.col("d1") == "app"))
-        .select("entity_id", "seq", F.from_json("detail", "map<string,string>").alias("m"))
+        .select("entity_id", "seq", strict_json(F.col("detail"), "map<string,string>").alias("m"))
         .filter(F.col("m").isNotNull())
         .select("entity_id", "seq", F.explode(F.map_filter("m", lambda k, v: F.array_contains(keys, k))).alias("k", "v"))
     )

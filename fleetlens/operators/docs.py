@@ -64,7 +64,7 @@ def hive_tez_rollup(dedup: DataFrame, decoded_blobs: DataFrame) -> DataFrame:
         decoded_blobs.filter(F.col("entity_type") == "app")
         .join(queries.select(F.col("tezId").alias("entity_id")).distinct(), "entity_id", "left_semi")
         .groupBy("entity_id").agg(F.min_by("detail", "seq").alias("detail"))
-        .select(F.col("entity_id").alias("tezId"), F.from_json("detail", "map<string,string>").alias("m"))
+        .select(F.col("entity_id").alias("tezId"), strict_json(F.col("detail"), "map<string,string>").alias("m"))
     )
     joined = queries.join(first_blob, "tezId", "left")
     found = F.col("m").isNotNull()

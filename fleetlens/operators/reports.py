@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.json_text import strict_json
 from fleetlens.operators.capacity import select_hosts
 
 REPORT_SCHEMA = (
-    "cluster_summary map<string,string>, "
-    "hosts array<struct<instance_id: string, roles: array<string>, cores: double, memory_bytes: bigint, disk_bytes: bigint>>, "
-    "host_level_metrics array<map<string, map<string, struct<metrics: array<array<double>>>>>>, "
-    "mean struct<metrics_summary: struct<metrics: array<struct<data: array<struct<date: bigint, capacity: double, used: double>>>>>>"
+    "struct<cluster_summary: map<string,string>, "
+    "hosts: array<struct<instance_id: string, roles: array<string>, cores: double, memory_bytes: bigint, disk_bytes: bigint>>, "
+    "host_level_metrics: array<map<string, map<string, struct<metrics: array<array<double>>>>>>, "
+    "mean: struct<metrics_summary: struct<metrics: array<struct<data: array<struct<date: bigint, capacity: double, used: double>>>>>>>"
 )
 # Cluster attributes listed by the identity table: label and the summary key it shows.
 CLUSTER_IDENTITY = [
@@ -43,7 +44,7 @@ def parsed_reports(tasks: DataFrame, reports: DataFrame) -> DataFrame:
     """Each distinct completed report once, with its payload parsed as ``r``."""
     ids = completed_reports(tasks, reports).select("report_instance_id").distinct()
     return reports.join(ids, "report_instance_id", "left_semi").select(
-        "report_instance_id", F.from_json("output_json", REPORT_SCHEMA).alias("r"))
+        "report_instance_id", strict_json(F.col("output_json"), REPORT_SCHEMA).alias("r"))
 
 
 def report_hosts(parsed: DataFrame) -> DataFrame:

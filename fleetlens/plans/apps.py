@@ -249,8 +249,9 @@ def flat_recommendations(spark: SparkSession, data_dir: str, csv_out: str | None
     apps = extract_for_type(sel.app_type, summarized_apps(events), read_table(spark, data_dir, "app_docs"), _decoded(spark, data_dir))
     listed = with_position(ev.event_recommendations(events).withColumnRenamed("entity_id", "id"),
                            [F.desc("created_at"), F.desc("seq"), F.asc("ordinal")], within=["id"])
+    usage = apps.select(F.col("id").alias("app"), *FLAT_COLUMNS[6:])
     result = listed.withColumn("ordinal", (F.col("position") - 1).cast("int")).join(
-        apps.select("id", *FLAT_COLUMNS[6:]), "id").select(*FLAT_COLUMNS)
+        usage, F.col("id").eqNullSafe(F.col("app"))).select(*FLAT_COLUMNS)
     if csv_out is not None:
         write_csv(result.select(*FLAT_COLUMNS[2:6], "id", *FLAT_COLUMNS[6:], "ordinal"), csv_out)
     return result
@@ -261,7 +262,7 @@ def recommendation_frequency(spark: SparkSession, data_dir: str, **opts) -> Data
     entries = event_recommendations(spark, data_dir, **opts)
     return entries.groupBy("conf").agg(
         F.count(F.lit(1)).alias("recommendations"),
-        F.countDistinct("entity_id").alias("apps"),
+        (F.countDistinct("entity_id") + F.max(F.col("entity_id").isNull().cast("bigint"))).alias("apps"),
         F.countDistinct("recommendedValue").alias("distinct_values"),
     )
 

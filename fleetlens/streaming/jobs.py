@@ -14,7 +14,7 @@ own time, whatever their arrival order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import events as ev
@@ -77,6 +77,12 @@ def start_app_recommendations(spark: SparkSession, events_path: str, output: str
     return writer.start()
 
 
+def mean_of(values: str) -> Column:
+    """Mean of the non-null elements of the array ``values``; null without any."""
+    known = F.array_compact(values)
+    return F.try_divide(F.aggregate(known, F.lit(0.0), lambda total, x: total + x), F.size(known))
+
+
 def start_hourly_rollup(spark: SparkSession, samples_path: str, output: str, checkpoint: str,
                         max_files: int | None = None, available_now: bool = True):
     """Start the streaming hourly rollup; each hour keeps the set of its distinct samples."""
@@ -86,16 +92,8 @@ def start_hourly_rollup(spark: SparkSession, samples_path: str, output: str, che
     table = hour_table(spark, output)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        finished = batch.select(
-            "host", "resource", "hour",
-            F.aggregate("s", F.struct(F.lit(0.0).alias("t"), F.lit(0).alias("n")),
-                        lambda acc, x: F.when(x["used"].isNull(), acc).otherwise(
-                            F.struct((acc["t"] + x["used"]).alias("t"), (acc["n"] + 1).alias("n"))),
-                        lambda acc: F.when(acc["n"] > 0, acc["t"] / acc["n"])).alias("used"),
-            F.aggregate("s", F.lit(0.0), lambda acc, x: acc + x["capacity"]).alias("_cap"),
-            F.size("s").cast("bigint").alias("samples"),
-        ).select("host", "resource", "hour", "used", (F.col("_cap") / F.col("samples")).alias("capacity"), "samples")
-        table.upsert(finished)
+        table.upsert(batch.select(
+            "host", "resource", "hour", mean_of("s.used").alias("used"), mean_of("s.capacity").alias("capacity"), F.size("s").cast("bigint").alias("samples")))
 
     writer = hours.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.functions.blobs import inflate_base64_gzip
+from fleetlens.functions.json_text import last_of_each_key, strict_json
 from fleetlens.functions.numeric_text import decimal_text_to_long, is_decimal_text
 from fleetlens.functions.ranking import with_position
 from fleetlens.functions.sizes import readable_size
@@ -96,3 +97,23 @@ def test_nested_to_wide_round_trip(spark):
     cells = {(r["row_id"], r["header"]): r["value"] for r in wide_to_long(wide).collect()}
     assert cells[("a", "*tags")] == "x;y" and cells[("b", "notes")] == '[{"k":"3"},{"k":"4"}]'
     assert ("b", "n") not in cells
+
+
+@pytest.mark.parametrize("text", [
+    '{"a": 5}]', '{"a": 5}] trailing', '{"a": 5}, {"a": 6}', '{"a": 5}, {"_end": "1"}]', '{"a": 5} x', "{'a': 5}", '{"a": NaN}', '{"a": 5', "[1]", "5", "", "null"])
+def test_text_that_is_not_one_json_object(spark, text):
+    row = spark.createDataFrame([(text,)], "t string").select(
+        strict_json(F.col("t"), "map<string,string>"), strict_json(F.col("t"), "struct<a: int>"), strict_json(F.col("t"), "map<string,variant>")).first()
+    assert list(row) == [None] * 3
+
+
+def test_json_objects_and_the_last_of_repeated_keys(spark):
+    rows = spark.createDataFrame([(' {"a": 5, "b": {"c": "]"}, "a": 6}\n',), ("{}",), (None,)], "t string")
+    got = [tuple(r) for r in rows.select(last_of_each_key(strict_json(F.col("t"), "map<string,string>")), strict_json(F.col("t"), "struct<a: int>")["a"]).collect()]
+    assert got == [({"a": "6", "b": '{"c":"]"}'}, 6), ({}, None), (None, None)]
+
+
+def test_positions_within_groups_count_null_as_a_group(spark):
+    rows = spark.createDataFrame([("a", 1), (None, 2), (None, 1), ("a", 0)], "g string, n int")
+    assert sorted((r["g"] or "", r["n"], r["position"]) for r in with_position(rows, [F.col("n")], within=["g"]).collect()) == [
+        ("", 1, 1), ("", 2, 2), ("a", 0, 1), ("a", 1, 2)]

@@ -12,9 +12,10 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from fleetlens.params import TimeWindow
-from fleetlens.plans import apps, screening, storage
+from fleetlens.plans import apps, capacity, screening, storage
 from fleetlens.sources.files import read_extract_json, write_csv, write_extract_json
 from fleetlens.streaming import jobs
+from fleetlens.streaming.tables import VERSIONS_A_PIECE, KeyedTable
 from tests.conftest import data_root
 
 UTC = dt.timezone.utc
@@ -181,3 +182,21 @@ def test_documents_read_from_a_glob(spark, scratch):
     read = scan_documents(spark, os.path.join(folder, "export-*.json"),
                           "id string, type string, startTime timestamp, cluster string, body string")
     assert sorted(r["id"] for r in cloud_instance_docs(read).collect()) == ["1", "3"]
+
+
+def test_a_long_kept_table_is_read_from_few_versions(spark, scratch):
+    table, expected = KeyedTable(spark, f"{scratch}/t", ["k"]), {}
+    for i in range(2 * VERSIONS_A_PIECE + 3):
+        expected |= {i % 7: i, 100 + i: i}
+        table.upsert(spark.createDataFrame([(i % 7, i), (100 + i, i)], "k int, v int").coalesce(1))
+        assert len(table.parts()[1]) < VERSIONS_A_PIECE
+    assert {r["k"]: r["v"] for r in table.read().collect()} == expected
+
+
+def test_streamed_hours_average_what_is_known(spark, scratch):
+    at = lambda minute: dt.datetime(2026, 12, 1, 5, minute, tzinfo=UTC)
+    rows = [("h", "CPU", at(0), None, 2.0), ("h", "CPU", at(9), 8.0, None), ("h", "CPU", at(9), 8.0, None), ("g", "CPU", at(1), None, None)]
+    spark.createDataFrame(rows, "host string, resource string, ts timestamp, capacity double, used double").write.parquet(f"{scratch}/host_samples.parquet")
+    got = sorted(tuple(r) for r in jobs.streaming_hourly_rollup(spark, scratch).collect())
+    assert got == sorted(tuple(r) for r in capacity.hourly_rollup(spark, scratch).collect())
+    assert [r[3:] for r in got] == [(None, None, 1), (2.0, 8.0, 2)]
