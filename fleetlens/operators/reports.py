@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.json_text import strict_json
+from fleetlens.functions.ordered import neighbours, sorted_slices
 from fleetlens.operators.capacity import select_hosts
 
 REPORT_SCHEMA = (
@@ -138,6 +139,25 @@ def memory_used_and_total(points: DataFrame) -> DataFrame:
     return agg.filter((F.col("_n0") > 0) & (F.col("_n1") > 0)).select("host", "ts", "used", "total")
 
 
+def nearest_memory_pairs(points: DataFrame, tolerance: float) -> DataFrame:
+    """Each used-memory point with the total-memory point of its host that is nearest in time.
+
+    Totals more than ``tolerance`` seconds away don't count, and the earlier of two equally near ones
+    wins; used points without a total are dropped. Values that a series holds at one time are
+    averaged, nulls left out.
+    """
+    mem = points.filter((F.col("resource") == "memory") & F.col("series").isin(0, 1) & F.col("value").isNotNull())
+    # At one time the total stands before the used value, so a total at the same time is found as the one before.
+    known = mem.groupBy("host", "ts", (1 - F.col("series")).alias("kind")).agg(F.avg("value").alias("value"))
+    order = ["ts", "kind"]
+    total = F.when(F.col("kind") == 0, F.struct(F.col("ts").alias("total_ts"), F.col("value").alias("total")))
+    near = neighbours(sorted_slices(known, ["host"], order), ["host"], order, total).filter("kind = 1")
+    away = lambda side: F.abs(F.unix_micros(F.col(side)["total_ts"]) - F.unix_micros("ts"))
+    nearest = F.when(F.col("after").isNull() | (away("before") <= away("after")), F.col("before")).otherwise(F.col("after"))
+    return near.select("host", "ts", F.col("value").alias("used"), nearest.alias("t")).filter(
+        F.abs(F.unix_micros("t.total_ts") - F.unix_micros("ts")) <= tolerance * 1e6).select("host", "ts", "used", "t.total_ts", "t.total")
+
+
 def utilization_report(hosts: DataFrame, points: DataFrame, role: str | None, mode: str, buffer: float) -> DataFrame:
     """CPU percent and memory bytes the selected hosts could free, from saved hourly responses.
 

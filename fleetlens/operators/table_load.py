@@ -1,4 +1,4 @@
-"""Which tables SQL queries read, and what those queries cost."""
+"""Which tables SQL queries read and write, and what those queries cost."""
 
 from __future__ import annotations
 
@@ -17,13 +17,34 @@ COMMENT_OR_QUOTED = (
 # The name after FROM or JOIN; looked ahead at, since it may itself be one of these words.
 REFERENCE = r"(?i)(?<![\p{L}\p{N}_])(?:FROM|JOIN)(?=\s++([A-Za-z0-9_.`]++))"
 
+# The name that a statement writes to, after the longest of these forms. A word of the form is never taken for the name.
+_END = r"(?![\p{L}\p{N}_.`])"
+WRITTEN = (
+    r"(?i)(?<![\p{L}\p{N}_])(?:INSERT\s++(?:INTO(?:\s++TABLE" + _END + r")?+|OVERWRITE\s++TABLE)"
+    r"|CREATE(?:\s++TEMPORARY)?+(?:\s++EXTERNAL)?+\s++TABLE(?:\s++IF\s++NOT\s++EXISTS" + _END + r")?+)(?=\s++([A-Za-z0-9_.`]++))"
+)
+USAGE = ["id", "memorySeconds", "vcoreSeconds"]
 
-def referenced_tables(sql: Column) -> Column:
-    """Distinct names after FROM or JOIN in ``sql``, in lower case and without back-ticks."""
-    names = F.regexp_extract_all(F.regexp_replace(sql, COMMENT_OR_QUOTED, " "), F.lit(REFERENCE), F.lit(1))
+
+def named_after(sql: Column, form: str) -> Column:
+    """Distinct names that follow ``form`` in ``sql`` outside comments and quoted text, in lower case and without back-ticks."""
+    names = F.regexp_extract_all(F.regexp_replace(sql, COMMENT_OR_QUOTED, " "), F.lit(form), F.lit(1))
     return F.array_remove(F.array_distinct(F.transform(names, lambda n: F.lower(F.replace(n, F.lit("`"), F.lit(""))))), "")
 
 
+def referenced_tables(sql: Column) -> Column:
+    """Distinct names after FROM or JOIN in ``sql``."""
+    return named_after(sql, REFERENCE)
+
+
+def query_usage(queries: DataFrame, dedup: DataFrame, decoded_blobs: DataFrame) -> DataFrame:
+    """Memory- and vcore-seconds of Hive ``queries`` by id: what their child jobs or their Tez application used.
+
+    A query has either child jobs or a Tez application; one with neither has no row.
+    """
+    return hive_mr_rollup(dedup, queries).select(*USAGE).unionByName(hive_tez_rollup(queries, decoded_blobs).select(*USAGE))
+
+
 def table_load(dedup: DataFrame, decoded_blobs: DataFrame) -> DataFrame:
     """Per table named in SQL: queries, distinct users, and the memory- and vcore-seconds of the queries.
 
@@ -31,10 +52,8 @@ def table_load(dedup: DataFrame, decoded_blobs: DataFrame) -> DataFrame:
     application used, and counts in full for each table it names.
     """
     queries = dedup.filter(F.col("queryStringFull").isNotNull())
-    figures = ["id", "memorySeconds", "vcoreSeconds"]
-    # A query has either child jobs or a Tez application, so it is in one of the two at most.
-    usage = hive_mr_rollup(dedup, queries).select(*figures).unionByName(hive_tez_rollup(queries, decoded_blobs).select(*figures))
+    usage = query_usage(queries, dedup, decoded_blobs)
     named = queries.select("id", "user", F.explode(referenced_tables(F.col("queryStringFull"))).alias("table_name"))
     return named.join(usage, "id", "left").groupBy("table_name").agg(
         F.count(F.lit(1)).alias("queries"), F.countDistinct("user").alias("users"),
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in figures[1:]])
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in USAGE[1:]])

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import capacity as cap
-from fleetlens.operators import planning
+from fleetlens.operators import history, planning
 from fleetlens.operators import reports as rep
-from fleetlens.params import DEFAULT_BUFFER, DEFAULT_ROLE, TimeWindow
+from fleetlens.params import DEFAULT_BUFFER, DEFAULT_ROLE, REPORT_AS_OF, TimeWindow
 from fleetlens.plans.sqltext import AS_OF, MONTH_BEFORE, readable_size
+from fleetlens.session import run_folder
 from fleetlens.sources.tables import read_table
 
 
@@ -119,6 +123,39 @@ def capacity_forecast(spark: SparkSession, data_dir: str, limit: float = 100 - D
     return planning.capacity_forecast(_hosts(spark, data_dir), read_table(spark, data_dir, "host_samples"), limit)
 
 
+def stored_usage_percentiles(spark: SparkSession, data_dir: str, end: dt.date = REPORT_AS_OF.date(), windows: Sequence[int] = (7, 30, 90),
+                             table: str | None = None) -> DataFrame:
+    """Usage percentiles of the last days before ``end`` from one stored summary per host, resource and day.
+
+    The samples are summarised into the table at ``table`` (default: one for this run), where later days
+    can be added on their own; every window is then answered without the samples.
+    """
+    stored = history.summary_table(spark, table or f"{run_folder(spark, 'usage')}/summaries")
+    stored.upsert(history.daily_summaries(read_table(spark, data_dir, "host_samples")))
+    return history.percentiles_of_summaries(stored.read(), end, windows)
+
+
+def reporting_spans(spark: SparkSession, data_dir: str, max_gap: float = 3600) -> DataFrame:
+    """When each host reported samples without a break, and how long it was silent in between."""
+    return history.reporting_spans(read_table(spark, data_dir, "host_samples"), max_gap)
+
+
+def unusual_hours(spark: SparkSession, data_dir: str, threshold: float = 5) -> DataFrame:
+    """Hours in which a host used far more than is usual for that hour of the week."""
+    return history.unusual_hours(hourly_rollup(spark, data_dir), threshold)
+
+
+def utilization_shifts(spark: SparkSession, data_dir: str, min_days: int = 7, penalty: float = 100) -> DataFrame:
+    """When each cluster's utilization jumped to another level or trend."""
+    daily = planning.daily_utilization(_hosts(spark, data_dir), read_table(spark, data_dir, "host_samples"))
+    return history.utilization_shifts(daily, min_days, penalty)
+
+
+def nearest_memory_pairs(spark: SparkSession, data_dir: str, tolerance: float = 3600) -> DataFrame:
+    """Each host's used memory with the total reported nearest in time, at most ``tolerance`` seconds away."""
+    return rep.nearest_memory_pairs(rep.series_points(read_table(spark, data_dir, "metric_responses")), tolerance)
+
+
 def series_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved metric responses flattened to one row per point."""
     return rep.series_points(read_table(spark, data_dir, "metric_responses"))
@@ -315,6 +352,31 @@ UTILIZATION_REPORT_SQL = (
     "UNION ALL SELECT 'memory', 'total', NULL, NULL, round_even(sum(round_even(free, 0)) / count(*), 0) FROM m HAVING count(*) > 0"
 )
 
+# Series 0 of a memory response is used bytes, series 1 total bytes; pairs lie at most an hour apart.
+NEAREST_MEMORY_PAIRS_SQL = (
+    _POINTS + ", m AS (SELECT host, ts, series, avg(value) AS v FROM pts WHERE resource = 'memory' AND value IS NOT NULL GROUP BY host, ts, series) "
+    "SELECT u.host, u.ts, u.v AS used, t.ts AS total_ts, t.v AS total FROM m u JOIN m t ON u.host = t.host AND u.series = 0 AND t.series = 1 "
+    "AND abs(epoch_us(u.ts) - epoch_us(t.ts)) <= 3600000000 "
+    "QUALIFY row_number() OVER (PARTITION BY u.host, u.ts ORDER BY abs(epoch_us(u.ts) - epoch_us(t.ts)), t.ts) = 1"
+)
+
+REPORTING_SPANS_SQL = (
+    "WITH t AS (SELECT DISTINCT host, resource, ts FROM host_samples), "
+    "g AS (SELECT *, lead(ts) OVER w AS after, CASE WHEN epoch_us(ts) - epoch_us(lag(ts) OVER w) <= 3600000000 THEN 0 ELSE 1 END AS begins "
+    "FROM t WINDOW w AS (PARTITION BY host, resource ORDER BY ts)), "
+    "s AS (SELECT *, sum(begins) OVER (PARTITION BY host, resource ORDER BY ts) AS span FROM g) "
+    "SELECT host, resource, min(ts) AS span_start, max(ts) AS span_end, count(*) AS samples, "
+    "(epoch_us(nullif(max(after), max(ts))) - epoch_us(max(ts))) / 1e6 AS gap_seconds FROM s GROUP BY host, resource, span"
+)
+
+UNUSUAL_HOURS_SQL = (
+    f"WITH h AS (SELECT * FROM ({HOURLY_ROLLUP_SQL}) WHERE used IS NOT NULL), "
+    "u AS (SELECT *, median(used) OVER (PARTITION BY host, resource, isodow(hour), date_part('hour', hour)) AS usual FROM h), "
+    "s AS (SELECT *, median(abs(used - usual)) OVER (PARTITION BY host, resource) AS spread FROM u) "
+    "SELECT host, resource, hour, used, capacity, usual, spread FROM s "
+    "WHERE used - usual - 5 * spread > 1e-9 * greatest(abs(used), abs(usual + 5 * spread))"
+)
+
 _COMPLETED = (
     "SELECT t.task_id, t.entity_id AS report_instance_id, t.created_at AS task_created_at, r.created_at AS report_created_at "
     "FROM report_tasks t JOIN reports r ON t.entity_id = r.report_instance_id WHERE t.task_status = 'SUCCESS'"

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.operators import documents as docs
 from fleetlens.operators import listing as ls
 from fleetlens.params import REPORT_AS_OF
 from fleetlens.plans.sqltext import decimal_text_ok, decimal_text_to_long
+from fleetlens.session import run_folder
+from fleetlens.sources import feather
 from fleetlens.sources.files import write_snapshot
 from fleetlens.sources.tables import read_table
 
@@ -23,6 +26,19 @@ def fs_snapshot(spark: SparkSession, data_dir: str, run_ts: int = DEFAULT_RUN_TS
     return snapshot
 
 
+def feather_snapshot(spark: SparkSession, data_dir: str, run_ts: int = DEFAULT_RUN_TS, out: str | None = None) -> DataFrame:
+    """The typed snapshot written as numbered Feather files under ``out``, and read back from them with the file's number.
+
+    ``is_parent`` is text in these files: True or False. Files of other runs stay as they are, and a run
+    whose files are there already is refused.
+    """
+    snapshot = ls.fs_snapshot(read_table(spark, data_dir, "fs_listing"), run_ts)
+    rows = snapshot.withColumn("is_parent", F.initcap(F.col("is_parent").cast("string")))
+    folder, name = out or run_folder(spark, "feather"), f"fsimage-{run_ts}"
+    feather.write(rows, folder, name)
+    return feather.read(spark, folder, name, rows.schema)
+
+
 def listing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing rows dropped from snapshots because their size is not a number."""
     return ls.listing_rejects(read_table(spark, data_dir, "fs_listing"))
