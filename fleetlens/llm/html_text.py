@@ -32,8 +32,13 @@ PLACE = (
     r"left|right|top|bottom|main|site|global|primary|secondary|mobile|desktop|sticky|inner|outer|area|bar|block|box|buttons?|column|container|form|group|"
     r"icons?|items?|links?|list|notice|overlay|panel|row|slot|thread|unit|widget|wrap|wrapper|posts|articles|stories|signup|google|\d+(?:x\d+)?"
 )
-# A whole class, role or id made of such words only: "related-work" and "has-sidebar" name parts of the article, or the page around it.
-CLUTTER = re.compile(rf"(?i)(?<!\S)(?:(?:{PLACE})[_-]+)*(?:{FURNITURE})(?:[_-]+(?:{FURNITURE}|{PLACE}|content))*(?!\S)")
+# What a name that ends in one of these words is, whatever stands before, as in "reader-comments"; "has-comments" is about the page around.
+LAST = r"comments?|notices?|notification|alerts?|adverts?|advertisements?|sponsored|sidebar|navigation|navbar|breadcrumbs?|newsletter"
+# A whole class, role or id of one of the two kinds: "related-work" and "side-effects" name parts of the article.
+CLUTTER = re.compile(
+    rf"(?i)(?<!\S)(?:(?:(?:{PLACE})[_-]+)*(?:{FURNITURE}|adsbygoogle)(?:[_-]+(?:{FURNITURE}|{PLACE}|content))*"
+    rf"|(?!(?:has|with|without|no|show|hide)[_-])(?:[^\s_-]+[_-]+)*(?:{LAST}))(?!\S)"
+)
 # Only on these elements does an id name a part of the page; headings, sections, terms and the like have ids made from their titles.
 NAMED_BY_ID = frozenset("div ul ol table".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -177,7 +182,8 @@ def kept_elements(root: Element) -> list[Element]:
     On a page without article elements that is the whole page, and where several lie around
     the best container it is the outermost. Between the two only clutter and what is mostly
     links are left out, so no part is lost for being short. A single article element is kept
-    whole, with the siblings that have a fifth of its points or are running text with few links.
+    whole, with the siblings that are articles too, have a fifth of its points or are running text; none of
+    them may be mostly links.
     """
     scored = score_tree(root)
     if not scored:
@@ -198,6 +204,7 @@ def kept_elements(root: Element) -> list[Element]:
     return [
         c for c in siblings
         if c is best or c.points and final_points(c) >= least or (c.tag in ("p", "h1", "h2") and c.chars and c.link_chars < 0.25 * c.chars)
+        or c.tag in ARTICLE and 2 * c.link_chars <= c.chars
     ]
 
 

@@ -17,6 +17,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.llm.text import spread_passages
+
 UNDETERMINED = "und"
 # Long texts are encoded in pieces, so that a piece can't serve as the dictionary of the rest.
 PIECE = 2048
@@ -73,8 +75,8 @@ def language_dictionaries(
 ) -> LanguageDictionaries:
     """Learn dictionaries from ``docs`` (doc_id, text, lang), leaving out rows that ``held_out`` marks.
 
-    Each language gives at most ``per_language`` passages of ``passage_chars``
-    characters, from documents chosen by a hash of their id; that bounds what reaches
+    Each language gives passages of at most ``passage_chars`` characters, taken from all over
+    ``per_language`` documents chosen by a hash of their id; that bounds what reaches
     the driver to 40,000 characters per language. Null languages, texts and ids are left out.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -88,9 +90,10 @@ def language_dictionaries(
     )
     # The chosen ids are at most per_language for each language.
     rows = (
-        docs.select("doc_id", "lang", F.substring("text", 1, passage_chars).alias("passage"))
-        .filter(F.col("passage").isNotNull())
+        docs.select("doc_id", "lang", "text")
+        .filter(F.col("text").isNotNull())
         .join(F.broadcast(chosen), ["doc_id", "lang"])
+        .select("doc_id", "lang", spread_passages(F.col("text"), passage_chars, 4).alias("passage"))
         .groupBy("lang", "doc_id")
         .agg(F.max("passage").alias("passage"))
         .collect()

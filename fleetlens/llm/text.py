@@ -34,6 +34,14 @@ def in_fold(key: Column, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(key.cast("string")) % folds == fold, F.lit(False))
 
 
+def spread_passages(text: Column, max_chars: int, places: int = 8) -> Column:
+    """``text``, or where it is longer than ``max_chars``, passages of that length in all from ``places`` evenly over it."""
+    width = max_chars // places
+    room = F.length(text) - width
+    passages = F.transform(F.sequence(F.lit(0), F.lit(places - 1)), lambda i: F.substring(text, (1 + F.floor(i * room / (places - 1))).cast("int"), F.lit(width)))
+    return F.when(F.length(text) > max_chars, F.array_join(passages, "\n")).otherwise(text)
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label: str, per_class: int, max_chars: int, held_out: Column
 ) -> list[tuple[str, int]]:
@@ -41,9 +49,9 @@ def labelled_sample(
 
     ``docs`` has doc_id and text, ``labels`` has doc_id and the 0/1 column ``label``;
     ``held_out`` is an expression on doc_id of the rows that must not be learnt from.
-    Rows are chosen by a hash of their id, so reruns choose the same ones. Only the
-    first ``max_chars`` characters of a sampled text reach the driver, which bounds the
-    sample to 2 * per_class * max_chars characters however large the tables are. Null
+    Rows are chosen by a hash of their id, so reruns choose the same ones. Of a longer
+    text, passages of ``max_chars`` characters from all over it reach the driver, which bounds the
+    sample to about 2 * per_class * max_chars characters however large the tables are. Null
     ids, labels and texts are left out; an id with several labels takes the largest.
     """
     marks = (
@@ -58,9 +66,10 @@ def labelled_sample(
     )
     # At most 2 * per_class rows are broadcast.
     rows = (
-        docs.select("doc_id", F.substring("text", 1, max_chars).alias("text"))
+        docs.select("doc_id", "text")
         .filter(F.col("text").isNotNull())
         .join(F.broadcast(chosen), "doc_id")
+        .select("doc_id", "label", spread_passages(F.col("text"), max_chars).alias("text"))
         .groupBy("doc_id", "label")
         .agg(F.max("text").alias("text"))
         .collect()

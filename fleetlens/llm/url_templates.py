@@ -1,8 +1,8 @@
 """URL filter: explicit rules, and path templates judged by their labelled purity.
 
-The paths of each host form a tree of segments. Going down from the root, segments that
-vary (numbers, hashes, rare values) become the wildcard ``*``, and branches whose share of
-bad labels is statistically alike are merged into one. A template is rejected when the
+The paths of each host form a tree of segments, in which variable ones (numbers, hashes, very long
+names) are the wildcard ``*``. Going down from the root, branches whose share of bad labels is
+statistically alike are merged into one. A template is rejected when the
 smoothed share of bad labels among its URLs is high. Hosts and paths are only ever
 aggregated by counts, so a host with a large share of all pages stays split over tasks.
 """
@@ -53,63 +53,54 @@ def first_fit(rules: list[UrlRule], value) -> Column:
     return reduce(lambda rest, r: F.when(r.fits(), F.lit(value(r))).otherwise(rest), reversed(ordered), F.lit(None))
 
 
-def path_shapes(urls: DataFrame, depth: int) -> DataFrame:
-    """``urls`` with ``shape``: the first ``depth`` path segments, variable ones as the wildcard."""
+def path_shape() -> Column:
+    """The segments of a row's ``path``, variable ones as the wildcard."""
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    shape = F.transform(F.slice(segments, 1, depth), lambda s: F.when(s.rlike(VARIABLE), F.lit(WILDCARD)).otherwise(s))
-    return urls.withColumn("shape", shape)
+    return F.transform(segments, lambda s: F.when(s.rlike(VARIABLE), F.lit(WILDCARD)).otherwise(s))
 
 
-def path_templates(urls: DataFrame, depth: int = 4, least_share: float = 0.01, z: float = 2.0) -> DataFrame:
-    """Template and label counts of every (host, shape) in ``urls``.
+def joined(segments: Column) -> Column:
+    """Path text of an array of segments; empty without any."""
+    return F.concat(F.when(F.size(segments) > 0, "/").otherwise(""), F.array_join(segments, "/"))
 
-    ``urls`` has host, path and ``bad`` (boolean label, null if unlabelled). Returns host,
-    shape, template, and the URLs (n), labelled URLs (labelled) and bad ones (bad) of the
-    template. Level by level a segment becomes the wildcard when fewer than ``least_share``
-    of its parent's URLs have it, or when both it and its labelled siblings together have
-    labels and their shares of bad ones differ by less than ``z`` standard errors. Branches
-    without labels are never merged, since nothing shows that they are alike.
+
+def path_templates(urls: DataFrame, z: float = 2.0) -> DataFrame:
+    """Templates of the paths on hosts that have bad URLs: host, shape, template, labelled and bad.
+
+    ``urls`` has host, path and ``bad`` (boolean label, null if unlabelled); labelled and bad are
+    counts over the whole template. Level by level, sibling branches are merged into the wildcard when they
+    have labels and their share of bad ones is within ``z`` standard errors of their labelled siblings'.
+    A branch without labels is never merged, since nothing shows that it is like another.
+    The tree is followed down for as long as there are bad URLs below; the rest of a path is then kept as it is.
     """
-    counts = [F.sum(c).alias(c) for c in ("n", "labelled", "bad")]
-    nodes = (
-        path_shapes(urls, depth)
-        .groupBy("host", "shape")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count("bad").alias("labelled"),
-            F.count_if("bad").alias("bad"),
-        )
-        .withColumn("template", F.lit(""))
-    )
-    for level in range(depth):
-        # Every level reads its nodes several times; written once, the plan doesn't grow with the depth.
-        nodes = materialize(nodes, "templates").withColumn("segment", F.get("shape", F.lit(level)))
-        branches = nodes.groupBy("host", "template", "segment").agg(*counts)
-        parents = branches.groupBy("host", "template").agg(*[F.sum(c).alias(f"all_{c}") for c in ("n", "labelled", "bad")])
-        share = F.col("bad") / F.col("labelled")
-        rest = (F.col("all_bad") - F.col("bad")) / (F.col("all_labelled") - F.col("labelled"))
+    counts = [F.sum(c).alias(c) for c in ("labelled", "bad")]
+    shapes = urls.groupBy("host", path_shape().alias("shape")).agg(F.count("bad").alias("labelled"), F.count_if("bad").alias("bad"))
+    nodes, ended, level = shapes.withColumn("template", F.lit("")), [], 0
+    rest = lambda: F.slice("shape", level + 1, F.greatest(F.size("shape") - level, F.lit(0)))
+    while True:
+        spoilt = nodes.groupBy("host", "template").agg(*[F.sum(c).alias(f"all_{c}") for c in ("labelled", "bad")]).filter("all_bad > 0")
+        nodes = materialize(nodes.join(spoilt, ["host", "template"], "left"), "templates")
+        follow = F.col("all_bad").isNotNull() & (F.size("shape") > level)
+        ended.append(nodes.filter(~follow & (F.lit(level > 0) | F.col("all_bad").isNotNull())).select(
+            "host", "shape", F.concat("template", joined(rest())).alias("template"), "labelled", "bad"))
+        nodes = nodes.filter(follow).withColumn("segment", F.get("shape", F.lit(level)))
+        if nodes.isEmpty():
+            break
+        branches = nodes.groupBy("host", "template", "segment", "all_labelled", "all_bad").agg(*counts)
+        others = F.col("all_labelled") - F.col("labelled")
         pooled = F.col("all_bad") / F.col("all_labelled")
-        error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("labelled") + 1 / (F.col("all_labelled") - F.col("labelled"))))
-        alike = F.when(
-            (F.col("labelled") > 0) & (F.col("all_labelled") > F.col("labelled")), F.abs(share - rest) <= z * error
-        ).otherwise(False)
-        rare = F.col("n") < least_share * F.col("all_n")
-        named = branches.join(parents, ["host", "template"]).select(
-            "host", "template", "segment", F.when(rare | alike, F.lit(WILDCARD)).otherwise(F.col("segment")).alias("name")
-        )
-        # Paths that end at this level have no segment and keep their template.
-        nodes = nodes.join(named, ["host", "template", "segment"], "left").select(
-            "host", "shape", "n", "labelled", "bad",
-            F.when(F.col("segment").isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), "name")).alias("template"),
-        )
-    nodes = materialize(nodes, "templates")
-    totals = nodes.groupBy("host", "template").agg(*counts)
-    return nodes.select("host", "shape", "template").join(totals, ["host", "template"])
-
-
-def judge_urls(
-    urls: DataFrame, rules: list[UrlRule], depth: int = 4, smoothing: float = 4.0, reject_above: float = 0.8
-) -> DataFrame:
+        error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("labelled") + 1 / others))
+        distance = F.abs(F.col("bad") / F.col("labelled") - (F.col("all_bad") - F.col("bad")) / others)
+        alike = F.when((F.col("labelled") > 0) & (others > 0), distance <= z * error).otherwise(False)
+        names = branches.select("host", "template", "segment", F.when(alike, F.lit(WILDCARD)).otherwise(F.col("segment")).alias("name"))
+        nodes = nodes.join(names, ["host", "template", "segment"]).select(
+            "host", "shape", "labelled", "bad", F.concat("template", F.lit("/"), "name").alias("template"))
+        level += 1
+    found = reduce(DataFrame.unionByName, ended)
+    return found.select("host", "shape", "template").join(found.groupBy("host", "template").agg(*counts), ["host", "template"])
+
+
+def judge_urls(urls: DataFrame, rules: list[UrlRule], smoothing: float = 4.0, reject_above: float = 0.8) -> DataFrame:
     """Add host, path, rule, template, purity and ``blocked`` to ``urls`` (key columns and url).
 
     The longest fitting rule decides; its verdicts also label the templates. Where no rule
@@ -121,12 +112,12 @@ def judge_urls(
     host, path = split_url(F.col("url"))
     parsed = urls.withColumns({"host": host, "path": path})
     parsed = parsed.withColumns({"rule": first_fit(rules, lambda r: r.name).cast("string"), "bad": first_fit(rules, lambda r: r.block).cast("boolean")})
-    templates = path_templates(parsed.select("host", "path", "bad"), depth).select(
-        "host", "shape", "template", ((F.col("bad") + smoothing / 2) / (F.col("labelled") + smoothing)).alias("purity")
+    templates = path_templates(parsed.select("host", "path", "bad")).select(
+        "host", "shape", F.col("template").alias("merged"), ((F.col("bad") + smoothing / 2) / (F.col("labelled") + smoothing)).alias("purity")
     )
     return (
-        path_shapes(parsed, depth)
+        parsed.withColumn("shape", path_shape())
         .join(templates, ["host", "shape"], "left")
-        .withColumn("blocked", F.coalesce(F.col("bad"), F.col("purity") > reject_above, F.lit(False)))
-        .drop("shape", "bad")
+        .withColumns({"template": F.coalesce("merged", joined(F.col("shape"))), "blocked": F.coalesce(F.col("bad"), F.col("purity") > reject_above, F.lit(False))})
+        .drop("shape", "bad", "merged")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from fleetlens.llm import language_id, mixing, packing, quality_rules, queries, simhash, top_k, url_templates
 from fleetlens.llm.html_text import main_text
-from fleetlens.llm.text import words
+from fleetlens.llm.text import spread_passages, words
 
 
 def test_repeated_windows(spark):
@@ -101,7 +102,39 @@ def test_targets_and_permutations():
 
 def test_taken_runs_keep_the_text():
     text = "a  b c\nd e f g"
-    assert mixing.taken_runs(text, 0, [(0, 1), (1, 1), (2, 2), (3, 1)], 2) == [text, "e f"]
+    uses = [(0, [(0, 0, 2)]), (1, [(0, 0, 2)]), (2, [(0, 0, 2), (1, 1, 1)]), (3, [(0, 0, 2)])]
+    assert mixing.taken_runs(text, 0, uses, 2) == [{"shard": 0, "text": text}, {"shard": 1, "text": "e"}]
+    assert mixing.taken_runs("a b", 1, [(0, [(0, 0, 1)])], 4) == []
+
+
+@pytest.mark.parametrize("sizes, width", [([100, 100, 100], 2048), ([100, 100, 100], 8), ([5, 4000, 900, 0, 1], 64), ([1, 1, 1], 1)])
+def test_small_sources_and_shards_get_their_share(spark, sizes, width):
+    rng = random.Random(len(sizes))
+    docs, number = [], 0
+    for source, size in enumerate(sizes):
+        while size > 0:
+            n = min(size, rng.randint(1, 50))
+            docs.append((number, " ".join(f"{source}.{number}.{i}" for i in range(n)), f"s{source}"))
+            number, size = number + 1, size - n
+    mix = mixing.Mix(spark.createDataFrame(docs, "doc_id long, text string, source string"), block_words=width, shard_slots=8)
+    rows, texts = mix.taken().collect(), mix.texts("shard").collect()
+    given, per_shard = Counter(), Counter()
+    for r in texts:
+        given.update([r["doc_id"]] * len(r["text"].split()))
+        per_shard[r["shard"], r["source"]] += len(r["text"].split())
+    assert all(r["taken"] == given[r["doc_id"]] <= 3 * r["size"] for r in rows)
+    repeats = Counter(w for r in texts for w in r["text"].split())
+    assert max(repeats.values()) <= 3
+    source_of, target, taken = {d: s for d, _, s in docs}, {}, Counter()
+    for r in rows:
+        target[source_of[r["doc_id"]]] = r["target"]
+        taken[source_of[r["doc_id"]]] += r["taken"]
+    assert all(0 <= t - taken[s] < 1.001 for s, t in target.items())
+    # Every shard holds the slots it has drawn: full blocks, but for the rest of a source and its last slot.
+    names = {r["source_no"]: r["source"] for r in mix.catalogue.collect()}
+    drawn = {(r["shard"], names[r["source_no"]]): r["drawn"] for r in mix.draws.collect()}
+    assert set(per_shard) <= set(drawn)
+    assert all(per_shard[k] <= n * width for k, n in drawn.items())
 
 
 def test_packing_takes_the_tightest_compatible_bin():
@@ -170,11 +203,21 @@ def test_parts_named_after_their_titles_stay(part, holder):
 
 @pytest.mark.parametrize("names", [
     'class="ad"', 'class="x ad-300x250"', 'id="comments"', 'id="left-sidebar"', 'class="social-share-buttons"', 'class="related-posts"', 'role="navigation"',
-    'class="site-header"', 'class="nav__list"', 'class="cookie-notice"', 'class="related-content"', 'class="newsletter-signup"'])
+    'class="notice"', 'class="site-notice"', 'class="alert"', 'class="reader-comments"', 'id="user-comments"', 'class="adsbygoogle"', 'class="site-header"', 'class="nav__list"', 'class="cookie-notice"', 'class="related-content"', 'class="newsletter-signup"'])
 def test_page_furniture_goes(names):
     assert main_text(f"<article><p>a</p><div {names}>no</div><p>c</p></article>") == "a\nc"
 
 
+def test_articles_side_by_side_stay():
+    page = f"<body><nav>no</nav><article><p>{LONG}</p></article><article><p>Short one.</p></article><article><a href=/>Another story</a></article></body>"
+    assert main_text(page) == f"{LONG.strip()}\nShort one."
+
+
+@pytest.mark.parametrize("names", ["has-comments", "no-sidebar", "comments-policy", "entry-header", "noticeable"])
+def test_names_about_the_page_or_the_article_stay(names):
+    assert main_text(f'<article><p>a</p><div class="{names}">b</div></article>') == "a\nb"
+
+
 LONG = "A long paragraph, with commas, that goes on for quite a while, so that its section has most of the points. " * 3
 
 
@@ -194,10 +237,73 @@ def test_urls_by_rule_and_by_template(spark):
     assert [(r["host"], r["path"], r["rule"], r["blocked"]) for r in rows] == [
         ("a.b.net", "/x", "net/", True), ("net", "", None, False), ("x.example.net", "/en/1", "example.net/en/", False),
         ("example.com", "/de/5", "example.com/de/", True), ("notnet", "/en/", None, False), ("", "", None, False), ("", "", None, False)]
-    # Labels of one part of a template decide for the rest of it.
-    labelled = [("h", f"/spam/{i}", True if i < 30 else None) for i in range(40)] + [("h", f"/ok/{i}", False) for i in range(40)]
-    found = url_templates.path_templates(spark.createDataFrame(labelled, "host string, path string, bad boolean")).collect()
-    assert {(r["template"], r["labelled"], r["bad"]) for r in found} == {("/spam/*", 30, 30), ("/ok/*", 40, 0)}
+
+
+def plain_templates(urls, z=2.0):
+    """Template of each URL (host, path, bad) by walking each host's tree."""
+    found = {}
+
+    def walk(rows, level, template):
+        if not any(bad for *_, bad in rows):
+            found.update({i: "/".join([template, *shape[level:]]) for i, shape, _ in rows})
+            return
+        branches = {}
+        for row in rows:
+            if len(row[1]) == level:
+                found[row[0]] = template
+            else:
+                branches.setdefault(row[1][level], []).append(row)
+        labels = lambda part: [bad for *_, bad in part if bad is not None]
+        merged = {}
+        for name, part in branches.items():
+            # Siblings are all rows of the parent outside the branch.
+            own, others = labels(part), labels([r for r in rows if r not in part])
+            if own and others:
+                pooled = sum(own + others) / len(own + others)
+                error = (pooled * (1 - pooled) * (1 / len(own) + 1 / len(others))) ** 0.5
+                name = "*" if abs(sum(own) / len(own) - sum(others) / len(others)) <= z * error else name
+            merged.setdefault(name, []).extend(part)
+        for name, part in merged.items():
+            walk(part, level + 1, f"{template}/{name}")
+
+    for host in {h for h, *_ in urls}:
+        shapes = [(i, ["*" if re.search(url_templates.VARIABLE, s) else s for s in path.split("/") if s], bad) for i, (h, path, bad) in enumerate(urls) if h == host]
+        if any(bad for *_, bad in shapes):
+            walk(shapes, 0, "")
+    return found
+
+
+def test_templates_equal_a_plain_version(spark):
+    rng = random.Random(12)
+    urls = []
+    for i in range(600):
+        path = "".join(f"/{rng.choice(['a', 'b', 'c', '7', 'd'])}" for _ in range(rng.randint(0, 7)))
+        bad = rng.choice([True, True, None]) if "/a/b" in path else rng.choice([False, None, None, rng.random() < 0.1])
+        urls.append((rng.choice("gh"), path, bad))
+    urls += [("clean", "/a/b", False), ("clean", "/a", None)]
+    found = {(r["host"], "/".join(["", *r["shape"]])): (r["template"], r["labelled"], r["bad"]) for r in
+             url_templates.path_templates(spark.createDataFrame(urls, "host string, path string, bad boolean")).collect()}
+    plain = plain_templates(urls)
+    labels = Counter()
+    for i, template in plain.items():
+        labels.update({(urls[i][0], template, kind): 1 for kind, holds in (("labelled", urls[i][2] is not None), ("bad", urls[i][2])) if holds})
+    expected = {(urls[i][0], urls[i][1].replace("7", "*") or ""): (t, labels[urls[i][0], t, "labelled"], labels[urls[i][0], t, "bad"]) for i, t in plain.items()}
+    assert found == expected
+
+
+def test_only_pages_that_labels_speak_against_are_blocked(spark):
+    rules = [url_templates.UrlRule("h", "/de/", block=True), url_templates.UrlRule("d", "/a/b/c/d/e/bad/1", block=True), url_templates.UrlRule("d", "/a/b/c/d/e/good/1", block=False)]
+    urls = [f"http://h/de/{i}" for i in range(12)] + [f"http://h/name{'xyz'[i % 3]}{'abcdefghij'[i % 10]}/page" for i in range(1500)]
+    deep = [f"http://d/a/b/c/d/e/{part}/{i}" for part in ("bad", "good") for i in [*range(100, 200), *range(2, 10)]]
+    blocked = {r["url"] for r in url_templates.judge_urls(spark.createDataFrame([(u,) for u in urls + deep], "url string"), rules).filter("blocked").collect()}
+    assert blocked == set(urls[:12]) | {u for u in deep if "/bad/" in u}
+
+
+def test_samples_come_from_all_over_a_text(spark):
+    rows = spark.createDataFrame([("ab" * 5,), ("".join(map(chr, range(0x100, 0x100 + 1000))),), (None,)], "t string")
+    short, long, none = [r[0] for r in rows.select(spread_passages(F.col("t"), 80)).collect()]
+    parts = long.split("\n")
+    assert short == "ab" * 5 and none is None and [len(p) for p in parts] == [10] * 8 and parts[0][0] == chr(0x100) and parts[-1][-1] == chr(0x100 + 999)
 
 
 def test_texts_without_letters_have_no_language(spark):
