@@ -1,61 +1,78 @@
-"""Exact top-k inner products by aggregating sorted lists without random access.
-
-Candidates are dealt to blocks. In a block every dimension is a list of the candidates
-sorted by component; a query reads a list from the end that helps it most. What has been
-read gives each candidate a lower and an upper bound of its score: an unread component is
-no better than the last one read and no worse than the end of the list. Reading stops once
-no outsider's upper bound reaches the k-th best lower bound, and only then are the scores
-of the candidates left resolved. Queries of a block read in lockstep, so that the bounds of
-all of them are two matrix products. The best k of all blocks are merged per query.
+"""Exact top-k inner products by aggregating score lists without random access.
+
+Candidates are dealt to blocks. In a block every dimension is a list of components whose highest
+and lowest entries are known; lists are read one after the other, those that can change scores most
+first. What has been read is each candidate's partial sum, and the ends of the unread lists bound
+what may still come. Reading stops once few outsiders' upper bounds reach the k-th best lower
+bound, and only for those left are the scores resolved from the unread lists. Queries of a block
+read in lockstep, so that each list costs one column of a matrix product, and reading them all costs
+no more than computing every score. The best k of all blocks are merged per query.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Share of every list that has been read after each step; the last step reads all of it.
-DEPTHS = (0.6, 0.9, 1.0)
+# Bounds are compared when the unread lists can still change scores by these shares of all lists' range.
+CHECKS = (0.5, 0.2, 0.05, 0.0)
+# A query's scores are resolved once at most so many candidates are left for each place.
+LEFT_A_PLACE = 8
+
+
+def reading_order(queries: np.ndarray, low: np.ndarray, high: np.ndarray) -> list[np.ndarray]:
+    """The lists to read before each comparison of bounds, those with the widest range of contributions first."""
+    width = np.abs(queries).max(axis=0, initial=0) * (high - low)
+    order = np.argsort(-width, kind="stable")
+    unread = width.sum() - np.cumsum(width[order])
+    cuts = [int(np.searchsorted(-unread, -share * width.sum())) + 1 for share in CHECKS[:-1]]
+    return [part for part in np.split(order, np.minimum(cuts, len(order))) if len(part)]
+
+
+def kth_at_least(scores: np.ndarray, k: int) -> np.ndarray:
+    """A lower bound of each row's ``k``-th highest score, from the highest scores of groups of candidates."""
+    n = scores.shape[1]
+    if n <= k:
+        return np.full(len(scores), -np.inf)
+    starts = np.unique(np.linspace(0, n, min(n, 16 * k) + 1).astype(int)[:-1])
+    tops = np.maximum.reduceat(scores, starts, axis=1)
+    return np.partition(tops, len(starts) - k, axis=1)[:, len(starts) - k]
 
 
 def block_top_k(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int):
     """(query index, candidate index, score) of each query's best ``k`` in one block, ties to smaller ids.
 
-    Candidates with the query's own id take no part.
+    Candidates with the query's own id take no part. The fourth value is the number of list entries read.
     """
-    lists = np.sort(vectors, axis=0)
-    n, out = len(vectors), []
+    n, out, read = len(vectors), [], 0
+    low, high = vectors.min(axis=0), vectors.max(axis=0)
     # Sums up to 2^24 are exact in single precision.
     most = float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * vectors.shape[1]
     kind = np.float32 if most < 2**24 else np.float64
-    sides = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)]).astype(kind)
-    open_queries = np.arange(len(queries))
-    for depth in DEPTHS:
-        read = min(n, math.ceil(depth * n))
-        high, low = lists[n - read], lists[read - 1]
-        best = np.hstack([np.maximum(vectors, high), np.minimum(vectors, low)]).astype(kind)
-        worst = np.hstack([np.where(vectors >= high, vectors, lists[0]), np.where(vectors <= low, vectors, lists[-1])]).astype(kind)
-        later = []
-        for part in np.array_split(open_queries, max(1, len(open_queries) * n // 4_000_000)):
-            own = query_ids[part, None] == ids[None, :]
-            lower = np.where(own, -np.inf, sides[part] @ worst.T)
-            kth = np.partition(lower, n - k, axis=1)[:, n - k] if n > k else np.full(len(part), -np.inf)
-            left = ((sides[part] @ best.T) >= kth[:, None]) & ~own
-            settled = (left.sum(axis=1) <= 8 * k) | (depth == 1.0)
-            later.append(part[~settled])
-            for q, mask in zip(part[settled], left[settled]):
-                rows = np.flatnonzero(mask)
-                scores = vectors[rows] @ queries[q]
-                order = np.lexsort((ids[rows], -scores))[:k]
-                out.append((np.full(len(order), q), rows[order], scores[order]))
-        open_queries = np.concatenate(later)
-        if not len(open_queries):
-            break
-    return [np.concatenate(x) for x in zip(*out)] if out else [np.zeros(0, int)] * 3
+    lists, asked = vectors.T.astype(kind), queries.astype(kind)
+    order = reading_order(queries, low, high)
+    for part in np.array_split(np.arange(len(queries)), max(1, len(queries) * n // 4_000_000)):
+        partial = np.zeros((len(part), n), kind)
+        partial[query_ids[part, None] == ids[None, :]] = -np.inf
+        for i, dims in enumerate(order, 1):
+            partial += asked[np.ix_(part, dims)] @ lists[dims]
+            read += len(part) * len(dims) * n
+            unread = np.concatenate([np.zeros(0, int), *order[i:]])
+            ends = np.stack([queries[np.ix_(part, unread)] * low[unread], queries[np.ix_(part, unread)] * high[unread]])
+            worst, best = ends.min(axis=0).sum(axis=1), ends.max(axis=0).sum(axis=1)
+            left = partial >= np.maximum(kth_at_least(partial, k) + worst - best, np.finfo(kind).min)[:, None]
+            settled = (left.sum(axis=1) <= LEFT_A_PLACE * k) | (i == len(order))
+            for row in np.flatnonzero(settled):
+                found = np.flatnonzero(left[row])
+                scores = vectors[found] @ queries[part[row]]
+                best_first = np.lexsort((ids[found], -scores))[:k]
+                out.append((np.full(len(best_first), part[row]), found[best_first], scores[best_first]))
+            part, partial = part[~settled], partial[~settled]
+            if not len(part):
+                break
+    return [*(np.concatenate(x) for x in zip(*out)), read] if out else [*[np.zeros(0, int)] * 3, read]
 
 
 def rectangle(vectors: pd.Series) -> np.ndarray:
@@ -96,7 +113,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, query_block: int = 4096,
         ids, query_ids = candidates["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
         if not len(ids) or not len(query_ids):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-        q, row, score = block_top_k(both[: len(queries)], query_ids, both[len(queries) :], ids, k)
+        q, row, score, _ = block_top_k(both[: len(queries)], query_ids, both[len(queries) :], ids, k)
         return pd.DataFrame({"query_id": query_ids[q], "vec_id": ids[row], "score": score})
 
     parts = ["query_part", "row_part"]

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from fleetlens.llm import language_id, mixing, packing, quality_rules, queries, simhash, top_k, url_templates
+from fleetlens.llm import language_id, mixing, packing, quality_rules, queries, simhash, top_k, toxicity, url_templates
 from fleetlens.llm.html_text import main_text
 from fleetlens.llm.text import spread_passages, words
 
@@ -45,13 +45,37 @@ def test_top_k_of_a_block(n, dims, k):
     rng = np.random.default_rng(n)
     vectors, ids = rng.integers(-4, 5, (n, dims)), rng.permutation(n)
     asked = np.arange(min(n, 30))
-    q, row, score = top_k.block_top_k(vectors[asked], ids[asked], vectors, ids, k)
+    q, row, score, _ = top_k.block_top_k(vectors[asked], ids[asked], vectors, ids, k)
     for i in asked:
         scores = vectors @ vectors[i]
         best = [j for j in np.lexsort((ids, -scores)) if j != i][:k]
         assert list(row[q == i]) == best and list(score[q == i]) == list(scores[best])
 
 
+def test_reading_stops_early_on_skewed_vectors():
+    rng = np.random.default_rng(2)
+    flat = rng.integers(-40, 41, (2000, 64))
+    skewed = (flat * 0.8 ** np.arange(64)).astype(int)
+    shares = []
+    for vectors in (flat, skewed):
+        *_, read = top_k.block_top_k(vectors[:50], np.arange(50), vectors, np.arange(2000), 10)
+        shares.append(read / (50 * vectors.size))
+    assert shares[0] <= 1 and shares[1] < 0.4
+
+
+def test_top_k_over_several_blocks(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.integers(-3, 4, (700, 6))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<long>")
+    got = {(r["query_id"], r["rank"]): (r["vec_id"], r["score"]) for r in top_k.top_k(rows, F.col("vec_id") % 10 == 0, 7, query_block=20, row_block=90).collect()}
+    expected = {}
+    for q in range(0, 700, 10):
+        scores = vectors @ vectors[q]
+        best = [j for j in np.lexsort((np.arange(700), -scores)) if j != q][:7]
+        expected |= {(q, place): (j, scores[j]) for place, j in enumerate(best, 1)}
+    assert got == expected
+
+
 def test_fingerprints_and_groups(spark):
     rng = random.Random(3)
     centers = [rng.getrandbits(64) for _ in range(40)]
@@ -306,6 +330,22 @@ def test_samples_come_from_all_over_a_text(spark):
     assert short == "ab" * 5 and none is None and [len(p) for p in parts] == [10] * 8 and parts[0][0] == chr(0x100) and parts[-1][-1] == chr(0x100 + 999)
 
 
+def toxic(text: str) -> float:
+    grammar = toxicity.fit_grammar([])
+    found = grammar.matches(text, {}, toxicity.Composition(toxicity.TRANSDUCERS))
+    return float(grammar.bias + grammar.readings @ found)
+
+
+# Made up to try each transducer with each other one.
+@pytest.mark.parametrize("text, rejected", [
+    ("you idiot", True), ("I will kill you", True), ("Ich werde dich töten", True), ("This is not good, you idiot", True), ("not you. Idiot!", True),
+    ("He said hello. You idiot", True), ("I will not go, I will kill you", True), ("you idiot " + "clean word " * 2500, True), ("clean word " * 2500 + "we will kill you", True),
+    ("You are not an idiot", False), ("He said you are an idiot", False), ("I will not kill you", False), ("she wrote that he will kill you", False),
+    ("kill the process", False), ("you stop and then, much later today, kill it", False), ("", False)])
+def test_matched_clauses_decide(text, rejected):
+    assert (toxic(text) >= 0) == rejected
+
+
 def test_texts_without_letters_have_no_language(spark):
     known = language_id.LanguageDictionaries({"en": b"the quick brown fox", "de": b"der schnelle braune fuchs"})
     rows = spark.createDataFrame([(None,), ("",), ("12 \u00bd \u2167 _!",), ("the quick brown fox",)], "t string")
