@@ -22,25 +22,31 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier does not reject."""
+    """Documents that the quality classifier does not reject; null texts and texts without words go."""
     network = quality_classifier.quality_network(docs, table(spark, sf_dir, "labels", "doc_id", "quality"), F.lit(False))
     return docs.filter(network.score(docs["text"]) >= 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: three-word shingles, at most three differing bits."""
+    """One document of each group of near-duplicates: three-word shingles, at most three differing bits.
+
+    Null texts and texts without words are duplicates of one another.
+    """
     return simhash.first_of_each_group(docs, shingle=3, most_bits=3)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' texts in a 5 : 2 : 1 mix of their sources; a text may come in parts or again."""
+    """The documents' texts in a 5 : 2 : 1 mix of their sources; a text may come in parts or again.
+
+    Null texts and texts without words give nothing to the mix.
+    """
     return mixing.Mix(docs).texts()
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place of every document in sequences of 2,048 words.
 
-    Near copies of a text never share a sequence, nor do passages of one document.
+    Near copies of a text never share a sequence, nor do passages of one document. Null texts and texts without words get a span of size 0.
     """
     sized = packing.sized_documents(docs)
     of_document = F.when(F.col("doc_id").isNotNull(), F.array(F.xxhash64("doc_id")))

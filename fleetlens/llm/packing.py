@@ -4,8 +4,8 @@ Documents are dealt at random to shards; each shard is packed by one task. Open
 kept in order of the room left. A document goes to the bin with the least room that still
 holds it; where that bin conflicts, the search moves on to the successor until it finds the
 tightest compatible bin. A bin carries one bitmap of the duplicate clusters it holds, and
-bitmaps that count the documents of each source. No cluster stands in a bin twice, and no
-source more often than allowed.
+one of the sources that it can take no more of. No cluster stands in a bin twice, and no
+source more often than its share of all documents asks for.
 
 Near copies are clusters too. A text has keys made of the least hashes of its three-word
 shingles, a few hashes to a key, so texts that share most of their shingles share a key, and
@@ -26,8 +26,8 @@ from pyspark.sql.types import ArrayType, LongType
 from fleetlens.llm.text import word_count
 
 SHINGLE = 3
-# Texts with two thirds of their shingles in common share a key in 99.9 % of cases, those with a tenth in 0.3 %.
-KEYS, KEY_HASHES = 32, 4
+# Texts with half of their shingles in common share a key in 99.8 % of cases, those with a tenth in 5 %.
+KEYS, KEY_HASHES = 48, 3
 # Odd factors, each of which puts the shingles' hashes in an order of its own.
 FACTORS = np.random.default_rng(7).integers(0, 1 << 31, (KEYS * KEY_HASHES, 1)).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -56,16 +56,17 @@ def _copy_keys(texts: pd.Series) -> pd.Series:
 
 
 def pack(
-    sizes: list[int], sources: list[int], clusters: list[int] | list[list[int]], capacity: int, per_source: int
+    sizes: list[int], sources: list[int], clusters: list[int] | list[list[int]], capacity: int, most: list[int]
 ) -> list[tuple[int, int]]:
     """(bin, offset) of each item, best fit in order of falling size.
 
     ``sources`` and ``clusters`` hold small numbers; an item has one cluster or a list of
-    them. Cluster -1 conflicts with nothing.
+    them. Cluster -1 conflicts with nothing. ``most`` is how many items of each source a bin may hold.
     """
     order = sorted(range(len(sizes)), key=lambda i: (-sizes[i], i))
     bins: list[tuple[int, int]] = []  # (room left, bin), ordered
-    held: list[list[int]] = []  # of each bin: the cluster bitmap, then source bitmaps by count
+    held: list[list[int]] = []  # of each bin: the bitmaps of its clusters and of the sources it is full of
+    counts: list[dict[int, int]] = []  # of each bin: its items by source
     placed = [(0, 0)] * len(sizes)
     for i in order:
         cluster = 0
@@ -73,23 +74,32 @@ def pack(
             cluster |= 1 << c if c >= 0 else 0
         source = 1 << sources[i]
         at = bisect_left(bins, (sizes[i], -1))
-        while at < len(bins) and (held[bins[at][1]][0] & cluster or held[bins[at][1]][per_source] & source):
+        while at < len(bins) and (held[bins[at][1]][0] & cluster or held[bins[at][1]][1] & source):
             at += 1
         room, bin_ = bins.pop(at) if at < len(bins) else (capacity, len(held))
         if bin_ == len(held):
-            held.append([0] * (per_source + 1))
-        maps = held[bin_]
-        maps[0] |= cluster
-        for count in range(1, per_source + 1):
-            if not maps[count] & source:
-                maps[count] |= source
-                break
+            held.append([0, 0])
+            counts.append({})
+        held[bin_][0] |= cluster
+        counts[bin_][sources[i]] = counts[bin_].get(sources[i], 0) + 1
+        if counts[bin_][sources[i]] >= most[sources[i]]:
+            held[bin_][1] |= source
         placed[i] = (bin_, capacity - room)
         if room > sizes[i]:
             insort(bins, (room - sizes[i], bin_))
     return placed
 
 
+def most_of_each_source(sizes: np.ndarray, sources: np.ndarray, capacity: int, least: int) -> list[int]:
+    """How many items of each source a bin may hold: twice its share of an average bin, and ``least`` in any case.
+
+    A source with half of the items or more has no limit, since nothing else could fill the bins.
+    """
+    shares = np.bincount(sources) / max(1, len(sources))
+    items = capacity / max(1.0, sizes.mean()) if len(sizes) else 1.0
+    return np.where(shares >= 0.5, len(sources), np.maximum(least, np.ceil(2 * shares * items))).astype(int).tolist()
+
+
 def sized_documents(docs: DataFrame) -> DataFrame:
     """doc_id, size in words, source, and as cluster the keys of near copies, for ``docs`` (doc_id, text, source).
 
@@ -107,6 +117,7 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, per_source: int = 4, s
 
     Documents longer than a sequence fill sequences of their own; only their last part is
     packed with others. Nothing is dropped or cut: the spans of a document cover it.
+    A sequence takes ``per_source`` documents of a source, more where the source has a large share of all.
     Documents of size 0 or null get one span of size 0 at the start of an existing or
     new sequence. Repeated rows are placed once each. A shard holds about ``shard_rows``
     spans, however large one source or cluster is.
@@ -130,10 +141,9 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, per_source: int = 4, s
         for row, number in zip(each.index.tolist(), numbers.tolist()):
             if number in bits:
                 clusters[row].append(bits[number])
-        placed = pack(
-            part["size"].tolist(), pd.factorize(part["source"], use_na_sentinel=False)[0].tolist(),
-            clusters, capacity, per_source,
-        )
+        sources = pd.factorize(part["source"], use_na_sentinel=False)[0]
+        most = most_of_each_source(part["size"].to_numpy(), sources, capacity, per_source)
+        placed = pack(part["size"].tolist(), sources.tolist(), clusters, capacity, most)
         part["sequence"] = [f"{key[0]}-{b}" for b, _ in placed]
         part["offset"] = [o for _, o in placed]
         return part[["doc_id", "start", "size", "sequence", "offset"]]

@@ -73,14 +73,14 @@ class QualityNetwork:
         return 1 / (1 + np.exp(-np.clip(forward(pooled, self.layers)[1] / self.temperature, -30, 30)))
 
     def score(self, text: Column) -> Column:
-        """Probability that ``text`` is of good quality; null counts as empty text."""
+        """Probability that ``text`` is of good quality; 0 for null and for texts without words, in which nothing is."""
         network = self
 
         @F.pandas_udf("double")
         def quality(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             for texts in batches:
                 pooled = np.array([network.pooled(t or "") for t in texts]).reshape(-1, DIMENSIONS)
-                yield pd.Series(network.probabilities(pooled))
+                yield pd.Series(np.where([bool(t and t.strip()) for t in texts], network.probabilities(pooled), 0.0))
 
         return quality(text)
 
@@ -133,11 +133,24 @@ def train(x: np.ndarray, y: np.ndarray, epochs: int = 400, rate: float = 0.01):
     return tuple(layers)
 
 
+def best_temperature(logit: np.ndarray, y: np.ndarray) -> float:
+    """The divisor of ``logit`` with the least log loss on labels ``y``.
+
+    One made-up text of each label with a logit of 0.5 against it keeps the loss from falling for ever where all
+    labels are told apart. Without labels the logits stay as they are.
+    """
+    if not len(y):
+        return 1.0
+    wrong = np.append(np.where(y == 1, -logit, logit), [0.5, 0.5])
+    loss = {t: np.logaddexp(0, wrong / t).sum() for t in np.geomspace(0.05, 20, 61)}
+    return float(min(loss, key=loss.get))
+
+
 def fit_network(sample: list[tuple[str, int]]) -> QualityNetwork:
     """Fit vectors, network and temperature on (text, label) pairs.
 
     Every fifth pair only calibrates the temperature. With fewer than two labels in the
-    sample the network answers the labels' smoothed share for every text.
+    sample the network answers the labels' smoothed share for every text with words.
     """
     y = np.array([label for _, label in sample], dtype=float)
     marks = np.zeros((len(MARKS), DIMENSIONS))
@@ -153,10 +166,10 @@ def fit_network(sample: list[tuple[str, int]]) -> QualityNetwork:
     blank = QualityNetwork(rows, vectors, marks, (), 1.0)
     x = np.array([blank.pooled(t) for t, _ in sample])
     held = np.arange(len(y)) % 5 == 4
+    if len(set(y[~held])) < 2:
+        held[:] = False
     layers = train(x[~held], y[~held])
-    logit = forward(x[held], layers)[1]
-    loss = {t: np.mean(np.logaddexp(0, np.where(y[held] == 1, -logit, logit) / t)) for t in np.geomspace(0.25, 8, 21)}
-    return QualityNetwork(rows, vectors, marks, layers, float(min(loss, key=loss.get)))
+    return QualityNetwork(rows, vectors, marks, layers, best_temperature(forward(x[held], layers)[1], y[held]))
 
 
 def quality_network(

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from fleetlens.llm import language_id, mixing, packing, quality_rules, queries, simhash, top_k, toxicity, url_templates
+from fleetlens.llm import language_id, mixing, packing, quality_classifier, quality_rules, queries, simhash, top_k, toxicity, url_templates
 from fleetlens.llm.html_text import main_text
 from fleetlens.llm.text import spread_passages, words
 
@@ -164,7 +164,7 @@ def test_small_sources_and_shards_get_their_share(spark, sizes, width):
 def test_packing_takes_the_tightest_compatible_bin():
     rng = random.Random(5)
     sizes, sources, clusters = ([rng.randint(0, 60) for _ in range(300)], [rng.randint(0, 2) for _ in range(300)], [rng.randint(-1, 20) for _ in range(300)])
-    placed = packing.pack(sizes, sources, clusters, 100, 3)
+    placed = packing.pack(sizes, sources, clusters, 100, [3] * 3)
     bins: list[list[int]] = []
     for i in sorted(range(300), key=lambda i: (-sizes[i], i)):
         room = lambda b: 100 - sum(sizes[j] for j in bins[b])
@@ -177,6 +177,22 @@ def test_packing_takes_the_tightest_compatible_bin():
         bins[b].append(i)
 
 
+@pytest.mark.parametrize("sources, words", [(1, 100), (1, 7), (2, 60), (3, 30)])
+def test_few_sources_fill_their_sequences(spark, sources, words):
+    rows = [(i, words + i % 5, f"s{i % sources}", None) for i in range(3000)]
+    placed = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, size long, source string, cluster long")).collect()
+    assert sum(r["size"] for r in placed) >= 0.94 * 2048 * len({r["sequence"] for r in placed})
+
+
+def test_scores_are_calibrated():
+    rng = np.random.default_rng(3)
+    logit = rng.normal(0, 2, 4000)
+    y = (rng.random(4000) < 1 / (1 + np.exp(-logit))).astype(float)
+    for factor in (0.2, 1.0, 6.0):
+        assert quality_classifier.best_temperature(logit * factor, y) == pytest.approx(factor, rel=0.15)
+    assert quality_classifier.best_temperature(np.zeros(0), np.zeros(0)) == 1.0
+
+
 def test_near_copies_never_share_a_sequence(spark):
     rng = random.Random(9)
     vocabulary = [f"w{i}" for i in range(3000)]
