@@ -40,7 +40,7 @@ def _watch_pattern(spark: SparkSession, path: str) -> str:
     return path
 
 
-def _stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+def table_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files is not None:
@@ -65,7 +65,7 @@ def hour_table(spark: SparkSession, path: str) -> KeyedTable:
 def start_app_recommendations(spark: SparkSession, events_path: str, output: str, checkpoint: str,
                               sel: EventSelection, max_files: int | None = None, available_now: bool = True):
     """Start the streaming fold of selected events into the app table at ``output``."""
-    rows = ev.app_event_rows(ev.summary_events(_stream(spark, events_path, max_files), sel))
+    rows = ev.app_event_rows(ev.summary_events(table_stream(spark, events_path, max_files), sel))
     folded = ev.fold_app_events(rows)
     table = app_table(spark, output)
 
@@ -86,7 +86,7 @@ def mean_of(values: str) -> Column:
 def start_hourly_rollup(spark: SparkSession, samples_path: str, output: str, checkpoint: str,
                         max_files: int | None = None, available_now: bool = True):
     """Start the streaming hourly rollup; each hour keeps the set of its distinct samples."""
-    samples = _stream(spark, samples_path, max_files).select(*SAMPLE_COLUMNS)
+    samples = table_stream(spark, samples_path, max_files).select(*SAMPLE_COLUMNS)
     hours = samples.groupBy("host", "resource", F.date_trunc("hour", "ts").alias("hour")).agg(
         F.collect_set(F.struct("ts", "capacity", "used")).alias("s"))
     table = hour_table(spark, output)
@@ -108,7 +108,7 @@ def start_flagged_queries(spark: SparkSession, docs_path: str, output: str, chec
                           link_template: str = sc.DEFAULT_LINK_TEMPLATE, max_files: int | None = None,
                           available_now: bool = True):
     """Start streaming screening; each breaching document is emitted once, in the batch it first arrives."""
-    scoped = sc.query_scope(_stream(spark, docs_path, max_files), window)
+    scoped = sc.query_scope(table_stream(spark, docs_path, max_files), window)
     flagged = sc.flagged_queries(scoped, thresholds, base_url, link_template).select(*STREAM_FLAGGED_COLUMNS)
 
     def write(batch: DataFrame, batch_id: int) -> None:

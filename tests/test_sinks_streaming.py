@@ -6,6 +6,7 @@ import datetime as dt
 import glob
 import json
 import os
+import random
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,6 +16,7 @@ from fleetlens.params import TimeWindow
 from fleetlens.plans import apps, capacity, screening, storage
 from fleetlens.sources.files import read_extract_json, write_csv, write_extract_json
 from fleetlens.streaming import jobs
+from fleetlens.streaming.extracts import streaming_app_extract
 from fleetlens.streaming.tables import VERSIONS_A_PIECE, KeyedTable
 from tests.conftest import data_root
 
@@ -200,3 +202,26 @@ def test_streamed_hours_average_what_is_known(spark, scratch):
     got = sorted(tuple(r) for r in jobs.streaming_hourly_rollup(spark, scratch).collect())
     assert got == sorted(tuple(r) for r in capacity.hourly_rollup(spark, scratch).collect())
     assert [r[3:] for r in got] == [(None, None, 1), (2.0, 8.0, 2)]
+
+
+def test_app_table_is_complete_whatever_arrives_first(spark, sf0001, scratch):
+    """Tables are cut into files that arrive in mixed order, over three runs with a stop after each."""
+    rng, window = random.Random(3), TimeWindow.resolve()
+    incoming, tables = f"{scratch}/in", ("app_events", "app_docs", "app_blobs")
+    parts = []
+    for name in tables:
+        rows = pq.read_table(os.path.join(sf0001, f"{name}.parquet"))
+        order = rng.sample(range(rows.num_rows), rows.num_rows)
+        parts += [(name, i, rows.take(order[i::4])) for i in range(4)]
+        os.makedirs(f"{incoming}/{name}.parquet")
+    rng.shuffle(parts)
+    first = {name: next(p for p in parts if p[0] == name) for name in tables}  # a stream needs a file to know its columns
+    later = [p for p in parts if p is not first[p[0]]]
+    for run in (list(first.values()), later[:4], later[4:]):
+        for name, i, rows in run:
+            pq.write_table(rows, f"{incoming}/{name}.parquet/part-{i}.parquet")
+        got = streaming_app_extract(spark, incoming, "default", window, f"{scratch}/table", f"{scratch}/checkpoint", max_files=1)
+    expected = apps.extract_all_types(spark, sf0001, max_events=0)
+    text = lambda df: sorted(json.dumps(r.asDict(recursive=True), default=str, sort_keys=True) for r in df.collect())
+    assert text(got) == text(expected.select(*got.columns))
+    assert got.count() > 5
