@@ -6,6 +6,9 @@ aggregation keeps a project holding most files from landing whole in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -111,3 +114,23 @@ def directory_usage(listing: DataFrame) -> DataFrame:
     below = held.groupBy("parts").agg(*sums()).select("*", F.explode(F.sequence(F.lit(0), F.size("parts"))).alias("depth"))
     named = below.withColumn("directory", F.concat(F.lit("/"), F.array_join(F.slice("parts", 1, F.col("depth")), "/")))
     return named.groupBy("directory", "depth").agg(*sums())
+
+
+def cold_storage(listing: DataFrame, as_of: datetime, limits: Sequence[int]) -> DataFrame:
+    """Files and bytes of each (project, tenant) by the greatest of ``limits`` in days that passed since their last access.
+
+    Files used less than the first limit before ``as_of``, or after it, have 0 idle days; those whose
+    access time isn't a time have null. Stored bytes count every replica.
+    """
+    pieces = F.split(F.col("Path"), "/", 4)
+    read = F.when(F.col("AccessTime").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}$"), F.try_to_timestamp("AccessTime", F.lit("yyyy-MM-dd HH:mm")))
+    idle = F.unix_seconds(F.lit(as_of)) - F.unix_seconds(read)
+    days = F.when(idle.isNotNull(), F.lit(0))
+    for limit in sorted(limits):
+        days = F.when(idle >= limit * 86400, F.lit(limit)).otherwise(days)
+    copies = F.coalesce(F.when(F.trim("Replication").rlike("^[+-]?[0-9]+$"), F.trim("Replication").try_cast("bigint")), F.lit(1))
+    files = valid_size(listing).filter(~F.startswith("Permission", F.lit("d"))).select(
+        F.get(pieces, 1).alias("project"), F.get(pieces, 2).alias("tenant"), days.cast("int").alias("idle_days"),
+        decimal_text_to_long(F.col("FileSize")).alias("size"), copies.alias("copies"))
+    return files.groupBy("project", "tenant", "idle_days").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("size").alias("bytes"), F.sum(F.col("size") * F.col("copies")).alias("stored_bytes"))

@@ -57,3 +57,29 @@ def table_load(dedup: DataFrame, decoded_blobs: DataFrame) -> DataFrame:
     return named.join(usage, "id", "left").groupBy("table_name").agg(
         F.count(F.lit(1)).alias("queries"), F.countDistinct("user").alias("users"),
         *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in USAGE[1:]])
+
+
+# Stands for a comment or, with its quote sign behind, for quoted text while both are taken out; never a character of a text.
+CUT = "\uffff"
+COMMENT = r"(?s)--[^\n]*+|/\*(?:.*?\*/|.*+)"
+QUOTED = r"(')[^'\\]*+(?:\\.?[^'\\]*+)*+'?+" + r'|(")[^"\\]*+(?:\\.?[^"\\]*+)*+"?+'
+
+
+def query_template(sql: Column) -> Column:
+    """``sql`` without comments and extra white space, in lower case, with ``?`` for every value or list of values."""
+    cut = F.regexp_replace(sql, f"{COMMENT}|{QUOTED}", f"{CUT}$1$2")
+    text = F.regexp_replace(F.regexp_replace(cut, f"{CUT}['\"]", "?"), CUT, " ")
+    values = F.regexp_replace(text, r"(?<![A-Za-z0-9_.])\.?[0-9][A-Za-z0-9_.]*+", "?")
+    lower = F.translate(values, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return F.regexp_replace(F.trim(F.regexp_replace(lower, r"[ \t\n\x0B\f\r]++", " ")), r"\?(?: ?, ?\?)++", "?")
+
+
+def hive_query_templates(dedup: DataFrame, decoded_blobs: DataFrame) -> DataFrame:
+    """Per query template: its queries, users, cost and when it was first and last run."""
+    queries = dedup.filter(F.col("queryStringFull").isNotNull())
+    usage = query_usage(queries, dedup, decoded_blobs)
+    named = queries.select("id", "user", "startTime", query_template(F.col("queryStringFull")).alias("template"))
+    return named.join(usage, "id", "left").groupBy("template").agg(
+        F.count(F.lit(1)).alias("queries"), F.countDistinct("user").alias("users"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in USAGE[1:]],
+        F.min("startTime").alias("first_start"), F.max("startTime").alias("last_start"))

@@ -25,6 +25,7 @@ from fleetlens.operators.extracts import COLUMN_TYPES, SORTABLE_COLUMNS, extract
 from fleetlens.operators.scoring import SCORE_COLUMNS, SUMMARY_COLUMNS, is_costly, scored_candidates, summarized_apps
 from fleetlens.operators.scoring import tuning_candidates as _tuning_candidates
 from fleetlens.operators.lineage import table_lineage as _table_lineage
+from fleetlens.operators.table_load import hive_query_templates as _hive_query_templates
 from fleetlens.operators.table_load import table_load as _table_load
 from fleetlens.params import (
     APP_TYPE_HIVE, APP_TYPE_MR, APP_TYPE_SPARK, APP_TYPES, DEFAULT_MAX_EVENTS, CostlyAppLimits, EventSelection,
@@ -346,6 +347,12 @@ def table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _table_load(_dedup(spark, data_dir, fields), _decoded(spark, data_dir))
 
 
+def hive_query_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hive queries that differ only in their values, with runs, users and cost, so that tuning one template helps every run."""
+    fields = ["user", "startTime", "queryStringFull", "memorySeconds", "vcoreSeconds", "mrJobIds", "appid"]
+    return _hive_query_templates(_dedup(spark, data_dir, fields), _decoded(spark, data_dir))
+
+
 def table_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every table in Hive SQL, the tables it is built from, directly or through others, and what building them all cost."""
     fields = ["queryStringFull", "memorySeconds", "vcoreSeconds", "mrJobIds", "appid"]

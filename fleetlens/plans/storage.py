@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +63,11 @@ def tenant_growth(spark: SparkSession, data_dir: str, run_ts: int = DEFAULT_RUN_
     return ls.tenant_growth(before, after)
 
 
+def cold_storage(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF, limits: Sequence[int] = (30, 90, 365)) -> DataFrame:
+    """Files and stored bytes of each tenant by time since last access, to choose data to archive or delete."""
+    return ls.cold_storage(read_table(spark, data_dir, "fs_listing"), as_of, limits)
+
+
 def directory_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where space and small files pile up: totals below every directory of the listing."""
     return ls.directory_usage(read_table(spark, data_dir, "fs_listing"))
@@ -109,3 +117,13 @@ TIME_COVERAGE_SQL = (
 )
 
 CLOUD_INSTANCE_DOCS_SQL = "SELECT * FROM cluster_docs WHERE type IN ('instanceFleets', 'instanceGroups')"
+
+COLD_STORAGE_SQL = (
+    "WITH f AS (SELECT str_split(Path, '/') AS p, CASE WHEN regexp_full_match(AccessTime, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}') "
+    f"THEN epoch(TIMESTAMP '{REPORT_AS_OF:%Y-%m-%d %H:%M}') - epoch(try_strptime(AccessTime, '%Y-%m-%d %H:%M')) END / 86400 AS idle, "
+    f"{decimal_text_to_long('FileSize')} AS size, coalesce(TRY_CAST(CASE WHEN regexp_full_match(trim(Replication), '[+-]?[0-9]+') "
+    f"THEN trim(Replication) END AS BIGINT), 1) AS copies FROM fs_listing WHERE {decimal_text_ok('FileSize')} AND NOT starts_with(Permission, 'd')) "
+    "SELECT p[2] AS project, p[3] AS tenant, CAST(CASE WHEN idle >= 365 THEN 365 WHEN idle >= 90 THEN 90 WHEN idle >= 30 THEN 30 "
+    "WHEN idle IS NOT NULL THEN 0 END AS INTEGER) AS idle_days, count(*) AS files, CAST(sum(size) AS BIGINT) AS bytes, "
+    "CAST(sum(size * copies) AS BIGINT) AS stored_bytes FROM f GROUP BY ALL"
+)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators.fields import document_fields, json_fields
 from fleetlens.operators.lineage import reachable, table_lineage
-from fleetlens.operators.table_load import WRITTEN, named_after
+from fleetlens.operators.table_load import WRITTEN, named_after, query_template
 from fleetlens.plans import storage
 from fleetlens.sources import feather
 
@@ -90,3 +90,11 @@ def test_a_failed_run_leaves_no_files(spark, scratch):
     assert os.listdir(scratch) == []
     feather.write(spark.createDataFrame([], "v string"), scratch, "run")
     assert feather.read(spark, scratch, "run", rows.schema).count() == 0
+
+
+@pytest.mark.parametrize("sql, template", [
+    ("SELECT a FROM t1 WHERE d = '2026-10-01' AND v IN (1, 2)", "select a from t1 where d = ? and v in (?)"),
+    ("  Select\t*\nfrom `T` -- it's 5\n where x>.5e3 and y = \"a\\\"b\" /* 'z */", "select * from `t` where x>? and y = ?"),
+    ("IN ('a','b' , 3,4.0)", "in (?)"), ("a.1b c1 _2 1a.b $3 É", "a.1b c1 _2 ? $? É"), ("x = 'open", "x = ?"), ("?, 1", "?"), ("", "")])
+def test_templates_of_queries(spark, sql, template):
+    assert spark.createDataFrame([(sql,)], "q string").select(query_template(F.col("q"))).first()[0] == template
