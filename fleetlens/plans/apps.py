@@ -24,6 +24,8 @@ from fleetlens.operators.docs import hive_tez_rollup as _hive_tez_rollup
 from fleetlens.operators.extracts import COLUMN_TYPES, SORTABLE_COLUMNS, extract_apps, extract_for_type, order_extract
 from fleetlens.operators.scoring import SCORE_COLUMNS, SUMMARY_COLUMNS, is_costly, scored_candidates, summarized_apps
 from fleetlens.operators.scoring import tuning_candidates as _tuning_candidates
+from fleetlens.operators import planning
+from fleetlens.operators.capacity import hourly_rollup
 from fleetlens.operators.lineage import table_lineage as _table_lineage
 from fleetlens.operators.table_load import hive_query_templates as _hive_query_templates
 from fleetlens.operators.table_load import table_load as _table_load
@@ -347,6 +349,16 @@ def table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _table_load(_dedup(spark, data_dir, fields), _decoded(spark, data_dir))
 
 
+def peak_hour_apps(spark: SparkSession, data_dir: str, k: int = 24, start=None, end=None, days: int = 30, now=None) -> DataFrame:
+    """Which apps ran in each cluster's ``k`` busiest hours of the window, and what they used then."""
+    window = TimeWindow.resolve(start, end, days, now)
+    sels = [EventSelection(app_type, None, window, 0, all_clusters=True) for app_type in APP_TYPES]
+    events = ev.summary_events_of_types(read_table(spark, data_dir, "app_events"), sels).filter(F.col("cluster").isNotNull())
+    apps = extract_apps(summarized_apps(events, by=["app_type", "cluster"]), read_table(spark, data_dir, "app_docs"), _decoded(spark, data_dir), APP_TYPES, keep=["cluster"])
+    hourly = hourly_rollup(read_table(spark, data_dir, "host_samples"))
+    return planning.peak_hour_apps(apps, planning.peak_hours(read_table(spark, data_dir, "host_specs"), hourly, window, k))
+
+
 def hive_query_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hive queries that differ only in their values, with runs, users and cost, so that tuning one template helps every run."""
     fields = ["user", "startTime", "queryStringFull", "memorySeconds", "vcoreSeconds", "mrJobIds", "appid"]

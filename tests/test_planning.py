@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import adoption, concurrency, planning, table_load
 from fleetlens.operators.scoring import SUMMARY_COLUMNS, with_counts_and_flags
-from fleetlens.params import CostlyAppLimits, ScoreWeights
+from fleetlens.params import CostlyAppLimits, ScoreWeights, TimeWindow
 from fleetlens.plans import apps, audit, screening, storage
 from fleetlens.sources.tables import read_table
 
@@ -158,3 +158,21 @@ def test_counts_by_event_equal_those_of_the_lists(spark, sf001):
     for r in lists:
         s = summary[r["app_type"], r["id"]]
         assert [s[c] for c in ("user", "queue", "memorySeconds", *SUMMARY_COLUMNS)] == [r[c] for c in ("user", "queue", "memorySeconds", *SUMMARY_COLUMNS)]
+
+
+def test_apps_of_the_busiest_hours(spark):
+    hour = lambda h, minute=0: dt.datetime(2026, 12, 10, h, minute, tzinfo=dt.timezone.utc)
+    hosts = spark.createDataFrame([("a", "c"), ("b", "c"), ("z", "other")], "host string, cluster string")
+    hourly = spark.createDataFrame(
+        [("a", "CPU", hour(1), 3.0, 4.0), ("b", "CPU", hour(1), 1.0, 4.0), ("a", "CPU", hour(2), 4.0, 4.0), ("b", "CPU", hour(2), 0.0, 4.0), ("a", "CPU", hour(3), 4.0, 4.0),
+         ("a", "CPU", hour(4), 1.0, 0.0), ("a", "RAM", hour(5), 9.0, 9.0), ("b", "CPU", hour(6), None, 4.0)], "host string, resource string, hour timestamp, used double, capacity double")
+    window = TimeWindow(hour(0), hour(23))
+    peaks = planning.peak_hours(hosts, hourly, window, 2)
+    naive = lambda *a: hour(*a).replace(tzinfo=None)
+    assert [tuple(r) for r in peaks.collect()] == [("c", [naive(1), naive(3)])]  # hours 1 and 2 tie
+    apps = spark.createDataFrame(
+        [("c", 2, "long", hour(0), 4 * 3600_000, 400, 40), ("c", 2, "edge", hour(2), 3600_000, 5, 5), ("c", 0, "part", hour(3, 45), 1800_000, 10, 1),
+         ("c", 2, "never", None, 5, 5, 5), ("c", 2, "zero", hour(1), 0, 5, 5), ("other", 2, "else", hour(1), 10, 5, 5)],
+        "cluster string, app_type int, id string, startTime timestamp, duration long, vcoreSeconds long, memorySeconds long")
+    got = planning.peak_hour_apps(apps.withColumns({"user": F.lit("u"), "queue": F.lit("q")}), peaks).orderBy("id").collect()
+    assert [(r["id"], r["peak_hours"], r["peak_vcore_seconds"], r["peak_memory_seconds"]) for r in got] == [("long", 2, 200.0, 20.0), ("part", 1, 5.0, 0.5)]
