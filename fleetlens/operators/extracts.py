streaming_app_extract: compute each micro-batch's parts once

Symptom: every micro-batch read its source files four times, and worked out the touched apps and their documents again for each join that used them.
Evidence: for 1.04 million input rows in three tables, the job read 4,787,911 rows, wrote 70 MB of shuffle data and read 241 MB of it.
Fix: the arrived rows, the touched apps and their documents are computed once and kept on the executors' disks until the micro-batch is done; documents are looked up only for apps that have events.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 655 -> 569 s, shuffle 0.68 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 2.37 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 423 -> 169 MB; at 6 GB of input CPU 2072 -> 1086 s, shuffle 4.34 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 21.40 -> 14.12 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 951 -> 337 MB; with hot keys, at 1 GB of input CPU 728 -> 510 s, shuffle 0.68 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 2.37 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 392 -> 152 MB.

@@ -73,7 +73,8 @@ def doc_fields_for(types) -> list[str]:
     return [f for f in DOC_FIELDS if f in fields]
 
 
-def extract_apps(apps: DataFrame, docs: DataFrame, decoded_blobs: DataFrame, types, keep: Sequence[str] = ()) -> DataFrame:
+def extract_apps(apps: DataFrame, docs: DataFrame, decoded_blobs: DataFrame, types, keep: Sequence[str] = (),
+                 one_doc_per_id: bool = False) -> DataFrame:
     """Apps of the given types (an ``app_type`` column) with every extract field, in the all-types columns.
 
     ``docs`` is the raw document table. Each app keeps the fields of its own type and
@@ -82,10 +83,11 @@ def extract_apps(apps: DataFrame, docs: DataFrame, decoded_blobs: DataFrame, typ
     settings are merged only for Spark apps, and child-job and Tez rollups are computed
     only for Hive queries, each restricted to the ids that need them before any
     shuffle or decoding. Columns of ``apps`` named in ``keep`` are carried along.
+    With ``one_doc_per_id``, ``docs`` are de-duplicated already and have the fields of :func:`doc_fields_for`.
     """
     types = set(types)
     fields = doc_fields_for(types)
-    dedup = app_doc_dedup(docs, fields)
+    dedup = docs if one_doc_per_id else app_doc_dedup(docs, fields)
     doc_cols = dedup.select("id", F.lit(True).alias("_has_doc"), *[
         (F.col(f) if f in fields else F.lit(None).cast(DOC_TYPES[f])).alias(f"_d_{f}") for f in DOC_FIELDS])
     joined = apps.join(doc_cols, "id", "left")

@@ -5,11 +5,16 @@ apps again from everything stored about them, and upserts them. So an app is lis
 event is in, and completed whenever its document, a child job's document or a blob comes. A batch that is
 repeated after a stop writes the same rows again, which changes nothing.
 
-A batch reads the id columns of all that is stored, and whole rows of the touched apps only.
+A batch reads the id columns of all that is stored, and whole rows of the touched apps only. What it
+needs several times is computed once and kept on the executors' disks until the batch is done.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,8 +22,8 @@ from pyspark.sql.types import StructType
 
 from fleetlens.operators import events as ev
 from fleetlens.operators.blobs import decode_blobs
-from fleetlens.operators.docs import DOC_COLUMNS
-from fleetlens.operators.extracts import ALL_TYPES_COLUMNS, COLUMN_TYPES, extract_apps
+from fleetlens.operators.docs import DOC_COLUMNS, app_doc_dedup
+from fleetlens.operators.extracts import ALL_TYPES_COLUMNS, COLUMN_TYPES, doc_fields_for, extract_apps
 from fleetlens.params import APP_TYPES, EventSelection, TimeWindow
 from fleetlens.session import run_folder
 from fleetlens.sources.tables import table_path
@@ -26,6 +31,17 @@ from fleetlens.streaming.jobs import table_stream
 from fleetlens.streaming.tables import KeyedTable
 
 STORED = {"app_events": ["app_type", *ev.EVENT_COLUMNS], "app_docs": DOC_COLUMNS, "app_blobs": ["seq", "entity_id", "entity_type", "d1", "detail1"]}
+APP_ID = {"app_events": "entity_id", "app_docs": "id", "app_blobs": "entity_id"}
+
+
+@contextmanager
+def computed_once(df: DataFrame) -> Iterator[DataFrame]:
+    """``df``, computed at its first use and kept on the executors' disks, not in memory, until the block ends."""
+    kept = df.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
 
 
 class StoredRows:
@@ -36,36 +52,43 @@ class StoredRows:
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
         """Store a micro-batch; when it is repeated, its folders are written over."""
-        for name in STORED:
-            rows = batch.filter(F.col("table") == name).select(f"{name}.*")
-            rows.write.mode("overwrite").parquet(f"{self.path}/{name}/batch={batch_id}")
+        with computed_once(batch) as arrived:
+            for name in STORED:
+                rows = arrived.filter(F.col("table") == name).select(f"{name}.*")
+                rows.write.mode("overwrite").parquet(f"{self.path}/{name}/batch={batch_id}")
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(self.schemas[name]).parquet(f"{self.path}/{name}").select(*STORED[name])
+    def read(self, name: str, folder: str = "") -> DataFrame:
+        return self.spark.read.schema(self.schemas[name]).parquet(f"{self.path}/{name}{folder}").select(*STORED[name])
+
+    def ids(self, batch_id: int) -> DataFrame:
+        """The distinct ids in the stored rows of a micro-batch."""
+        events, docs, blobs = (self.read(name, f"/batch={batch_id}").select(F.col(APP_ID[name]).alias("id")) for name in STORED)
+        return events.unionByName(docs).unionByName(blobs).distinct()
 
 
 def linked_ids() -> Column:
     """The child jobs and the Tez application that a document names."""
-    tez = F.filter(F.array("appid"), lambda a: a.isNotNull() & (a != ""))
-    return F.array_union(F.coalesce("mrJobIds", F.array().cast("array<string>")), tez)
+    none = F.array().cast("array<string>")
+    return F.array_union(F.coalesce("mrJobIds", none), F.when(F.col("appid") != "", F.array("appid")).otherwise(none))
 
 
-def touched_apps(batch: DataFrame, docs: DataFrame) -> DataFrame:
-    """Ids of the apps that a micro-batch says something about, directly or through a child job or Tez application."""
-    new = batch.select(F.coalesce("app_events.entity_id", "app_docs.id", "app_blobs.entity_id").alias("id")).distinct()
+def touched_apps(new: DataFrame, docs: DataFrame) -> DataFrame:
+    """Ids of the apps that rows with the ids ``new`` say something about, directly or through a child job or Tez application."""
     parents = docs.select("id", F.explode(linked_ids()).alias("linked")).join(new.select(F.col("id").alias("linked")), "linked", "left_semi")
     return new.unionByName(parents.select("id")).distinct()
 
 
-def current_apps(stored: StoredRows, ids: DataFrame) -> DataFrame:
-    """The extract of the apps with ``ids``, from what is stored about them."""
+def listed_apps(stored: StoredRows, ids: DataFrame) -> DataFrame:
+    """The apps with ``ids`` that have events, folded from all of these."""
     events = stored.read("app_events").join(ids.withColumnRenamed("id", "entity_id"), "entity_id", "left_semi")
-    own = stored.read("app_docs").join(ids, "id", "left_semi")
-    linked = own.select(F.explode(linked_ids()).alias("id"))
-    needed = ids.unionByName(linked).distinct()
-    docs = stored.read("app_docs").join(needed, "id", "left_semi")
-    blobs = stored.read("app_blobs").join(needed.withColumnRenamed("id", "entity_id"), "entity_id", "left_semi")
-    return extract_apps(ev.apps_from_events(events, by=["app_type"]), docs, decode_blobs(blobs), APP_TYPES)
+    return ev.apps_from_events(events, by=["app_type"])
+
+
+def needed_docs(stored: StoredRows, apps: DataFrame) -> DataFrame:
+    """The documents of ``apps`` and of the child jobs and Tez applications that these name, one for each id."""
+    own = stored.read("app_docs").join(apps.select("id"), "id", "left_semi")
+    needed = own.select(F.explode(F.array_union(F.array("id"), linked_ids())).alias("id")).distinct()
+    return app_doc_dedup(stored.read("app_docs").join(needed, "id", "left_semi"), doc_fields_for(APP_TYPES))
 
 
 def app_extract_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -89,7 +112,12 @@ def start_app_extract(spark: SparkSession, data_dir: str, output: str, checkpoin
 
     def update(batch: DataFrame, batch_id: int) -> None:
         stored.add(batch, batch_id)
-        table.upsert(current_apps(stored, touched_apps(batch, stored.read("app_docs"))))
+        with (
+            computed_once(stored.ids(batch_id)) as new,
+            computed_once(listed_apps(stored, touched_apps(new, stored.read("app_docs")))) as apps,
+            computed_once(needed_docs(stored, apps)) as docs,
+        ):
+            table.upsert(extract_apps(apps, docs, decode_blobs(stored.read("app_blobs")), APP_TYPES, one_doc_per_id=True))
 
     writer = arriving.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(update)
     return (writer.trigger(availableNow=True) if available_now else writer).start()

@@ -16,7 +16,7 @@ from fleetlens.params import TimeWindow
 from fleetlens.plans import apps, capacity, screening, storage
 from fleetlens.sources.files import read_extract_json, write_csv, write_extract_json
 from fleetlens.streaming import jobs
-from fleetlens.streaming.extracts import streaming_app_extract
+from fleetlens.streaming.extracts import StoredRows, streaming_app_extract
 from fleetlens.streaming.tables import VERSIONS_A_PIECE, KeyedTable
 from tests.conftest import data_root
 
@@ -225,3 +225,48 @@ def test_app_table_is_complete_whatever_arrives_first(spark, sf0001, scratch):
     text = lambda df: sorted(json.dumps(r.asDict(recursive=True), default=str, sort_keys=True) for r in df.collect())
     assert text(got) == text(expected.select(*got.columns))
     assert got.count() > 5
+
+
+def test_a_micro_batch_is_read_once_while_it_is_stored(spark, scratch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        computed.add(1)
+        return row
+
+    rows = [("app_events", ("e",), None, None), ("app_docs", None, ("d",), None), ("app_blobs", None, None, ("b",)), ("app_docs", None, (None,), None)]
+    arriving = spark.sparkContext.parallelize(rows, 2).map(counted)
+    batch = spark.createDataFrame(arriving, "table string, app_events struct<id: string>, app_docs struct<id: string>, app_blobs struct<id: string>")
+    StoredRows(spark, scratch, {}).add(batch, 0)
+    assert computed.value == len(rows)
+    stored = {name: {r["id"] for r in spark.read.parquet(f"{scratch}/{name}/batch=0").collect()} for name in ("app_events", "app_docs", "app_blobs")}
+    assert stored == {"app_events": {"e"}, "app_docs": {"d", None}, "app_blobs": {"b"}}
+
+
+def test_streamed_apps_of_odd_rows_match_the_batch_extract(spark, scratch):
+    """Null ids, repeated documents and rows of apps without an event, made up for the test and read one file at a time."""
+    at = dt.datetime(2026, 12, 20, tzinfo=UTC)
+    event = lambda seq, app, kind, text='{"va": "v", "usr": "u", "q": "q", "cf": {"k": {"cset": "1", "nset": "2"}}}': (seq, app, kind, "SU", None, at, 1, "default", text)
+    doc = lambda seq, id_, memory, jobs=None, tez=None: (seq, id_, "u", "q", at, seq, memory, 1, None, None, f"select {seq}", jobs, tez, "T", "{}")
+    settings, used = json.dumps({"spark.executor.memory": "4g"}), json.dumps({"memorySeconds": "70", "vcoreSeconds": "7"})
+    tables = {
+        "app_events": ("seq long, entity_id string, entity_type int, event_type string, event_name string, created_at timestamp, latest int, cluster string, json string", [
+            [event(1, "hive_1", 1), event(2, None, 1), event(3, "spark_1", 2)], [event(4, "hive_2", 1), event(5, "hive_1", 1, "no json"), event(6, "job_1", 0)]]),
+        "app_docs": (", ".join(f"{c} {t}" for c, t in (
+            ("seq", "long"), ("id", "string"), ("user", "string"), ("queue", "string"), ("startTime", "timestamp"), ("duration", "long"), ("memorySeconds", "long"),
+            ("vcoreSeconds", "long"), ("totalMapSlotDuration", "long"), ("totalReduceSlotDuration", "long"), ("queryStringFull", "string"),
+            ("mrJobIds", "array<string>"), ("appid", "string"), ("appt", "string"), ("extra", "string"))), [
+            [doc(9, "hive_1", 1, ["job_9"]), doc(2, "job_1", 20), doc(3, None, 5, ["job_1"]), doc(4, "hive_2", 1, [], "tez_1")],
+            [doc(5, "hive_1", 1, ["job_1", None, "job_2"], ""), doc(6, "job_2", 300), doc(7, "job_2", 9), doc(8, "unlisted", 8, ["job_2"])]]),
+        "app_blobs": ("seq long, entity_id string, entity_type string, d1 string, detail1 string", [
+            [(1, "spark_1", "conf", "app", settings), (2, None, "conf", "app", settings)], [(3, "tez_1", "app", "x", used), (4, "unlisted", "app", "x", used)]]),
+    }
+    for files in (1, 2):
+        for name, (schema, parts) in tables.items():
+            spark.createDataFrame(parts[files - 1], schema).coalesce(1).write.mode("append").parquet(f"{scratch}/in/{name}.parquet")
+        got = streaming_app_extract(spark, f"{scratch}/in", "default", TimeWindow.resolve(), f"{scratch}/table", f"{scratch}/checkpoint", max_files=1)
+    text = lambda df: sorted(json.dumps(r.asDict(recursive=True), default=str, sort_keys=True) for r in df.collect())
+    expected = apps.extract_all_types(spark, f"{scratch}/in", max_events=0)
+    # An event without an app id is listed by the batch extract only.
+    assert text(got) == text(expected.filter("id is not null").select(*got.columns))
+    assert {r["id"]: r["memorySeconds"] for r in got.collect()} == {"hive_1": 320, "hive_2": 70, "spark_1": 0, "job_1": 20}
