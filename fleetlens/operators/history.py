unusual_hours: bring each series together once for both medians

Symptom: the job shuffled the hourly rows again for each median and for each join that put a median back beside the rows.
Evidence: for 687,673 samples it wrote 104 MB of shuffle data and read 143 MB, with three sort-merge joins and six sorts in the plan.
Fix: hourly rows are shuffled once by host and resource, and both medians are taken by windows inside that; rows without a host, resource or hour are still left out.
Effect: at 1 GB of input CPU 416 -> 203 s, shuffle 1.17 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 1437 -> 571 s, shuffle 7.16 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 445 -> 334 s, shuffle 1.17 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 7 -> 14 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.ordered import neighbours, sorted_slices
@@ -68,15 +68,16 @@ def unusual_hours(hourly: DataFrame, threshold: float) -> DataFrame:
     """Hours in which a host used more than usual by over ``threshold`` times its spread.
 
     Usual is the median of the same hour of the week, spread the median distance from it over all hours
-    of the series. ``hourly`` has one row per host, resource and UTC hour, which bounds what a median gathers.
+    of the series. ``hourly`` has one row per host, resource and UTC hour, which bounds the rows of a series.
+    Rows without a host, resource or hour are left out.
     """
-    known = hourly.filter(F.col("used").isNotNull()).withColumns({"weekday": F.weekday("hour"), "at": F.hour("hour")})
-    week = [*SERIES, "weekday", "at"]
-    judged = known.join(known.groupBy(*week).agg(F.median("used").alias("usual")), week)
-    spread = judged.groupBy(*SERIES).agg(F.median(F.abs(F.col("used") - F.col("usual"))).alias("spread"))
+    known = hourly.select(*SERIES, "hour", "used", "capacity").filter(" AND ".join(f"{c} IS NOT NULL" for c in [*SERIES, "hour", "used"]))
+    week = Window.partitionBy(*SERIES, F.weekday("hour"), F.hour("hour"))
+    # Both medians are taken within a series, so its hours are brought together once.
+    judged = known.repartition(*SERIES).withColumn("usual", F.median("used").over(week)).withColumn(
+        "spread", F.median(F.abs(F.col("used") - F.col("usual"))).over(Window.partitionBy(*SERIES)))
     limit = F.col("usual") + threshold * F.col("spread")
-    return judged.join(spread, SERIES).filter(F.col("used") - limit > 1e-9 * F.greatest(F.abs("used"), F.abs(limit))).select(
-        *SERIES, "hour", "used", "capacity", "usual", "spread")
+    return judged.filter(F.col("used") - limit > 1e-9 * F.greatest(F.abs("used"), F.abs(limit)))
 
 
 def best_segments(x: np.ndarray, y: np.ndarray, least: int, penalty: float) -> list[tuple[int, int]]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import random
+import statistics
 from collections import Counter
 
 import numpy as np
@@ -118,6 +119,27 @@ def test_odd_peaks_are_listed_but_weekly_ones_are_not(spark):
     assert got == [at(3600 * h).replace(tzinfo=None) for h in (100, 500)]
 
 
+def test_unusual_hours_of_odd_rows_are_found_in_one_shuffle(spark):
+    """Null keys and values and hours that come twice, made up for the test, against medians taken in plain Python."""
+    rng = random.Random(5)
+    rows = [(h, r, at(3600 * hour), rng.choice([None, 64.0]), rng.choice([None, 1.0, 1.5, 2.0, 2.5, 30.0]))
+            for h in ("a", "b", None) for r in ("CPU", None) for hour in range(0, 24 * 40, 5)]
+    rows += rows[:60] + [("a", "CPU", None, 64.0, 900.0), ("one", "CPU", at(0), 64.0, 7.0)]
+    found = history.unusual_hours(spark.createDataFrame(rows, SAMPLES).withColumnRenamed("ts", "hour"), 2)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    series, weekly = {}, {}
+    known = [r for r in rows if None not in (*r[:3], r[4])]
+    for h, r, t, _, used in known:
+        weekly.setdefault((h, r, t.weekday(), t.hour), []).append(used)
+    usual = {k: statistics.median(v) for k, v in weekly.items()}
+    for h, r, t, _, used in known:
+        series.setdefault((h, r), []).append(abs(used - usual[h, r, t.weekday(), t.hour]))
+    judged = [(h, r, t.replace(tzinfo=None), used, capacity, usual[h, r, t.weekday(), t.hour], statistics.median(series[h, r])) for h, r, t, capacity, used in known]
+    expected = [x for x in judged if x[3] > x[5] + 2 * x[6] + 1e-6]
+    assert len(expected) > 10
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
+
+
 def plain_cost(x, y):
     if len(x) < 2:
         return 0.0
