streaming_app_extract: keep shared results in few files

Symptom: the touched apps and documents of a micro-batch were cached with one task for every shuffle partition, however few rows there were.
Evidence: with 200 shuffle partitions, Spark's event log shows 4,126 tasks for 1.04 million input rows, and the plan had 68 exchanges.
Fix: these results are written once as Parquet files beside the stored rows and removed when the micro-batch is done, so small partitions are merged and later exchanges can be shared.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 655 -> 569 s, shuffle 0.68 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 2.37 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 423 -> 169 MB; at 6 GB of input CPU 2072 -> 1086 s, shuffle 4.34 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 21.40 -> 14.12 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 951 -> 337 MB; with hot keys, at 1 GB of input CPU 728 -> 510 s, shuffle 0.68 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 2.37 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 392 -> 152 MB.

@@ -6,11 +6,12 @@ event is in, and completed whenever its document, a child job's document or a bl
 repeated after a stop writes the same rows again, which changes nothing.
 
 A batch reads the id columns of all that is stored, and whole rows of the touched apps only. What it
-needs several times is computed once and kept on the executors' disks until the batch is done.
+needs several times is computed once and kept until the batch is done.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -35,13 +36,18 @@ APP_ID = {"app_events": "entity_id", "app_docs": "id", "app_blobs": "entity_id"}
 
 
 @contextmanager
-def computed_once(df: DataFrame) -> Iterator[DataFrame]:
-    """``df``, computed at its first use and kept on the executors' disks, not in memory, until the block ends."""
-    kept = df.persist(StorageLevel.DISK_ONLY)
+def computed_once(df: DataFrame, folder: str) -> Iterator[DataFrame]:
+    """``df``, written once under a new name in ``folder`` and read from there until the block ends, which removes it.
+
+    Files hold few rows in few pieces; a cached result would keep a task for every shuffle partition.
+    """
+    spark = df.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{uuid.uuid4().hex}")
     try:
-        yield kept
+        df.write.parquet(path.toString())
+        yield spark.read.schema(df.schema).parquet(path.toString())
     finally:
-        kept.unpersist()
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 class StoredRows:
@@ -52,10 +58,13 @@ class StoredRows:
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
         """Store a micro-batch; when it is repeated, its folders are written over."""
-        with computed_once(batch) as arrived:
+        batch.persist(StorageLevel.DISK_ONLY)
+        try:
             for name in STORED:
-                rows = arrived.filter(F.col("table") == name).select(f"{name}.*")
+                rows = batch.filter(F.col("table") == name).select(f"{name}.*")
                 rows.write.mode("overwrite").parquet(f"{self.path}/{name}/batch={batch_id}")
+        finally:
+            batch.unpersist()
 
     def read(self, name: str, folder: str = "") -> DataFrame:
         return self.spark.read.schema(self.schemas[name]).parquet(f"{self.path}/{name}{folder}").select(*STORED[name])
@@ -112,11 +121,8 @@ def start_app_extract(spark: SparkSession, data_dir: str, output: str, checkpoin
 
     def update(batch: DataFrame, batch_id: int) -> None:
         stored.add(batch, batch_id)
-        with (
-            computed_once(stored.ids(batch_id)) as new,
-            computed_once(listed_apps(stored, touched_apps(new, stored.read("app_docs")))) as apps,
-            computed_once(needed_docs(stored, apps)) as docs,
-        ):
+        touched, folder = touched_apps(stored.ids(batch_id), stored.read("app_docs")), f"{stored.path}/touched"
+        with computed_once(listed_apps(stored, touched), folder) as apps, computed_once(needed_docs(stored, apps), folder) as docs:
             table.upsert(extract_apps(apps, docs, decode_blobs(stored.read("app_blobs")), APP_TYPES, one_doc_per_id=True))
 
     writer = arriving.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(update)

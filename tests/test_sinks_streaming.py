@@ -11,12 +11,13 @@ import random
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from fleetlens.params import TimeWindow
 from fleetlens.plans import apps, capacity, screening, storage
 from fleetlens.sources.files import read_extract_json, write_csv, write_extract_json
 from fleetlens.streaming import jobs
-from fleetlens.streaming.extracts import StoredRows, streaming_app_extract
+from fleetlens.streaming.extracts import StoredRows, computed_once, streaming_app_extract
 from fleetlens.streaming.tables import VERSIONS_A_PIECE, KeyedTable
 from tests.conftest import data_root
 
@@ -270,3 +271,12 @@ def test_streamed_apps_of_odd_rows_match_the_batch_extract(spark, scratch):
     # An event without an app id is listed by the batch extract only.
     assert text(got) == text(expected.filter("id is not null").select(*got.columns))
     assert {r["id"]: r["memorySeconds"] for r in got.collect()} == {"hive_1": 320, "hive_2": 70, "spark_1": 0, "job_1": 20}
+    assert os.listdir(f"{scratch}/checkpoint-rows/touched") == []
+
+
+def test_what_is_computed_once_is_kept_in_few_files_for_a_while(spark, scratch):
+    rows = spark.range(100).groupBy((F.col("id") % 10).alias("k")).agg(F.count(F.lit(1)).alias("n"))
+    with computed_once(rows, scratch) as kept:
+        assert {r["k"]: r["n"] for r in kept.collect()} == dict.fromkeys(range(10), 10)
+        assert len(kept.inputFiles()) < int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert os.listdir(scratch) == []
